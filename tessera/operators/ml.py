@@ -67,6 +67,12 @@ def nominal(col: Column, name: str, num_values: int) -> Column:
     return col.alias(name, metadata=meta)
 
 
+def numeric(col: Column, name: str) -> Column:
+    """Mark a column as an ordered numeric feature, replacing any categorical
+    metadata it carries (such as an index column's levels)."""
+    return col.alias(name, metadata={"ml_attr": {"type": "numeric", "name": name}})
+
+
 def assemble(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
     """Assemble numeric columns (keeping their metadata) into one vector."""
     from pyspark.ml.feature import VectorAssembler

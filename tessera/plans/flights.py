@@ -96,3 +96,39 @@ SELECT carrier, flnum, dofm, origin, dest, arrdelay, crselapsedtime, airtime, di
 FROM flights
 ORDER BY airspeed DESC NULLS LAST, carrier, flnum, dofm, origin, dest LIMIT 20
 """
+
+
+# Cell columns of the airline table: family:qualifier -> flight column.
+FLIGHT_CELLS = {
+    "delay:aircraftdelay": "aircraftdelay", "delay:arrdelay": "arrdelay",
+    "delay:carrierdelay": "carrierdelay", "delay:depdelay": "depdelaymins",
+    "delay:weatherdelay": "weatherdelay",
+    "info:cncl": "cncl", "info:cnclcode": "cnclcode", "info:tailnum": "tailnum",
+    "stats:airtime": "airtime", "stats:distance": "dist", "stats:elaptime": "crselapsedtime",
+    "timing:arrtime": "arrtime", "timing:deptime": "deptime", "timing:dom": "dofm",
+    "timing:dow": "dofw", "timing:month": "month",
+}
+# Version time of the loaded cells.
+LOAD_TS = 0
+
+
+def flight_row_key():
+    """Carrier first, then day of month, flight number, origin and destination,
+    so a carrier's flights form one contiguous key range."""
+    return F.concat_ws("_", F.col("carrier"), F.lpad(F.col("dofm"), 2, "0"),
+                       F.col("flnum").cast("string"), F.col("origin"), F.col("dest"))
+
+
+def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store flights in a wide-column layout with delay, info, stats and timing
+    families, written sorted by row key.  Repeated flights collapse into one
+    version of each cell."""
+    from tessera.operators.cells import collapse_versions, to_cells
+    from tessera.session import fresh_path
+
+    f = flights(spark, tables_dir)
+    cells = collapse_versions(to_cells(f, flight_row_key(), FLIGHT_CELLS, LOAD_TS))
+    path = fresh_path(spark, "flight-cells")
+    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)

@@ -75,15 +75,26 @@ def delay_class_downsample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_feature_array(downsample(delay_rows(read_table(spark, tables_dir, "flights"))))
 
 
-def _tree_input(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Feature vector with the categorical features marked nominal; the level
-    counts come from one aggregate over the rows."""
+def _tree_input(rows: DataFrame, keep: tuple[str, ...] = (), train_filter=None) -> DataFrame:
+    """Feature vector with the categorical features marked nominal.
+
+    Level counts and the training row count come from one aggregate.  Spark
+    can use at most one bin per training row, so a categorical feature with
+    more levels than that (only on very small training sets) is left ordered.
+    """
     cats = [FEATURES[i] for i in CATEGORICAL]
-    maxima = rows.agg(*[F.max(c).alias(c) for c in cats]).collect()[0]
-    cols = [F.col(c) for c in FEATURES]
+    in_train = train_filter if train_filter is not None else F.lit(True)
+    stats = rows.agg(F.count_if(in_train).alias("_n"), *[F.max(c).alias(c) for c in cats]).collect()[0]
+    usable_bins = min(TREE_BINS, stats["_n"])
+    cols = [M.numeric(F.col(c), c) for c in FEATURES]
     for i in CATEGORICAL:
         name = FEATURES[i]
-        cols[i] = M.nominal(F.col(name), name, int(maxima[name] or 0) + 1)
+        levels = int(stats[name] or 0) + 1
+        if levels <= usable_bins:
+            cols[i] = M.nominal(F.col(name), name, levels)
+        else:
+            log.warning("feature %s has %d levels for %d training rows; splitting it as ordered",
+                        name, levels, stats["_n"])
     return M.assemble(rows.select("label", *keep, *cols), FEATURES)
 
 
@@ -104,7 +115,7 @@ def delay_tree_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = downsample(delay_rows(read_table(spark, tables_dir, "flights")))
     split = M.hash_split(rows, TREE_TEST_FRACTION, TREE_SPLIT_SEED, cols=["label", *FEATURES])
-    vec = _tree_input(split, keep=("split",)).checkpoint()
+    vec = _tree_input(split, keep=("split",), train_filter=F.col("split") == "train").checkpoint()
     model = train_delay_tree(vec.where(F.col("split") == "train"))
     log.info("delay tree rules:\n%s", model.toDebugString)
     print(model.toDebugString)

@@ -96,3 +96,31 @@ def file_name(path: Column | str) -> Column:
     """The last component of a path."""
     p = F.col(path) if isinstance(path, str) else path
     return F.substring_index(p, "/", -1)
+
+
+def split_records(lines: DataFrame, sep: str, arity: int, names: list[str],
+                  first_integer: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Split lines on a literal separator, keeping empty fields.
+
+    A line is accepted when it has exactly ``arity`` fields (and, with
+    ``first_integer``, an integer first field); the first ``len(names)`` fields
+    are returned under ``names``.  Returns ``(records, rejected_lines)`` where
+    rejected lines carry a ``reason``.
+    """
+    import re
+
+    fields = F.split(F.col("line"), re.escape(sep), -1)
+    first = F.element_at(fields, 1)
+    reason = F.when(F.size(fields) != arity, F.lit("field_count"))
+    if first_integer:
+        reason = reason.when(~first.rlike(r"^[+-]?[0-9]+$"), F.lit("bad_key"))
+    tagged = lines.select("*", fields.alias("_f"), reason.alias("reason"))
+    records = tagged.where(F.col("reason").isNull()).select(
+        *[F.element_at("_f", i + 1).alias(n) for i, n in enumerate(names)])
+    return records, tagged.where(F.col("reason").isNotNull()).drop("_f")
+
+
+def read_double_colon(spark: SparkSession, folder: str, arity: int, names: list[str]):
+    """``::``-separated records from text files below ``folder``, with the
+    rejected lines (wrong number of fields or non-integer id)."""
+    return split_records(read_text_lines(spark, folder), "::", arity, names)
