@@ -333,3 +333,115 @@ def cells_to_table(cells: DataFrame, mapping: Mapping[str, tuple[str, str]],
         aggs.append(F.max_by(F.col("value"), F.when(target, F.struct(*order))).alias(name))
     out = cells.groupBy(*rk).agg(*aggs)
     return out.withColumnRenamed("row_key", key_name) if key_name != "row_key" else out
+
+
+def _fold_row_log(pdf):
+    """Replay one row's counter-affecting log in seq order (runs per group).
+
+    The state per column is only its latest version: a delete removes every
+    version with ts <= its ts, so it either leaves the latest in place or
+    empties the column, and never uncovers an older version.
+    """
+    import pandas as pd
+
+    def text(v):
+        return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+    def as_int(v):
+        v = text(v)
+        if v is None:
+            return None
+        s = v[1:] if v[:1] in "+-" else v
+        return int(v) if s.isdigit() and s.isascii() else None
+
+    state: dict = {}
+    written = []
+    pdf = pdf.sort_values("seq", kind="stable")
+    for r in pdf.itertuples(index=False):
+        col = (r.family, r.qualifier)
+        version = (r.ts, r.seq)
+        if r.op in ("init", "put"):
+            cur = state.get(col)
+            if cur is None or version > cur[:2]:
+                state[col] = (r.ts, r.seq, text(r.value))
+            continue
+        if r.op == "delete":
+            fam, qual = text(r.family), text(r.qualifier)
+            for c in list(state):
+                covered = fam is None or (c[0] == fam and (qual is None or c[1] == qual))
+                if covered and state[c][0] <= r.ts:
+                    del state[c]
+            continue
+        cur = state.get(col)
+        if r.op == "increment":
+            base = 0 if cur is None else as_int(cur[2])
+            delta = as_int(r.value)
+            if base is None or delta is None:
+                continue
+            new_value = str(base + delta)
+        else:
+            if text(r.expected) != (None if cur is None else cur[2]):
+                continue
+            new_value = text(r.value)
+        written.append((r.tbl, r.row_key, r.family, r.qualifier, r.ts, r.seq, new_value))
+        if cur is None or version > cur[:2]:
+            state[col] = (r.ts, r.seq, new_value)
+    return pd.DataFrame(written, columns=["tbl", "row_key", "family", "qualifier", "ts", "seq", "value"])
+
+
+def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
+    """Apply a mutation log (``op`` in put, delete, increment, check_put) to a
+    store in seq order; returns every surviving version.
+
+    The store's cells precede the log.  Puts add versions; a delete removes the
+    versions that exist before it (smaller seq) in its row, family or column
+    with ts up to its own; an increment writes the current latest integer plus
+    its delta (a missing counter counts as 0); a check-and-put writes its value
+    when the current latest value equals the expected one.
+
+    * Only rows holding increments or check-and-puts are replayed in order,
+      one group per row, starting from the latest stored value of each counter
+      column; everything else is set-based.
+    * A version survives unless a later delete covers it: per row, family and
+      column, the greatest delete ts among deletes with a greater seq, found
+      with running maxima over seq (one shuffle by row; sorts spill to disk).
+    """
+    keys = ["tbl", "row_key", "family", "qualifier"]
+    rk = ["tbl", "row_key"]
+    log = log.select(*keys, "ts", "seq", "op", "value", "expected")
+    puts = log.where((F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull())
+    deletes = log.where(F.col("op") == "delete")
+    counters = log.where(F.col("op").isin("increment", "check_put"))
+
+    counter_cols = counters.select(*keys).distinct()
+    counter_rows = counter_cols.select(*rk).distinct()
+    touched_cells = cells.join(broadcast_if_small(counter_cols), keys, "left_semi")
+    init = latest_cells(touched_cells).select(
+        *keys, "ts", "seq", F.lit("init").alias("op"), "value", F.lit(None).cast("string").alias("expected"))
+    replay = init.unionByName(counters) \
+        .unionByName(puts.join(broadcast_if_small(counter_cols), keys, "left_semi")) \
+        .unionByName(deletes.join(broadcast_if_small(counter_rows), rk, "left_semi"))
+    schema = "tbl string, row_key string, family string, qualifier string, ts bigint, seq bigint, value string"
+    written = replay.groupBy(*rk).applyInPandas(_fold_row_log, schema).where(F.col("value").isNotNull())
+
+    versions = cells.select(*keys, "ts", "seq", "value") \
+        .unionByName(puts.select(*keys, "ts", "seq", "value")).unionByName(written)
+    tagged = versions.select("*", F.lit(None).cast("bigint").alias("_row_del"),
+                             F.lit(None).cast("bigint").alias("_fam_del"),
+                             F.lit(None).cast("bigint").alias("_col_del"))
+    dels = deletes.select(
+        "tbl", "row_key", "family", "qualifier", F.lit(None).cast("bigint").alias("ts"), "seq",
+        F.lit(None).cast("string").alias("value"),
+        F.when(F.col("family").isNull(), F.col("ts")).alias("_row_del"),
+        F.when(F.col("family").isNotNull() & F.col("qualifier").isNull(), F.col("ts")).alias("_fam_del"),
+        F.when(F.col("family").isNotNull() & F.col("qualifier").isNotNull(), F.col("ts")).alias("_col_del"))
+    stream = tagged.unionByName(dels).repartition(*rk)
+    later = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_row = later.partitionBy(*rk).orderBy(F.desc("seq"))
+    by_fam = later.partitionBy(*rk, "family").orderBy(F.desc("seq"))
+    by_col = later.partitionBy(*keys).orderBy(F.desc("seq"))
+    cut = F.greatest(F.max("_row_del").over(by_row), F.max("_fam_del").over(by_fam),
+                     F.max("_col_del").over(by_col))
+    survivors = stream.withColumn("_cut", cut).where(F.col("ts").isNotNull()) \
+        .where(F.col("_cut").isNull() | (F.col("ts") > F.col("_cut")))
+    return collapse_versions(survivors.select(*keys, "ts", "seq", "value"))

@@ -286,3 +286,10 @@ def conditional_stock_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     applied = result.where(F.col("applied")).select(*VERSION_COLUMNS)
     write_parquet(applied, fresh_path(spark, "store-check-puts"))
     return result.select("seq", "tbl", "row_key", "family", "qualifier", "applied", "value_after")
+
+
+def apply_store_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the whole mutation log in seq order and publish the resulting store."""
+    log = read_table(spark, tables_dir, "store_mutations")
+    result = C.apply_mutations(store_cells(spark, tables_dir), log)
+    return _publish(spark, result, "store-applied")

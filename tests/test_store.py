@@ -82,3 +82,61 @@ def test_conditional_updates_follow_sequence(spark, request, which):
     folder = request.getfixturevalue(which)
     got = sorted(tuple(r) for r in st.conditional_stock_updates(spark, folder).collect())
     assert got == _check_and_put_by_hand(folder)
+
+
+def _replay_by_hand(tables):
+    """Apply the mutation log to the store one mutation at a time."""
+    _, cells = duckdb_rows(tables, "SELECT tbl, row_key, family, qualifier, ts, seq, value FROM store_cells")
+    store: dict = {}
+    for tbl, rk, fam, q, ts, seq, value in cells:
+        cur = store.setdefault((tbl, rk, fam, q), {})
+        if ts not in cur or seq > cur[ts][0]:
+            cur[ts] = (seq, value)
+    _, log = duckdb_rows(tables, "SELECT tbl, row_key, family, qualifier, ts, seq, op, value, expected "
+                                 "FROM store_mutations ORDER BY seq")
+
+    def latest(col):
+        versions = store.get(col, {})
+        if not versions:
+            return None
+        ts = max(versions)
+        return versions[ts][1]
+
+    def as_int(v):
+        if v is None:
+            return None
+        digits = v[1:] if v[:1] in ("+", "-") else v
+        return int(v) if digits.isascii() and digits.isdigit() else None
+
+    def put(col, ts, seq, value):
+        cur = store.setdefault(col, {})
+        if ts not in cur or seq > cur[ts][0]:
+            cur[ts] = (seq, value)
+
+    for tbl, rk, fam, q, ts, seq, op, value, expected in log:
+        col = (tbl, rk, fam, q)
+        if op == "put":
+            if fam is not None and q is not None:
+                put(col, ts, seq, value)
+        elif op == "delete":
+            for c in list(store):
+                if c[0] == tbl and c[1] == rk and (fam is None or (c[2] == fam and (q is None or c[3] == q))):
+                    store[c] = {t: v for t, v in store[c].items() if t > ts}
+        elif op == "increment":
+            cur = latest(col)
+            base = 0 if cur is None else as_int(cur)
+            delta = as_int(value)
+            if base is not None and delta is not None:
+                put(col, ts, seq, str(base + delta))
+        elif op == "check_put":
+            if expected == latest(col):
+                put(col, ts, seq, value)
+    return sorted(((c + (ts, seq, v)) for c, versions in store.items() for ts, (seq, v) in versions.items()),
+                  key=repr)
+
+
+@pytest.mark.parametrize("which", ["tables", "tables_odd"])
+def test_whole_log_matches_replay(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = sorted((tuple(r) for r in st.apply_store_mutations(spark, folder).collect()), key=repr)
+    assert got == _replay_by_hand(folder)
