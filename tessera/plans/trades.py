@@ -100,9 +100,20 @@ def flat_to_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.flat_to_trades(flat_cells(spark, tables_dir))
 
 
+def _trades_in_range(spark: SparkSession, tables_dir: str, lo_ms: int, hi_ms: int) -> DataFrame:
+    """Trades of the range symbol with lo_ms <= time_ms < hi_ms: the only trades
+    whose cells a key-range read of the layout can reach.  The predicates reach
+    the Parquet scan, so row groups outside the range are skipped."""
+    return trades(spark, tables_dir).where(
+        (F.col("symbol") == RANGE_SYMBOL) & (F.col("time_ms") >= lo_ms) & (F.col("time_ms") < hi_ms))
+
+
 def tall_trades_between(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """QVTX trades with start < time_ms <= end from the tall layout, newest first."""
-    return T.tall_trades_between(tall_cells(spark, tables_dir), RANGE_SYMBOL, RANGE_START_MS, RANGE_END_MS)
+    """QVTX trades with start < time_ms <= end from the tall layout, newest first.
+
+    Only the part of the layout the key range can touch is built."""
+    part = _trades_in_range(spark, tables_dir, RANGE_START_MS + 1, RANGE_END_MS + 1)
+    return T.tall_trades_between(T.trades_to_tall(part), RANGE_SYMBOL, RANGE_START_MS, RANGE_END_MS)
 
 
 TALL_TRADES_BETWEEN_SQL = f"""WITH {_COLLAPSED_CTE}
@@ -111,8 +122,14 @@ WHERE symbol = 'QVTX' AND time_ms > 1709647200000 AND time_ms <= 1709733600000 O
 
 
 def flat_trades_between(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """QVTX trades on whole UTC days day(start) <= day < day(end), flat layout."""
-    return T.flat_trades_between(flat_cells(spark, tables_dir), RANGE_SYMBOL, RANGE_START_MS, RANGE_END_MS)
+    """QVTX trades on whole UTC days day(start) <= day < day(end), flat layout.
+
+    Only the days the key range can touch are built."""
+    day = 86_400_000
+    lo = RANGE_START_MS // day * day
+    hi = max(RANGE_END_MS // day * day, lo + day)
+    part = _trades_in_range(spark, tables_dir, lo, hi)
+    return T.flat_trades_between(T.trades_to_flat(part), RANGE_SYMBOL, RANGE_START_MS, RANGE_END_MS)
 
 
 FLAT_TRADES_BETWEEN_SQL = f"""WITH {_COLLAPSED_CTE}
