@@ -132,3 +132,48 @@ def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
+
+
+FLIGHT_CELL_VIEW = "flight_cells_table"
+
+
+def register_flight_cell_view(spark: SparkSession, cells: DataFrame, name: str = FLIGHT_CELL_VIEW) -> str:
+    """Register a typed view over flight cells, mapping each column to its
+    latest cell as the airline table's catalog entry does; SQL then runs over
+    it like over any table."""
+    from tessera.functions import decimal_text
+    from tessera.operators.cells import cells_to_table
+
+    mapping = {col: tuple(name_.split(":")) for name_, col in FLIGHT_CELLS.items()}
+    table = cells_to_table(cells, mapping)
+    typed = table.select(
+        F.substring_index("row_key", "_", 1).alias("carrier"),
+        *[decimal_text(c).alias(c) for c in ("aircraftdelay", "arrdelay", "carrierdelay", "depdelaymins",
+                                             "weatherdelay", "airtime", "crselapsedtime", "arrtime",
+                                             "deptime")],
+        F.col("cncl").try_cast("int").alias("cncl"), "cnclcode", "tailnum",
+        F.col("dist").try_cast("int").alias("dist"), "dofm", "dofw",
+        F.col("month").try_cast("int").alias("month"))
+    typed.createOrReplaceTempView(name)
+    return name
+
+
+def carrier_delays_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-carrier cancellations and longest delays computed with SQL over the
+    flight cell table (through its typed view)."""
+    view = register_flight_cell_view(spark, flights_as_cells(spark, tables_dir))
+    return spark.sql(f"""
+        SELECT carrier, count_if(cncl = 1) AS cancellations, max(arrdelay) AS max_arrdelay,
+               max(carrierdelay) AS max_carrierdelay
+        FROM {view} GROUP BY carrier""")
+
+
+CARRIER_DELAYS_FROM_CELLS_SQL = """
+WITH k AS (
+  SELECT carrier, CAST(max(CAST(cncl AS VARCHAR)) AS INTEGER) AS cncl,
+         CAST(max(CAST(arrdelay AS VARCHAR)) AS DOUBLE) AS arrdelay,
+         CAST(max(CAST(carrierdelay AS VARCHAR)) AS DOUBLE) AS carrierdelay
+  FROM flights GROUP BY carrier, lpad(dofm, 2, '0'), flnum, origin, dest)
+SELECT carrier, count(*) FILTER (WHERE cncl = 1) AS cancellations, max(arrdelay) AS max_arrdelay,
+       max(carrierdelay) AS max_carrierdelay FROM k GROUP BY carrier
+"""

@@ -9,6 +9,7 @@ CASES = [
     (fl.longest_arrival_delays, fl.LONGEST_ARRIVAL_DELAYS_SQL, True),
     (fl.longest_carrier_delays, fl.LONGEST_CARRIER_DELAYS_SQL, True),
     (fl.fastest_flights, fl.FASTEST_FLIGHTS_SQL, True),
+    (fl.carrier_delays_from_cells, fl.CARRIER_DELAYS_FROM_CELLS_SQL, False),
 ]
 
 
@@ -20,3 +21,14 @@ def test_flight_reports_match_sql(spark, tables, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_flight_reports_on_odd_rows(spark, tables_odd, job, sql, ordered):
     assert_same_rows(job(spark, tables_odd), tables_odd, sql, ordered=ordered)
+
+
+def test_flight_cells_round_trip(spark, tables):
+    """Every non-null flight field comes back from its cell."""
+    from pyspark.sql import functions as F
+
+    cells = fl.flights_as_cells(spark, tables)
+    flights = fl.flights(spark, tables).dropDuplicates()
+    n_fields = flights.select(sum(F.col(c).isNotNull().cast("int") for c in fl.FLIGHT_CELLS.values())
+                              .alias("n")).agg(F.sum("n")).collect()[0][0]
+    assert cells.count() == n_fields
