@@ -22,6 +22,8 @@ from tessera.functions.keys import (
     reversed_time,
     text_after_last,
     text_before_last,
+    time_from_key,
+    time_key,
     year_suffix,
 )
 
@@ -38,6 +40,8 @@ __all__ = [
     "round_half_up_whole",
     "text_after_last",
     "text_before_last",
+    "time_from_key",
+    "time_key",
     "whole_cents",
     "year_suffix",
 ]

@@ -19,6 +19,19 @@ def reversed_time(ms: Column | str) -> Column:
     return F.lit(MAX_LONG).cast("bigint") - _col(ms)
 
 
+def time_key(ms: Column | str, reverse: bool = False) -> Column:
+    """A 19-digit key that sorts like the time (``reverse=False``) or newest
+    first (``2^63 - 1 - t``, ``reverse=True``) as text."""
+    t = reversed_time(ms) if reverse else _col(ms)
+    return F.lpad(t.cast("string"), 19, "0")
+
+
+def time_from_key(key: Column | str, reverse: bool = False) -> Column:
+    """Epoch milliseconds decoded from a key made by :func:`time_key`."""
+    t = _col(key).try_cast("bigint")
+    return F.lit(MAX_LONG).cast("bigint") - t if reverse else t
+
+
 def text_before_last(c: Column | str, sep: str) -> Column:
     """Text before the last ``sep``; the whole text when ``sep`` is absent."""
     c = _col(c)

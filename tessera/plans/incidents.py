@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import year_suffix
+from tessera.functions.registry import register_sql_function
 from tessera.operators.relational import ranked_value_counts, repartition_by_key
 from tessera.session import fresh_path
 from tessera.sources.sinks import write_json
@@ -50,9 +51,7 @@ def register_year_function(spark: SparkSession, name: str = YEAR_FUNCTION) -> st
     """Register the year extraction as a SQL function usable in SELECT, WHERE and
     GROUP BY.  It is a SQL-bodied function, so it is inlined into the plan and
     runs as generated JVM code, not as Python."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(d STRING) RETURNS STRING "
-              "RETURN substring_index(d, '/', -1)")
-    return name
+    return register_sql_function(spark, name, "d STRING", "STRING", "substring_index(d, '/', -1)")
 
 
 def incidents_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

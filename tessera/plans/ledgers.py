@@ -13,7 +13,15 @@ from tessera.operators.pipe import pipe_rows
 from tessera.operators.stats import labelled_extremes
 from tessera.session import fresh_path
 from tessera.sources.sinks import write_parquet
-from tessera.sources.text import CRLF, LF, blob_lines, read_binary_files, read_landed, read_text_lines
+from tessera.sources.text import (
+    CRLF,
+    LF,
+    blob_lines,
+    read_binary_files,
+    read_landed,
+    read_text_lines,
+    whitespace_fields,
+)
 
 # A year label: four digits, or the transition quarter 'TQ'.
 LABEL_PATTERN = r"^([0-9]{4}|TQ)$"
@@ -31,11 +39,8 @@ def ledger_rows(lines: DataFrame) -> DataFrame:
     label and field 4 the surplus.  It counts when the label is four digits or
     'TQ' and the surplus is an integer (dotted nulls and short lines do not).
     """
-    trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    fields = F.split(trimmed, r"\s+", -1)
-    label = F.element_at(fields, 1)
-    surplus = int_text(F.try_element_at(fields, F.lit(4)))
-    rows = lines.select("path", label.alias("label"), surplus.alias("surplus"))
+    picked = whitespace_fields(lines, {"label": 1, "surplus": 4})
+    rows = picked.select("path", "label", int_text("surplus").alias("surplus"))
     return rows.where(F.col("label").rlike(LABEL_PATTERN) & F.col("surplus").isNotNull())
 
 

@@ -105,7 +105,8 @@ def declare_external_temperature(spark: SparkSession, folder: str, database: str
     """Declare temperature CSV files in ``folder`` as an external table read in place."""
     spark.sql(f"DROP TABLE IF EXISTS {database}.temperature")
     spark.sql(f"CREATE TABLE {database}.temperature (station STRING, year INT, month STRING, "
-              f"celsius FLOAT) USING csv OPTIONS (path '{folder}', sep ',', nullValue '')")
+              f"celsius FLOAT) USING csv OPTIONS (path '{folder}', sep ',', nullValue '', "
+              "recursiveFileLookup 'true')")
     return f"{database}.temperature"
 
 

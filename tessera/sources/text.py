@@ -124,3 +124,37 @@ def read_double_colon(spark: SparkSession, folder: str, arity: int, names: list[
     """``::``-separated records from text files below ``folder``, with the
     rejected lines (wrong number of fields or non-integer id)."""
     return split_records(read_text_lines(spark, folder), "::", arity, names)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
+                   null_value: str | None = None, header: bool = False,
+                   mode: str = "PERMISSIVE") -> DataFrame:
+    """Delimited text to typed rows under an explicit schema.
+
+    No quoting or escaping is applied (the inputs never quote), ``null_value``
+    is the source's missing-value marker (``NULL``, ``-``, empty), and records
+    may end in LF, CRLF or a bare CR.  ``mode`` chooses what a malformed value
+    does: ``PERMISSIVE`` gives null, ``DROPMALFORMED`` drops the record and
+    ``FAILFAST`` stops the job.  A bare ``count()`` parses no columns, so it
+    counts malformed records too; count after selecting the columns.
+    """
+    reader = (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
+              .option("quote", "\u0000").option("escape", "\u0000").option("mode", mode))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
+
+
+def whitespace_fields(lines: DataFrame, positions: dict, null_marker: str | None = None) -> DataFrame:
+    """Pick fields by 1-based position from lines split on runs of white space
+    (after trimming).  ``positions`` maps output names to positions; a missing
+    field or the ``null_marker`` gives null, and values stay text."""
+    trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    fields = F.split(trimmed, r"\s+", -1)
+    cols = []
+    for name, pos in positions.items():
+        v = F.try_element_at(fields, F.lit(pos))
+        if null_marker is not None:
+            v = F.when(v == null_marker, F.lit(None)).otherwise(v)
+        cols.append(v.alias(name))
+    return lines.select("path", *cols)
