@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import int_text
-from tessera.operators.relational import broadcast_if_small
+from tessera.operators.relational import broadcast_if_small, lookup_join
 
 CELL_FIELDS = ("row_key", "family", "qualifier")
 
@@ -158,7 +158,7 @@ def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
             F.col("family").isNotNull() & F.col("qualifier").isNotNull(),
             F.struct(col_key, F.col("ts"))))).alias("_col"),
     )
-    joined = cells.join(per_row, rk, "left")
+    joined = lookup_join(cells, per_row, rk, "left")
     cut = F.greatest(F.col("_row_ts"), F.element_at("_fam", F.col("family")),
                      F.element_at("_col", F.concat_ws("\u0000", "family", "qualifier")))
     return joined.where(cut.isNull() | (F.col("ts") > cut)).select(*cells.columns)

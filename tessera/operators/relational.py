@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default row bound for a side that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 200_000
+# A key is hot when it holds at least this many rows of the large side.
+HOT_KEY_MIN_ROWS = 1_000_000
+# At most this many hot keys are salted (the list is broadcast).
+HOT_KEY_LIMIT = 1_000
+# Number of ways a hot key's rows are split.
+SALTS = 32
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -28,10 +34,52 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str],
-                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Enrich ``df`` from a lookup table (names for ids, titles for movies),
-    broadcasting the lookup only when its size is checked to be small."""
-    return df.join(broadcast_if_small(lookup, max_rows), on, how)
+                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS,
+                hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Enrich ``df`` from a lookup table (names for ids, titles for movies).
+
+    The lookup is broadcast when its row count is checked to be small;
+    otherwise the join is shuffled with hot keys of ``df`` salted, so no single
+    key's rows end up in one task.
+    """
+    if row_count_at_most(lookup, max_rows):
+        return df.join(F.broadcast(lookup), on, how)
+    return salted_join(df, lookup, on, how, min_rows=hot_min_rows)
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS,
+             limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Keys holding at least ``min_rows`` rows, the ``limit`` largest at most.
+
+    One aggregation over the key columns only (partially combined per task);
+    the result is bounded by ``limit`` rows and safe to broadcast.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    return counts.orderBy(F.desc("_n")).limit(limit).select(*keys)
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+                salts: int = SALTS, min_rows: int = HOT_KEY_MIN_ROWS,
+                limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Equi-join that splits hot keys of ``big`` over ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of their own values
+    (deterministic, so a retried task salts identically); rows of ``small``
+    with a hot key are repeated once per salt.  Other keys use salt 0.  Each
+    row of ``big`` meets exactly one copy of every matching row of ``small``,
+    so the result equals the plain join.  Supports inner and left joins with
+    ``big`` on the left.
+    """
+    if how not in ("inner", "left", "left_outer"):
+        raise ValueError(f"salted_join supports inner and left joins, not {how}")
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = F.broadcast(hot_keys(big, keys, min_rows, limit).withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    big_salted = big.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return big_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def repartition_by_key(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import broadcast_if_small
+from tessera.operators.relational import lookup_join
 from tessera.operators.stats import group_stats, population_moments
 from tessera.sources.tables import read_table
 
@@ -79,9 +79,7 @@ FROM sensor_readings GROUP BY resid, date
 
 def register_sensor_pump_view(spark: SparkSession, tables_dir: str, name: str = VIEW_NAME) -> str:
     """Register readings joined to pump details as a named view."""
-    r = readings(spark, tables_dir)
-    p = broadcast_if_small(pumps(spark, tables_dir))
-    view = r.join(p, "resid", "inner").select(
+    view = lookup_join(readings(spark, tables_dir), pumps(spark, tables_dir), "resid", "inner").select(
         "date", *MEASURES, "resid", "pump_type", "purchase_date", "service_date", "vendor",
         "longitude", "latitude")
     view.createOrReplaceTempView(name)

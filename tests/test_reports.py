@@ -46,3 +46,24 @@ def test_approx_raters_within_bound(spark, tables):
     assert len(got) == len(exact)
     for movie, n in exact:
         assert abs(got[movie] - n) <= 0.1 * n + 1
+
+
+def test_salted_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.relational import hot_keys, salted_join
+
+    # Made-up readings for the test: one pump holds most rows, one pump is unknown.
+    rows = [("HOT", i % 7, float(i)) for i in range(3000)] + [("cold", 1, 1.0), ("cold", 2, 2.0),
+                                                              ("nobody", 3, 3.0), ("HOT", 0, 0.0)]
+    big = spark.createDataFrame(rows, "resid string, d int, psi double")
+    small = spark.createDataFrame([("HOT", "a"), ("cold", "b"), ("spare", "c")], "resid string, vendor string")
+    assert [r.resid for r in hot_keys(big, ["resid"], 1000).collect()] == ["HOT"]
+    for how in ("inner", "left"):
+        salted = salted_join(big, small, "resid", how, salts=8, min_rows=1000)
+        plain = big.join(small, "resid", how)
+        assert salted.count() == plain.count()
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    parts = salted_join(big, small, "resid", "inner", salts=8, min_rows=1000) \
+        .groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) >= 1
