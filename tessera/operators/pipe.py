@@ -5,6 +5,10 @@ on standard input and writes tab-separated lines on standard output, like a
 streaming map or reduce step.  With key columns, rows are hash-partitioned by
 key and sorted, so the program sees each key's rows together and in order and
 can keep constant memory per key.
+
+The command is resolved on the executor: the placeholder ``{python}`` becomes
+the executor's own Python interpreter, so ``["{python}", "-m", "pkg.module"]``
+runs a module of the package installed on the executors.
 """
 
 from __future__ import annotations
@@ -14,25 +18,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PYTHON = "{python}"
+
+
+def _run_program(command: list[str]):
+    """A partition function feeding lines to ``command`` and yielding its output."""
+
+    def run(lines):
+        import subprocess
+        import sys
+        import threading
+
+        argv = [sys.executable if part == PYTHON else part for part in command]
+        proc = subprocess.Popen(argv, stdin=subprocess.PIPE, stdout=subprocess.PIPE, text=True,
+                                encoding="utf-8")
+
+        def feed():
+            try:
+                for line in lines:
+                    proc.stdin.write(line + "\n")
+            finally:
+                proc.stdin.close()
 
-def pipe_rows(spark: SparkSession, df: DataFrame, command: Sequence[str] | str, schema: str,
+        writer = threading.Thread(target=feed, daemon=True)
+        writer.start()
+        for out in proc.stdout:
+            yield out.rstrip("\n")
+        writer.join()
+        if proc.wait() != 0:
+            raise RuntimeError(f"program {argv!r} exited with status {proc.returncode}")
+
+    return run
+
+
+def pipe_rows(spark: SparkSession, df: DataFrame, command: Sequence[str], schema: str,
               key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """Feed rows as tab-separated text to ``command`` and parse its output.
 
     ``schema`` is a DDL string for the program's output columns, read with the
-    CSV parser (tab separator, no quoting).
+    CSV parser (tab separator, no quoting).  A program that exits with an error
+    fails the task, so Spark retries it like any other task.
     """
     rows = df
     if key:
         rows = rows.repartition(*key).sortWithinPartitions(*key, *order)
     text = rows.select(F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns]).alias("v"))
-    cmd = command if isinstance(command, str) else " ".join(_quote(c) for c in command)
-    out = text.rdd.map(lambda r: r[0]).pipe(cmd, checkCode=True)
+    out = text.rdd.map(lambda r: r[0]).mapPartitions(_run_program(list(command)))
     lines = spark.createDataFrame(out.map(lambda s: (s,)), "line string")
     return lines.select(F.from_csv("line", schema, {"sep": "\t", "quote": "\u0000"}).alias("r")).select("r.*")
-
-
-def _quote(arg: str) -> str:
-    import shlex
-
-    return shlex.quote(arg)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import os
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import int_text
-from tessera.operators.pipe import pipe_rows
+from tessera.operators.pipe import PYTHON, pipe_rows
 from tessera.operators.stats import labelled_extremes
 from tessera.session import fresh_path
 from tessera.sources.sinks import write_parquet
@@ -25,7 +22,8 @@ from tessera.sources.text import (
 
 # A year label: four digits, or the transition quarter 'TQ'.
 LABEL_PATTERN = r"^([0-9]{4}|TQ)$"
-TOTALS_PROGRAM = os.path.join(os.path.dirname(__file__), "programs", "ledger_totals.py")
+# The ledger totals program, run with the executors' Python from their installed package.
+TOTALS_COMMAND = (PYTHON, "-m", "tessera.plans.programs.ledger_totals")
 
 
 def _landed(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -68,7 +66,7 @@ def budget_surplus_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surplus_totals(spark: SparkSession, rows: DataFrame, command=None) -> DataFrame:
     """Per ledger totals computed by an external program fed the ledger's rows,
     grouped by path and sorted, as tab-separated text."""
-    command = command or [sys.executable, TOTALS_PROGRAM]
+    command = command or list(TOTALS_COMMAND)
     schema = ("path string, total bigint, lines bigint, mean_surplus bigint, "
               "min_surplus bigint, max_surplus bigint")
     return pipe_rows(spark, rows.select("path", "label", "surplus"), command, schema,

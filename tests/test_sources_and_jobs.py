@@ -1,7 +1,6 @@
 """Readers and folder-based job entry points, on files written by the tests."""
 
 import os
-import sys
 import tempfile
 
 import pytest
@@ -143,7 +142,7 @@ def test_pipe_rows_groups_keys_for_the_program(spark):
                " prev=k; n+=1\n"
                "if prev is not None: print(prev+'\\t'+str(n))\n")
     df = spark.createDataFrame([(k, i) for i in range(50) for k in "abc"], "k string, v int")
-    out = pipe_rows(spark, df.repartition(7), [sys.executable, "-c", program], "k string, n int", key=["k"])
+    out = pipe_rows(spark, df.repartition(7), ["{python}", "-c", program], "k string, n int", key=["k"])
     assert sorted(tuple(r) for r in out.collect()) == [("a", 50), ("b", 50), ("c", 50)]
 
 
@@ -154,3 +153,9 @@ def test_single_file_delimited_export(spark):
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(files) == 1
     assert sorted(open(os.path.join(out, files[0])).read().splitlines()) == ["a,1,", "b,2,1.5"]
+
+
+def test_failing_program_fails_the_job(spark):
+    df = spark.createDataFrame([("a",)], "k string")
+    with pytest.raises(Exception):
+        pipe_rows(spark, df, ["{python}", "-c", "import sys; sys.exit(3)"], "k string").collect()
