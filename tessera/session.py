@@ -21,7 +21,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions; the session time zone is UTC so
-    that day and hour buckets never depend on the machine's zone.
+    that day and hour buckets never depend on the machine's zone; streaming
+    state lives in RocksDB, off the JVM heap.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -32,6 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -140,6 +140,37 @@ def window_psi_stats(partials: DataFrame) -> DataFrame:
                                            "max_psi", "min_psi", "avg_psi")
 
 
+def window_state_job(spark: SparkSession, watched: str, output: str, checkpoint: str,
+                     watermark: str = "1 hour", once: bool = True, glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Job entry, stateful form: a watermarked sliding-window aggregation.
+
+    Spark keeps each open window's aggregate in the state store (checkpointed,
+    restartable) and drops it once the watermark passes the window's end, so
+    state stays bounded; readings arriving later than ``watermark`` behind the
+    newest one are not counted.  Each micro-batch's updated windows are written
+    to ``output/batch_id=<n>``; :func:`current_windows` reads the latest
+    update of every window.
+    """
+    stream = read_stream(spark, watched, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    agg = stream.withWatermark("arrival_ts", watermark).groupBy(
+        F.window("arrival_ts", WINDOW, SLIDE).alias("w"), "resid", "date").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("psi").alias("max_psi"),
+        F.min("psi").alias("min_psi"), F.avg("psi").alias("avg_psi"))
+    flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "resid", "date", "readings", "max_psi", "min_psi", "avg_psi")
+    writer = flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(_batch_writer(output, lambda batch: batch))
+    return _trigger(writer, once).start()
+
+
+def current_windows(updates: DataFrame) -> DataFrame:
+    """The latest written update of every window and key."""
+    keys = ["window_start", "window_end", "resid", "date"]
+    latest = F.max_by(F.struct("readings", "max_psi", "min_psi", "avg_psi"), "batch_id").alias("_s")
+    return updates.groupBy(*keys).agg(latest).select(*keys, "_s.*")
+
+
 def batch_stats(batch: DataFrame) -> DataFrame:
     """Minimum, maximum and mean of the six measures per pump and date."""
     return group_stats(batch, ["resid", "date"], MEASURES, ("min", "max", "avg"))

@@ -76,3 +76,15 @@ def test_cells_restart_is_idempotent(spark, tables):
     assert_same_rows(latest.select("row_key", "family", "qualifier", "ts", "value"), tables,
                      ss.SENSOR_STREAM_TO_CELLS_SQL)
     assert latest.where(F.col("family") == "alert").where(F.col("value") >= 5.0).count() == 0
+
+
+def test_watermarked_window_state_matches_sql(spark, tables):
+    watched, scratch = _split_table(spark, tables, 3)
+    out, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
+    S.window_state_job(spark, watched, out, ckpt, watermark="30 days", max_files_per_trigger=1).awaitTermination()
+    S.window_state_job(spark, watched, out, ckpt, watermark="30 days", max_files_per_trigger=1).awaitTermination()
+    current = S.current_windows(spark.read.parquet(out))
+    assert_same_rows(current.select("window_start", "window_end", "resid", "date", "readings"),
+                     tables, ss.SENSOR_WINDOW_COUNTS_SQL)
+    assert_same_rows(current.select("window_start", "window_end", "resid", "date", "max_psi", "min_psi",
+                                    "avg_psi"), tables, ss.SENSOR_WINDOW_PSI_STATS_SQL)
