@@ -49,11 +49,13 @@ def _version_order(cells: DataFrame) -> list[str]:
 
 
 def to_cells(df: DataFrame, row_key: Column, mapping: Mapping[str, Column | str],
-             ts: Column | int, seq: Column | None = None, tbl: str | None = None) -> DataFrame:
+             ts: Column | int, seq: Column | None = None, tbl: str | None = None,
+             value_type: str = "string") -> DataFrame:
     """Typed rows to one cell per mapped field.
 
     ``mapping`` maps ``"family:qualifier"`` to a column; values become text
-    (plain digits for integers) and a null field writes no cell.
+    (plain digits for integers) unless ``value_type`` names another common
+    type, and a null field writes no cell.
     """
     ts_col = ts if isinstance(ts, Column) else F.lit(ts).cast("bigint")
     entries = []
@@ -61,7 +63,7 @@ def to_cells(df: DataFrame, row_key: Column, mapping: Mapping[str, Column | str]
         family, qualifier = name.split(":", 1)
         c = F.col(col) if isinstance(col, str) else col
         entries.append(F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
-                                c.cast("string").alias("value")))
+                                c.cast(value_type).alias("value")))
     base = [row_key.alias("row_key"), ts_col.cast("bigint").alias("ts")]
     if seq is not None:
         base.append(seq.cast("bigint").alias("seq"))

@@ -189,8 +189,7 @@ def readings_to_cells(readings: DataFrame) -> DataFrame:
     key = F.concat(F.col("resid"), F.lit("_"), F.col("date"), F.lit(" "), F.col("time"))
     mapping = {f"data:{CELL_QUALIFIERS[m]}": F.col(m) for m in MEASURES}
     mapping["alert:psi"] = F.when(F.col("psi") < LOW_PSI, F.col("psi"))
-    cells = C.to_cells(readings, key, mapping, F.unix_millis("arrival_ts"))
-    return cells.withColumn("value", F.col("value").cast("double"))
+    return C.to_cells(readings, key, mapping, F.unix_millis("arrival_ts"), value_type="double")
 
 
 def cells_job(spark: SparkSession, watched: str, output: str, checkpoint: str, once: bool = True,
