@@ -175,8 +175,9 @@ def _trained(spark: SparkSession, tables_dir: str):
 def scored_test_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test ratings whose user and movie occur in training, with predictions."""
     model, _, test = _trained(spark, tables_dir)
-    return model.transform(test).select("user_id", "movie_id", "rating",
-                                        F.col("prediction").cast("double").alias("predicted"))
+    return model.transform(test).select(
+        F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"),
+        "rating", F.col("prediction").cast("double").alias("predicted"))
 
 
 def recommender_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
