@@ -88,3 +88,14 @@ def test_watermarked_window_state_matches_sql(spark, tables):
                      tables, ss.SENSOR_WINDOW_COUNTS_SQL)
     assert_same_rows(current.select("window_start", "window_end", "resid", "date", "max_psi", "min_psi",
                                     "avg_psi"), tables, ss.SENSOR_WINDOW_PSI_STATS_SQL)
+
+
+def test_alert_stream_running_continuously(spark, tables):
+    watched, scratch = _split_table(spark, tables, 2)
+    out, ckpt = f"{scratch}/alerts", f"{scratch}/ckpt"
+    query = S.alert_job(spark, watched, out, ckpt, once=False, max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(spark.read.schema(S.SENSOR_SCHEMA).parquet(out), tables, ss.SENSOR_ALERT_STREAM_SQL)
