@@ -44,10 +44,18 @@ def sensor_alert_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_date", "technician", "description")
 
 
+_WINDOW_STATE: dict = {}
+
+
 def _window_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _folders(spark, "sensor-windows")
-    _run(S.window_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
-    return spark.read.parquet(out)
+    """The window partials of one table folder, kept by one stream per session:
+    both window reports read the same state."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _WINDOW_STATE:
+        out, ckpt = _folders(spark, "sensor-windows")
+        _run(S.window_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
+        _WINDOW_STATE[key] = out
+    return spark.read.parquet(_WINDOW_STATE[key])
 
 
 def sensor_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
