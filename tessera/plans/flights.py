@@ -122,15 +122,19 @@ def flight_row_key():
 def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store flights in a wide-column layout with delay, info, stats and timing
     families, written sorted by row key.  Repeated flights collapse into one
-    version of each cell."""
+    version of each cell.
+
+    Flights are range-partitioned by row key once, before they fan out into
+    cells; collapsing versions and sorting for the write then reuse that
+    partitioning, so only the narrow flight rows are shuffled.
+    """
     from tessera.operators.cells import collapse_versions, to_cells
     from tessera.session import fresh_path
 
-    f = flights(spark, tables_dir)
-    cells = collapse_versions(to_cells(f, flight_row_key(), FLIGHT_CELLS, LOAD_TS))
+    keyed = flights(spark, tables_dir).withColumn("_key", flight_row_key()).repartitionByRange("_key")
+    cells = collapse_versions(to_cells(keyed, F.col("_key"), FLIGHT_CELLS, LOAD_TS))
     path = fresh_path(spark, "flight-cells")
-    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
-     .write.mode("overwrite").parquet(path))
+    cells.sortWithinPartitions("row_key", "family", "qualifier").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
