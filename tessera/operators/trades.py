@@ -26,11 +26,34 @@ TALL_FAMILY = "CF1"
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 
 
-def collapse_trades(trades: DataFrame) -> DataFrame:
-    """One trade per (symbol, time_ms): greatest price, then greatest volume."""
+def collapse_trades(trades: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One trade per (symbol, time_ms): greatest price, then greatest volume.
+
+    ``extra_keys`` are columns determined by (symbol, time_ms), such as a row
+    key the input is already partitioned by; grouping by them too lets the
+    aggregation reuse that partitioning.
+    """
     best = F.max(F.struct("price", "volume")).alias("_t")
-    return trades.groupBy("symbol", "time_ms").agg(best) \
-        .select("symbol", "time_ms", "_t.price", "_t.volume")
+    return trades.groupBy(*extra_keys, "symbol", "time_ms").agg(best) \
+        .select(*extra_keys, "symbol", "time_ms", "_t.price", "_t.volume")
+
+
+def tall_row_key():
+    """``symbol_(2^63 - 1 - time_ms)``."""
+    return F.concat(F.col("symbol"), F.lit("_"), reversed_time("time_ms").cast("string"))
+
+
+def flat_row_key():
+    """``symbol_yyyyMMdd`` of the UTC day."""
+    return F.concat(F.col("symbol"), F.lit("_"), F.date_format(utc_day("time_ms"), "yyyyMMdd"))
+
+
+def _keyed(trades: DataFrame, key, sorted_by_key: bool) -> tuple[DataFrame, tuple[str, ...]]:
+    """Trades with their row key; with ``sorted_by_key`` they are first
+    range-partitioned by it, so the cells come out ready for a sorted write."""
+    if not sorted_by_key:
+        return trades, ()
+    return trades.withColumn("_key", key).repartitionByRange("_key"), ("_key",)
 
 
 def tall_key(symbol: str, time_ms: int) -> str:
@@ -38,13 +61,20 @@ def tall_key(symbol: str, time_ms: int) -> str:
     return f"{symbol}_{MAX_LONG - time_ms}"
 
 
-def trades_to_tall(trades: DataFrame) -> DataFrame:
-    """Trades to tall-layout cells."""
-    t = collapse_trades(trades)
-    key = F.concat(F.col("symbol"), F.lit("_"), reversed_time("time_ms").cast("string"))
-    return C.to_cells(t, key, {f"{TALL_FAMILY}:price": whole_cents("price"),
-                               f"{TALL_FAMILY}:vol": F.col("volume")}, F.col("time_ms")) \
+def trades_to_tall(trades: DataFrame, sorted_by_key: bool = False) -> DataFrame:
+    """Trades to tall-layout cells.
+
+    With ``sorted_by_key`` the trades are range-partitioned by row key before
+    anything else, and the cells come out partitioned and sorted by row key
+    (one shuffle of trade rows for a sorted write).
+    """
+    keyed, extra = _keyed(trades, tall_row_key(), sorted_by_key)
+    t = collapse_trades(keyed, extra)
+    key = F.col("_key") if extra else tall_row_key()
+    cells = C.to_cells(t, key, {f"{TALL_FAMILY}:price": whole_cents("price"),
+                                f"{TALL_FAMILY}:vol": F.col("volume")}, F.col("time_ms")) \
         .select(*CELL_COLUMNS)
+    return cells.sortWithinPartitions("row_key", "qualifier") if sorted_by_key else cells
 
 
 def tall_to_trades(cells: DataFrame) -> DataFrame:
@@ -79,20 +109,23 @@ def tall_trades_between(cells: DataFrame, symbol: str, start: int, end: int) ->
                         & (F.col("time_ms") <= end)).orderBy(F.desc("time_ms"))
 
 
-def trades_to_flat(trades: DataFrame) -> DataFrame:
-    """Trades to flat-layout cells."""
-    t = collapse_trades(trades)
-    key = F.concat(F.col("symbol"), F.lit("_"), F.date_format(utc_day("time_ms"), "yyyyMMdd"))
+def trades_to_flat(trades: DataFrame, sorted_by_key: bool = False) -> DataFrame:
+    """Trades to flat-layout cells (see :func:`trades_to_tall` for
+    ``sorted_by_key``)."""
+    keyed, extra = _keyed(trades, flat_row_key(), sorted_by_key)
+    t = collapse_trades(keyed, extra)
+    key = F.col("_key") if extra else flat_row_key()
     hour = F.lpad(utc_hour("time_ms").cast("string"), 2, "0")
     entries = F.array(
         F.struct(F.lit("price").alias("family"), whole_cents("price").cast("string").alias("value")),
         F.struct(F.lit("vol").alias("family"), F.col("volume").cast("string").alias("value")),
     )
-    return t.select(key.alias("row_key"), hour.alias("qualifier"), F.col("time_ms").alias("ts"),
-                    F.explode(entries).alias("_c")) \
+    cells = t.select(key.alias("row_key"), hour.alias("qualifier"), F.col("time_ms").alias("ts"),
+                     F.explode(entries).alias("_c")) \
         .where(F.col("_c.value").isNotNull()) \
         .select("row_key", F.col("_c.family").alias("family"), "qualifier", "ts",
                 F.col("_c.value").alias("value"))
+    return cells.sortWithinPartitions("row_key", "family", "qualifier", "ts") if sorted_by_key else cells
 
 
 def flat_to_trades(cells: DataFrame) -> DataFrame:

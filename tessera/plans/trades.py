@@ -28,13 +28,23 @@ def trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_sorted_cells(cells: DataFrame, path: str) -> str:
-    """Write cells range-partitioned and sorted by row key, so each file holds a
-    key interval and row-key range scans can skip files and row groups."""
-    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier", "ts")
-     .write.mode("overwrite").parquet(path))
+    """Write cells that are range-partitioned and sorted by row key, so each
+    file holds a key interval and row-key range scans can skip files and row
+    groups."""
+    cells.write.mode("overwrite").parquet(path)
     return path
 
 
+def sorted_tall_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tall layout, partitioned and sorted by row key for writing."""
+    return T.trades_to_tall(trades(spark, tables_dir), sorted_by_key=True)
+
+
+def sorted_flat_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat layout, partitioned and sorted by row key for writing."""
+    return T.trades_to_flat(trades(spark, tables_dir), sorted_by_key=True)
+
+
 def tall_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tall layout built from the trades table (not written)."""
     return T.trades_to_tall(trades(spark, tables_dir))
@@ -47,7 +57,7 @@ def flat_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trades_to_tall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store trades in the tall layout, written sorted by row key."""
-    path = write_sorted_cells(tall_cells(spark, tables_dir), fresh_path(spark, "trades-tall"))
+    path = write_sorted_cells(sorted_tall_cells(spark, tables_dir), fresh_path(spark, "trades-tall"))
     return spark.read.parquet(path)
 
 
@@ -80,7 +90,7 @@ SELECT symbol, time_ms, round(CAST(price AS DOUBLE) * 100.0) / 100.0 AS price, v
 
 def trades_to_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store trades in the flat layout, written sorted by row key."""
-    path = write_sorted_cells(flat_cells(spark, tables_dir), fresh_path(spark, "trades-flat"))
+    path = write_sorted_cells(sorted_flat_cells(spark, tables_dir), fresh_path(spark, "trades-flat"))
     return spark.read.parquet(path)
 
 
@@ -173,7 +183,7 @@ def symbol_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol price statistics over the tall layout, written back as cells
     in family CF1 under the bare symbol; a rerun over the updated table gives
     the same statistics."""
-    path = write_sorted_cells(tall_cells(spark, tables_dir), fresh_path(spark, "trades-tall"))
+    path = write_sorted_cells(sorted_tall_cells(spark, tables_dir), fresh_path(spark, "trades-tall"))
     stats = T.symbol_price_stats(spark.read.parquet(path))
     stats = stats.cache()
     T.stats_to_cells(stats, "symbol", T.TALL_FAMILY, STATS_TS).write.mode("append").parquet(path)
@@ -183,7 +193,7 @@ def symbol_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and UTC day price statistics over every flat-layout price
     version, written back in family stats of the same row."""
-    path = write_sorted_cells(flat_cells(spark, tables_dir), fresh_path(spark, "trades-flat"))
+    path = write_sorted_cells(sorted_flat_cells(spark, tables_dir), fresh_path(spark, "trades-flat"))
     stats = T.daily_price_stats(spark.read.parquet(path)).cache()
     T.stats_to_cells(stats, "row_key", "stats", STATS_TS).write.mode("append").parquet(path)
     return stats.drop("row_key")
