@@ -81,11 +81,19 @@ def score_correlation(kept: DataFrame, x: str = "verbal", y: str = "math") -> Da
         F.col("sxy").cast("bigint"), "correlation")
 
 
-def correlation_job(spark: SparkSession, records: DataFrame, x: str, y: str, output: str) -> str:
-    """Job entry: correlation of attributes ``x`` and ``y`` written to ``output``."""
+def write_correlation(records: DataFrame, x: str, y: str, output: str) -> str:
+    """Correlation of attributes ``x`` and ``y`` over the kept records, written
+    to ``output``."""
     return write_parquet(score_correlation(kept_records(records, x, y), x, y), output)
 
 
+def correlation_job(spark: SparkSession, input_folder: str, output: str,
+                    x: str = "verbal", y: str = "math") -> str:
+    """Job entry: records below ``input_folder``, attribute names ``x`` and
+    ``y``, result written to ``output``."""
+    return write_correlation(read_record_files(spark, input_folder), x, y, output)
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_landed(spark, f"{tables_dir}/landed_files.parquet", "universities")
     return records_from_text(blob_text(files))
@@ -98,6 +106,6 @@ def university_attribute_stats(spark: SparkSession, tables_dir: str) -> DataFram
 
 def university_score_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of verbal and math scores about the truncated means."""
-    path = correlation_job(spark, _records(spark, tables_dir), "verbal", "math",
-                           fresh_path(spark, "university-correlation"))
+    path = write_correlation(_records(spark, tables_dir), "verbal", "math",
+                             fresh_path(spark, "university-correlation"))
     return spark.read.parquet(path)

@@ -84,10 +84,11 @@ def test_hourly_job_writes_sorted_key_ranges(spark, tables):
 
 
 def test_university_records_from_folder(spark, tables):
-    records = universities.read_record_files(spark, _land(tables, "universities"))
+    folder = _land(tables, "universities")
+    records = universities.read_record_files(spark, folder)
     kept = universities.kept_records(records)
     assert sorted(tuple(r) for r in kept.collect()) == sorted(ref.university_pairs(tables))
-    out = universities.correlation_job(spark, records, "verbal", "math", os.path.join(_scratch(), "c"))
+    out = universities.correlation_job(spark, folder, os.path.join(_scratch(), "c"), "verbal", "math")
     assert spark.read.parquet(out).collect()[0].records == len(ref.university_pairs(tables))
 
 
