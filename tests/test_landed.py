@@ -3,7 +3,7 @@ import math
 import pytest
 
 from tessera.plans import hourly, ledgers, trade_files, universities, voters, weather
-from tests import landed_reference as ref
+from tests import landed_by_hand as ref
 
 FOLDERS = ["tables", "tables_odd"]
 

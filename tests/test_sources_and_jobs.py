@@ -12,7 +12,7 @@ from tessera.operators.pipe import pipe_rows
 from tessera.plans import hourly, ledgers, trade_files, universities, voters, weather
 from tessera.sources import sinks
 from tessera.sources import text as T
-from tests import landed_reference as ref
+from tests import landed_by_hand as ref
 
 
 def _land(tables, kind):
