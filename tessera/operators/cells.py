@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import int_text
 from tessera.operators.relational import broadcast_if_small, lookup_join
+from tessera.session import ship_package
 
 CELL_FIELDS = ("row_key", "family", "qualifier")
 
@@ -229,6 +230,7 @@ def conditional_update(cells: DataFrame, requests: DataFrame) -> DataFrame:
     column form a sequential fold, evaluated over Arrow batches in one task.
     """
     keys = column_keys(cells)
+    ship_package(cells.sparkSession)
     touched = cells.join(broadcast_if_small(requests.select(*keys).distinct()), keys, "left_semi")
     current = latest_cells(touched).select(*keys, F.col("value").alias("_cur"))
     req = requests.select(*keys, "ts", "seq", "value", "expected").join(current, keys, "left")
@@ -410,6 +412,7 @@ def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
     """
     keys = ["tbl", "row_key", "family", "qualifier"]
     rk = ["tbl", "row_key"]
+    ship_package(cells.sparkSession)
     log = log.select(*keys, "ts", "seq", "op", "value", "expected")
     puts = log.where((F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull())
     deletes = log.where(F.col("op") == "delete")

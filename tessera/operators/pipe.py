@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import ship_package
+
 PYTHON = "{python}"
 
 
@@ -29,9 +31,12 @@ def _run_program(command: list[str]):
         import sys
         import threading
 
+        import os
+
         argv = [sys.executable if part == PYTHON else part for part in command]
+        env = dict(os.environ, PYTHONPATH=os.pathsep.join(p for p in sys.path if p))
         proc = subprocess.Popen(argv, stdin=subprocess.PIPE, stdout=subprocess.PIPE, text=True,
-                                encoding="utf-8")
+                                encoding="utf-8", env=env)
 
         def feed():
             try:
@@ -59,6 +64,7 @@ def pipe_rows(spark: SparkSession, df: DataFrame, command: Sequence[str], schema
     CSV parser (tab separator, no quoting).  A program that exits with an error
     fails the task, so Spark retries it like any other task.
     """
+    ship_package(spark)
     rows = df
     if key:
         rows = rows.repartition(*key).sortWithinPartitions(*key, *order)

@@ -67,3 +67,41 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python on executors (grouped folds, piped programs) call
+    this first.  The package is zipped once per application into the shared
+    folder and added with ``addPyFile``, as ``--py-files`` would; when the
+    shared folder is not a local path the package is expected to be installed
+    on the executors already.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    folder = shared_dir(spark)
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    if "://" in folder:
+        _SHIPPED.add(app)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"tessera-{app}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
