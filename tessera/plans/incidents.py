@@ -9,7 +9,7 @@ from tessera.functions import year_suffix
 from tessera.functions.registry import register_sql_function
 from tessera.operators.relational import ranked_value_counts, repartition_by_key
 from tessera.session import fresh_path
-from tessera.sources.sinks import write_json
+from tessera.sources.sinks import write_json, write_parquet
 from tessera.sources.tables import read_table
 
 # Top-k list lengths per reported column.
@@ -26,7 +26,7 @@ def incident_top_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most frequent districts, addresses, categories and resolutions, in one
     pass; the top resolutions are also written as JSON lines."""
     ranked = ranked_value_counts(incidents(spark, tables_dir), TOP_COUNTS, "incidents")
-    ranked = ranked.cache()
+    ranked = spark.read.parquet(write_parquet(ranked, fresh_path(spark, "top-counts")))
     write_json(ranked.where(F.col("dimension") == "resolution").orderBy("rank"),
                fresh_path(spark, "top-resolutions"))
     return ranked

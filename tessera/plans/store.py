@@ -257,8 +257,8 @@ SELECT tbl, row_key, family, qualifier, ts, seq, value FROM (
 def increment_stock_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply increments to counters, write the new values as cell versions and
     return each counter's new value."""
-    result = C.increment_cells(store_cells(spark, tables_dir), mutations(spark, tables_dir, "increment"))
-    result = result.cache()
+    result = _publish(spark, C.increment_cells(store_cells(spark, tables_dir),
+                                               mutations(spark, tables_dir, "increment")), "store-counters")
     written = result.where(F.col("new_value").isNotNull()).select(
         "tbl", "row_key", "family", "qualifier", "ts", "seq", F.col("new_value").cast("string").alias("value"))
     write_parquet(written, fresh_path(spark, "store-increments"))
@@ -282,7 +282,7 @@ def conditional_stock_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     """Apply check-and-put requests in seq order per column; write the applied
     ones as cell versions and report every request's outcome."""
     requests = mutations(spark, tables_dir, "check_put")
-    result = C.conditional_update(store_cells(spark, tables_dir), requests).cache()
+    result = _publish(spark, C.conditional_update(store_cells(spark, tables_dir), requests), "store-requests")
     applied = result.where(F.col("applied")).select(*VERSION_COLUMNS)
     write_parquet(applied, fresh_path(spark, "store-check-puts"))
     return result.select("seq", "tbl", "row_key", "family", "qualifier", "applied", "value_after")

@@ -10,6 +10,7 @@ from tessera.functions.times import utc_text, utc_text_to_ms
 from tessera.operators import cells as C
 from tessera.operators import trades as T
 from tessera.session import fresh_path
+from tessera.sources.sinks import write_parquet
 from tessera.sources.tables import read_table
 
 RANGE_SYMBOL = "QVTX"
@@ -184,8 +185,8 @@ def symbol_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     in family CF1 under the bare symbol; a rerun over the updated table gives
     the same statistics."""
     path = write_sorted_cells(sorted_tall_cells(spark, tables_dir), fresh_path(spark, "trades-tall"))
-    stats = T.symbol_price_stats(spark.read.parquet(path))
-    stats = stats.cache()
+    stats_path = write_parquet(T.symbol_price_stats(spark.read.parquet(path)), fresh_path(spark, "symbol-stats"))
+    stats = spark.read.parquet(stats_path)
     T.stats_to_cells(stats, "symbol", T.TALL_FAMILY, STATS_TS).write.mode("append").parquet(path)
     return stats
 
@@ -194,7 +195,8 @@ def daily_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and UTC day price statistics over every flat-layout price
     version, written back in family stats of the same row."""
     path = write_sorted_cells(sorted_flat_cells(spark, tables_dir), fresh_path(spark, "trades-flat"))
-    stats = T.daily_price_stats(spark.read.parquet(path)).cache()
+    stats_path = write_parquet(T.daily_price_stats(spark.read.parquet(path)), fresh_path(spark, "daily-stats"))
+    stats = spark.read.parquet(stats_path)
     T.stats_to_cells(stats, "row_key", "stats", STATS_TS).write.mode("append").parquet(path)
     return stats.drop("row_key")
 
