@@ -29,6 +29,7 @@ def test_route_jobs_on_odd_rows(spark, tables_odd, job, sql, ordered):
 
 
 def _small_graph(spark):
+    # Made-up flights for the test: a three-airport cycle, one flight repeated.
     flights = spark.createDataFrame(
         [(1, "SFO", 2, "ORD", 1800), (2, "ORD", 3, "DFW", 800), (3, "DFW", 1, "SFO", 1400),
          (3, "DFW", 1, "SFO", 1400)],
