@@ -151,7 +151,7 @@ def register_flight_cell_view(spark: SparkSession, cells: DataFrame, name: str =
     mapping = {col: tuple(name_.split(":")) for name_, col in FLIGHT_CELLS.items()}
     table = cells_to_table(cells, mapping)
     typed = table.select(
-        F.substring_index("row_key", "_", 1).alias("carrier"),
+        "row_key", F.substring_index("row_key", "_", 1).alias("carrier"),
         *[decimal_text(c).alias(c) for c in ("aircraftdelay", "arrdelay", "carrierdelay", "depdelaymins",
                                              "weatherdelay", "airtime", "crselapsedtime", "arrtime",
                                              "deptime")],
@@ -181,3 +181,29 @@ WITH k AS (
 SELECT carrier, count(*) FILTER (WHERE cncl = 1) AS cancellations, max(arrdelay) AS max_arrdelay,
        max(carrierdelay) AS max_carrierdelay FROM k GROUP BY carrier
 """
+
+
+CARRIER_KEY_PREFIX = "QA"
+
+
+def carrier_prefix_report(spark: SparkSession, tables_dir: str, prefix: str = CARRIER_KEY_PREFIX) -> DataFrame:
+    """Cancellations, longest arrival delay and longest carrier delay of the
+    flights whose cell-table row key starts with a carrier prefix, in SQL with
+    a ``LIKE`` prefix filter over the typed view of the flight cells."""
+    view = register_flight_cell_view(spark, flights_as_cells(spark, tables_dir))
+    pattern = prefix.replace("%", "\\\\%").replace("_", "\\\\_") + "%"
+    return spark.sql(f"""
+        SELECT '{prefix}' AS prefix, count_if(cncl = 1) AS cancellations,
+               max(arrdelay) AS max_arrdelay, max(carrierdelay) AS max_carrierdelay
+        FROM {view} WHERE row_key LIKE '{pattern}'""")
+
+
+CARRIER_PREFIX_REPORT_SQL = """
+WITH k AS (
+  SELECT carrier, CAST(max(CAST(cncl AS VARCHAR)) AS INTEGER) AS cncl,
+         CAST(max(CAST(arrdelay AS VARCHAR)) AS DOUBLE) AS arrdelay,
+         CAST(max(CAST(carrierdelay AS VARCHAR)) AS DOUBLE) AS carrierdelay
+  FROM flights GROUP BY carrier, lpad(dofm, 2, '0'), flnum, origin, dest)
+SELECT 'QA' AS prefix, count(*) FILTER (WHERE cncl = 1) AS cancellations, max(arrdelay) AS max_arrdelay,
+       max(carrierdelay) AS max_carrierdelay FROM k WHERE starts_with(carrier || '_', 'QA')
+"""

@@ -245,3 +245,29 @@ p AS (SELECT row_key, CAST(value AS BIGINT) AS cents FROM flat WHERE family = 'p
 SELECT split_part(row_key, '_', 1) AS symbol, CAST(strptime(split_part(row_key, '_', 2), '%Y%m%d') AS DATE) AS day,
        count(*) AS trade_count, min(cents) AS min_cents, max(cents) AS max_cents,
        CAST(sum(cents) // count(*) AS BIGINT) AS mean_cents FROM p GROUP BY row_key"""
+
+
+TALL_VIEW = "trades_tall_table"
+
+
+def register_tall_view(spark: SparkSession, cells: DataFrame, name: str = TALL_VIEW) -> str:
+    """A typed view over tall-layout cells: row key, price in cents and volume."""
+    table = C.cells_to_table(cells, {"price": (T.TALL_FAMILY, "price"), "vol": (T.TALL_FAMILY, "vol")})
+    table.select("row_key", int_text("price").alias("price"), int_text("vol").alias("vol")) \
+        .createOrReplaceTempView(name)
+    return name
+
+
+def tall_symbol_mean_price(spark: SparkSession, tables_dir: str, prefix: str = KEY_PREFIX) -> DataFrame:
+    """Number of tall rows and their mean price in cents for row keys starting
+    with a symbol prefix, in SQL with a ``LIKE`` prefix over the typed view."""
+    view = register_tall_view(spark, tall_cells(spark, tables_dir))
+    return spark.sql(f"""
+        SELECT '{prefix}' AS prefix, count(price) AS trades, avg(price) AS mean_price_cents
+        FROM {view} WHERE row_key LIKE '{prefix}%'""")
+
+
+TALL_SYMBOL_MEAN_PRICE_SQL = f"""WITH {_COLLAPSED_CTE}
+SELECT 'QVTX' AS prefix, count(*) AS trades,
+       avg(CAST(round(CAST(price AS DOUBLE) * 100.0) AS BIGINT)) AS mean_price_cents
+FROM collapsed WHERE starts_with(symbol || '_', 'QVTX')"""

@@ -10,6 +10,7 @@ CASES = [
     (fl.longest_carrier_delays, fl.LONGEST_CARRIER_DELAYS_SQL, True),
     (fl.fastest_flights, fl.FASTEST_FLIGHTS_SQL, True),
     (fl.carrier_delays_from_cells, fl.CARRIER_DELAYS_FROM_CELLS_SQL, False),
+    (fl.carrier_prefix_report, fl.CARRIER_PREFIX_REPORT_SQL, False),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (tr.symbol_price_stats, tr.SYMBOL_PRICE_STATS_SQL, False),
     (tr.daily_price_stats, tr.DAILY_PRICE_STATS_SQL, False),
     (tr.trade_times_as_text, tr.TRADE_TIMES_AS_TEXT_SQL, False),
+    (tr.tall_symbol_mean_price, tr.TALL_SYMBOL_MEAN_PRICE_SQL, False),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
