@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import int_text
-from tessera.operators.relational import broadcast_if_small, lookup_join
+from tessera.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_small, lookup_join
 from tessera.session import ship_package
 
 CELL_FIELDS = ("row_key", "family", "qualifier")
@@ -138,7 +138,7 @@ def upsert_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     return collapse_versions(cells.unionByName(puts.select(*cells.columns)))
 
 
-def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+def delete_cells(cells: DataFrame, deletes: DataFrame, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Remove cells matched by deletes, up to each delete's ts.
 
     A delete ``(tbl, row_key, family, qualifier, ts)`` removes that column when
@@ -161,7 +161,7 @@ def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
             F.col("family").isNotNull() & F.col("qualifier").isNotNull(),
             F.struct(col_key, F.col("ts"))))).alias("_col"),
     )
-    joined = lookup_join(cells, per_row, rk, "left")
+    joined = lookup_join(cells, per_row, rk, "left", max_rows=broadcast_rows)
     cut = F.greatest(F.col("_row_ts"), F.element_at("_fam", F.col("family")),
                      F.element_at("_col", F.concat_ws("\u0000", "family", "qualifier")))
     return joined.where(cut.isNull() | (F.col("ts") > cut)).select(*cells.columns)

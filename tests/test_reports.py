@@ -67,3 +67,13 @@ def test_salted_join_equals_plain_join(spark):
     parts = salted_join(big, small, "resid", "inner", salts=8, min_rows=1000) \
         .groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) >= 1
+
+
+def test_sensor_lookup_falls_back_to_salted_join(spark, tables):
+    from tessera.operators.relational import lookup_join
+
+    r, p = se.readings(spark, tables), se.pumps(spark, tables)
+    small = lookup_join(r, p, "resid", "inner")
+    salted = lookup_join(r, p, "resid", "inner", max_rows=5, hot_min_rows=100)
+    assert small.count() == salted.count()
+    assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0

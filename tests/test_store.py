@@ -140,3 +140,11 @@ def test_whole_log_matches_replay(spark, request, which):
     folder = request.getfixturevalue(which)
     got = sorted((tuple(r) for r in st.apply_store_mutations(spark, folder).collect()), key=repr)
     assert got == _replay_by_hand(folder)
+
+
+def test_deletes_without_broadcast_match(spark, tables):
+    cells = st.store_cells(spark, tables)
+    deletes = st.mutations(spark, tables, "delete")
+    broadcast = C.delete_cells(cells, deletes)
+    shuffled = C.delete_cells(cells, deletes, broadcast_rows=0)
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
