@@ -129,6 +129,43 @@ def merged_windows(partials: DataFrame) -> DataFrame:
     )
 
 
+_PARTIAL_COLUMNS = ["window_start", "window_end", "resid", "date", "readings", "psi_n", "psi_sum",
+                    "psi_min", "psi_max"]
+
+
+def compact_window_partials(spark: SparkSession, partials_path: str, output: str,
+                            through_batch: int | None = None) -> str:
+    """Merge the partials of batches up to ``through_batch`` (all by default)
+    into one partial per window and key, written to ``output``.
+
+    The stream keeps appending batch folders; readers combine the compacted
+    snapshot with the batches after it (:func:`partials_since_compaction`), so
+    reads stay proportional to windows rather than to batches.  Nothing is
+    deleted.
+    """
+    partials = spark.read.parquet(partials_path)
+    if through_batch is None:
+        through_batch = partials.agg(F.max("batch_id")).collect()[0][0]
+    done = partials.where(F.col("batch_id") <= through_batch)
+    merged = done.groupBy("window_start", "window_end", "resid", "date").agg(
+        F.sum("readings").alias("readings"), F.sum("psi_n").alias("psi_n"),
+        F.sum("psi_sum").alias("psi_sum"), F.min("psi_min").alias("psi_min"),
+        F.max("psi_max").alias("psi_max"))
+    merged.withColumn("through_batch", F.lit(through_batch).cast("bigint")) \
+        .write.mode("overwrite").parquet(output)
+    return output
+
+
+def partials_since_compaction(spark: SparkSession, compacted_path: str, partials_path: str) -> DataFrame:
+    """The compacted snapshot plus the partials of later batches."""
+    compacted = spark.read.parquet(compacted_path)
+    through = compacted.agg(F.max("through_batch")).collect()[0][0]
+    newer = spark.read.parquet(partials_path)
+    if through is not None:
+        newer = newer.where(F.col("batch_id") > through)
+    return compacted.select(*_PARTIAL_COLUMNS).unionByName(newer.select(*_PARTIAL_COLUMNS))
+
+
 def window_counts(partials: DataFrame) -> DataFrame:
     """Readings per pump and date in each 6-second window sliding by 2 seconds."""
     return merged_windows(partials).select("window_start", "window_end", "resid", "date", "readings")

@@ -99,3 +99,13 @@ def test_alert_stream_running_continuously(spark, tables):
     finally:
         query.stop()
     assert_same_rows(spark.read.schema(S.SENSOR_SCHEMA).parquet(out), tables, ss.SENSOR_ALERT_STREAM_SQL)
+
+
+def test_compacted_partials_give_the_same_windows(spark, tables):
+    watched, scratch = _split_table(spark, tables, 4)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    S.window_job(spark, watched, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    compacted = S.compact_window_partials(spark, out, f"{scratch}/compact", through_batch=1)
+    partials = S.partials_since_compaction(spark, compacted, out)
+    assert_same_rows(S.window_counts(partials), tables, ss.SENSOR_WINDOW_COUNTS_SQL)
+    assert_same_rows(S.window_psi_stats(partials), tables, ss.SENSOR_WINDOW_PSI_STATS_SQL)
