@@ -144,17 +144,17 @@ FLIGHT_CELL_VIEW = "flight_cells_table"
 def register_flight_cell_view(spark: SparkSession, cells: DataFrame, name: str = FLIGHT_CELL_VIEW) -> str:
     """Register a typed view over flight cells, mapping each column to its
     latest cell as the airline table's catalog entry does; SQL then runs over
-    it like over any table."""
-    from tessera.functions import decimal_text
+    it like over any table.  Values were written as Spark's text for their
+    type, so Spark's cast reads them back."""
     from tessera.operators.cells import cells_to_table
 
     mapping = {col: tuple(name_.split(":")) for name_, col in FLIGHT_CELLS.items()}
     table = cells_to_table(cells, mapping)
+    doubles = ("aircraftdelay", "arrdelay", "carrierdelay", "depdelaymins", "weatherdelay", "airtime",
+               "crselapsedtime", "arrtime", "deptime")
     typed = table.select(
         "row_key", F.substring_index("row_key", "_", 1).alias("carrier"),
-        *[decimal_text(c).alias(c) for c in ("aircraftdelay", "arrdelay", "carrierdelay", "depdelaymins",
-                                             "weatherdelay", "airtime", "crselapsedtime", "arrtime",
-                                             "deptime")],
+        *[F.col(c).try_cast("double").alias(c) for c in doubles],
         F.col("cncl").try_cast("int").alias("cncl"), "cnclcode", "tailnum",
         F.col("dist").try_cast("int").alias("dist"), "dofm", "dofw",
         F.col("month").try_cast("int").alias("month"))
