@@ -450,3 +450,17 @@ def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
     survivors = stream.withColumn("_cut", cut).where(F.col("ts").isNotNull()) \
         .where(F.col("_cut").isNull() | (F.col("ts") > F.col("_cut")))
     return collapse_versions(survivors.select(*keys, "ts", "seq", "value"))
+
+
+def publish_bucketed(cells: DataFrame, table: str, buckets: int) -> str:
+    """Publish cells as a catalog table bucketed and sorted by row.
+
+    Operators keyed by row or by column (latest versions, version windows, row
+    filters, delete joins, the mutation log) then read the cells already
+    clustered by row, so only the smaller side of their joins is shuffled.
+    Choose ``buckets`` so each bucket holds a few hundred megabytes.
+    """
+    rk = row_keys(cells)
+    (cells.write.mode("overwrite").format("parquet").bucketBy(buckets, *rk)
+     .sortBy(*column_keys(cells), "ts").saveAsTable(table))
+    return table

@@ -148,3 +148,20 @@ def test_deletes_without_broadcast_match(spark, tables):
     broadcast = C.delete_cells(cells, deletes)
     shuffled = C.delete_cells(cells, deletes, broadcast_rows=0)
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_bucketed_store_needs_no_shuffle_of_cells(spark, tables):
+    cells = st.store_cells(spark, tables)
+    spark.sql("CREATE DATABASE IF NOT EXISTS tessera_test")
+    name = C.publish_bucketed(cells, "tessera_test.store_cells", 8)
+    published = spark.table(name)
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        C.latest_cells(published).explain()
+    assert "Exchange" not in buf.getvalue() and "FileScan" in buf.getvalue()
+    assert sorted(C.latest_cells(published).collect()) == sorted(C.latest_cells(cells).collect())
+    deletes = st.mutations(spark, tables, "delete")
+    assert sorted(C.delete_cells(published, deletes).collect()) == sorted(C.delete_cells(cells, deletes).collect())
