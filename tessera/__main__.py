@@ -1,7 +1,8 @@
 """Run a named job: ``python -m tessera run NAME --tables DIR [--output PATH]``.
 
 ``python -m tessera list`` prints the job names.  With ``--output`` the result
-is written as Parquet; otherwise its first rows are shown.
+is written as Parquet to a location that must not exist yet; otherwise its
+first rows are shown.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
     result = registry[args.name](spark, args.tables)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

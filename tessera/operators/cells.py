@@ -452,7 +452,7 @@ def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
     return collapse_versions(survivors.select(*keys, "ts", "seq", "value"))
 
 
-def publish_bucketed(cells: DataFrame, table: str, buckets: int) -> str:
+def publish_bucketed(cells: DataFrame, table: str, buckets: int, mode: str = "errorifexists") -> str:
     """Publish cells as a catalog table bucketed and sorted by row.
 
     Operators keyed by row or by column (latest versions, version windows, row
@@ -461,6 +461,6 @@ def publish_bucketed(cells: DataFrame, table: str, buckets: int) -> str:
     Choose ``buckets`` so each bucket holds a few hundred megabytes.
     """
     rk = row_keys(cells)
-    (cells.write.mode("overwrite").format("parquet").bucketBy(buckets, *rk)
+    (cells.write.mode(mode).format("parquet").bucketBy(buckets, *rk)
      .sortBy(*column_keys(cells), "ts").saveAsTable(table))
     return table

@@ -134,7 +134,7 @@ def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = flights(spark, tables_dir).withColumn("_key", flight_row_key()).repartitionByRange("_key")
     cells = collapse_versions(to_cells(keyed, F.col("_key"), FLIGHT_CELLS, LOAD_TS))
     path = fresh_path(spark, "flight-cells")
-    cells.sortWithinPartitions("row_key", "family", "qualifier").write.mode("overwrite").parquet(path)
+    cells.sortWithinPartitions("row_key", "family", "qualifier").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -119,7 +119,7 @@ def delay_tree_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_delay_tree(vec.where(F.col("split") == "train"))
     log.info("delay tree rules:\n%s", model.toDebugString)
     print(model.toDebugString)
-    model.write().overwrite().save(fresh_path(spark, "delay-tree"))
+    model.write().save(fresh_path(spark, "delay-tree"))
     scored = model.transform(vec.where(F.col("split") == "test"))
     return M.classification_errors(scored)
 
@@ -163,11 +163,11 @@ def _trained(spark: SparkSession, tables_dir: str):
     if key not in _MODELS:
         split = split_ratings(ratings(spark, tables_dir)).select("user_id", "movie_id", "rating", "split")
         path = fresh_path(spark, "ratings-split")
-        split.write.mode("overwrite").partitionBy("split").parquet(path)
+        split.write.partitionBy("split").parquet(path)
         train = spark.read.parquet(f"{path}/split=train")
         test = spark.read.parquet(f"{path}/split=test")
         model = train_recommender(train)
-        model.write().overwrite().save(fresh_path(spark, "recommender"))
+        model.write().save(fresh_path(spark, "recommender"))
         _MODELS[key] = (model, train, test)
     return _MODELS[key]
 

@@ -55,7 +55,7 @@ def _window_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
         out, ckpt = _folders(spark, "sensor-windows")
         _run(S.window_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
         _WINDOW_STATE[key] = out
-    return spark.read.parquet(_WINDOW_STATE[key])
+    return S.read_batches(spark, _WINDOW_STATE[key])
 
 
 def sensor_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,14 +72,14 @@ def sensor_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch statistics of the six measures per pump and date."""
     out, ckpt = _folders(spark, "sensor-batch-stats")
     _run(S.batch_stats_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
-    return spark.read.parquet(out)
+    return S.read_batches(spark, out)
 
 
 def sensor_stream_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings streamed into a versioned cell table; its latest state."""
     out, ckpt = _folders(spark, "sensor-cells")
     _run(S.cells_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
-    return S.latest_sensor_cells(spark.read.parquet(out))
+    return S.latest_sensor_cells(S.read_batches(spark, out))
 
 
 SENSOR_ALERT_STREAM_SQL = "SELECT * FROM sensor_readings WHERE psi < 5.0"

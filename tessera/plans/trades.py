@@ -32,7 +32,7 @@ def write_sorted_cells(cells: DataFrame, path: str) -> str:
     """Write cells that are range-partitioned and sorted by row key, so each
     file holds a key interval and row-key range scans can skip files and row
     groups."""
-    cells.write.mode("overwrite").parquet(path)
+    cells.write.parquet(path)
     return path
 
 

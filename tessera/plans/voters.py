@@ -112,7 +112,7 @@ def run_tsv_import(spark: SparkSession, lines: DataFrame, output: str) -> dict[s
     cells, skipped = import_tsv_cells(lines)
     cells_path = f"{output}/cells"
     (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
-     .write.mode("overwrite").parquet(cells_path))
+     .write.parquet(cells_path))
     counts = write_parquet(skipped.agg(F.count(F.lit(1)).alias("skipped_lines")), f"{output}/skipped")
     return {"cells": cells_path, "skipped": counts}
 

@@ -84,8 +84,8 @@ def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, tempe
     """Create the database and (re)load its tables.
 
     ``location`` is appended to a managed table and ``wind`` into the station
-    partitions of a partitioned table; both are dropped and recreated first, so
-    reloading never duplicates rows.  ``temperature`` is declared as a view that
+    partitions of a partitioned table.  These two tables belong to this loader:
+    it drops and recreates them first, so reloading never duplicates rows.  ``temperature`` is declared as a view that
     reads its source in place.
     """
     location_dir = location_dir or f"{shared_dir(spark)}/{database}.db"
@@ -174,7 +174,7 @@ def merge_text_files(spark: SparkSession, folder: str, output: str) -> str:
     The copy streams through one task; it is meant for exports whose consumer
     needs one file, not for intermediate data.
     """
-    spark.read.text(folder).coalesce(1).write.mode("overwrite").text(output)
+    spark.read.text(folder).coalesce(1).write.text(output)
     return output
 
 

@@ -1,4 +1,8 @@
-"""Writers: tables, delimited text, JSON lines, Parquet and key-range files."""
+"""Writers: tables, delimited text, JSON lines, Parquet and key-range files.
+
+Writers default to Spark's ``errorifexists`` mode: they never replace what is
+already at a location they were given.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] = ()) -> str:
     """Write Parquet files (optionally one folder per partition value)."""
     writer = df.write.mode(mode)
@@ -18,14 +22,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """One JSON object per row."""
     df.write.mode(mode).json(path)
     return path
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False,
-                    mode: str = "overwrite") -> str:
+                    mode: str = "errorifexists") -> str:
     """Headerless delimited text without quoting.
 
     ``single_file`` merges the output into one file through one task; use it
@@ -52,7 +56,7 @@ def range_id(key: Column | str, splits: Sequence[str]) -> Column:
 
 
 def write_key_ranges(df: DataFrame, path: str, key: str, splits: Sequence[str],
-                     sort_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
+                     sort_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
     """Write rows into one folder per key range, sorted by key inside each file.
 
     Rows are range-partitioned on the key (sampled bounds, no global sort on the
@@ -67,7 +71,7 @@ def write_key_ranges(df: DataFrame, path: str, key: str, splits: Sequence[str],
     return with_range
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite",
+def save_table(df: DataFrame, name: str, mode: str = "errorifexists",
                partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
     """Publish a DataFrame as a catalog table."""
     writer = df.write.mode(mode).format(fmt)

@@ -165,7 +165,7 @@ def double_colon_job(spark: SparkSession, folder: str, output: str, arity: int,
     """Job entry: read ``::`` records below ``folder``; write the accepted
     records and the number of rejected lines per reason below ``output``."""
     records, rejected = read_double_colon(spark, folder, arity, names)
-    records.write.mode("overwrite").parquet(f"{output}/records")
+    records.write.parquet(f"{output}/records")
     rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")) \
-        .write.mode("overwrite").parquet(f"{output}/rejected")
+        .write.parquet(f"{output}/rejected")
     return {"records": f"{output}/records", "rejected": f"{output}/rejected"}

@@ -4,9 +4,10 @@ Sinks are exactly-once across stop and restart:
 
 * file sinks (alerts, enriched alerts) record committed files in the query's
   checkpoint, so a restarted query neither loses nor repeats rows;
-* ``foreachBatch`` sinks write each micro-batch into its own
-  ``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
-  replaces its earlier attempt instead of adding to it.
+* ``foreachBatch`` sinks append each micro-batch under ``batch_id=<n>``,
+  stamped with an attempt number; :func:`read_batches` keeps only the newest
+  complete attempt of each batch, so a batch replayed after a failure counts
+  once and nothing is ever deleted.
 
 Sliding-window results are kept as per-batch partial aggregates (count, sum,
 minimum, maximum per window and key) and merged when read.  The merge is exact,
@@ -90,14 +91,30 @@ def enrichment_job(spark: SparkSession, watched: str, pumps: DataFrame, maintena
 
 
 def _batch_writer(output: str, build):
-    """A ``foreachBatch`` function writing ``build(batch)`` to ``batch_id=<n>``."""
+    """A ``foreachBatch`` function appending ``build(batch)`` under
+    ``batch_id=<n>``, stamped with this attempt's number (nanoseconds)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        import time
+
+        (build(batch).withColumn("attempt", F.lit(time.time_ns()).cast("bigint"))
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("batch_id").parquet(output))
 
     return write
 
 
+def read_batches(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of a batch sink: per batch, only its newest written attempt.
+
+    Attempts are found with one small aggregation and joined back (the list
+    holds one row per batch).
+    """
+    rows = spark.read.parquet(output)
+    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(broadcast_if_small(newest), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def start_batch_sink(df: DataFrame, output: str, checkpoint: str, build, once: bool = True) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(output, build))
     return _trigger(writer, once).start()
@@ -143,7 +160,7 @@ def compact_window_partials(spark: SparkSession, partials_path: str, output: str
     reads stay proportional to windows rather than to batches.  Nothing is
     deleted.
     """
-    partials = spark.read.parquet(partials_path)
+    partials = read_batches(spark, partials_path)
     if through_batch is None:
         through_batch = partials.agg(F.max("batch_id")).collect()[0][0]
     done = partials.where(F.col("batch_id") <= through_batch)
@@ -151,8 +168,7 @@ def compact_window_partials(spark: SparkSession, partials_path: str, output: str
         F.sum("readings").alias("readings"), F.sum("psi_n").alias("psi_n"),
         F.sum("psi_sum").alias("psi_sum"), F.min("psi_min").alias("psi_min"),
         F.max("psi_max").alias("psi_max"))
-    merged.withColumn("through_batch", F.lit(through_batch).cast("bigint")) \
-        .write.mode("overwrite").parquet(output)
+    merged.withColumn("through_batch", F.lit(through_batch).cast("bigint")).write.parquet(output)
     return output
 
 
@@ -160,7 +176,7 @@ def partials_since_compaction(spark: SparkSession, compacted_path: str, partials
     """The compacted snapshot plus the partials of later batches."""
     compacted = spark.read.parquet(compacted_path)
     through = compacted.agg(F.max("through_batch")).collect()[0][0]
-    newer = spark.read.parquet(partials_path)
+    newer = read_batches(spark, partials_path)
     if through is not None:
         newer = newer.where(F.col("batch_id") > through)
     return compacted.select(*_PARTIAL_COLUMNS).unionByName(newer.select(*_PARTIAL_COLUMNS))
@@ -186,8 +202,8 @@ def window_state_job(spark: SparkSession, watched: str, output: str, checkpoint:
     restartable) and drops it once the watermark passes the window's end, so
     state stays bounded; readings arriving later than ``watermark`` behind the
     newest one are not counted.  Each micro-batch's updated windows are written
-    to ``output/batch_id=<n>``; :func:`current_windows` reads the latest
-    update of every window.
+    under ``output/batch_id=<n>``; :func:`current_windows` reads the latest
+    update of every window from :func:`read_batches`.
     """
     stream = read_stream(spark, watched, glob=glob, max_files_per_trigger=max_files_per_trigger)
     agg = stream.withWatermark("arrival_ts", watermark).groupBy(
@@ -215,7 +231,7 @@ def batch_stats(batch: DataFrame) -> DataFrame:
 
 def batch_stats_job(spark: SparkSession, watched: str, output: str, checkpoint: str, once: bool = True,
                     glob: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Job entry: per micro-batch statistics in ``output/batch_id=<n>``."""
+    """Job entry: per micro-batch statistics under ``output/batch_id=<n>``."""
     stream = read_stream(spark, watched, glob=glob, max_files_per_trigger=max_files_per_trigger)
     return start_batch_sink(stream, output, checkpoint, batch_stats, once)
 

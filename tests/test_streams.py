@@ -40,7 +40,7 @@ def test_windows_do_not_depend_on_batches(spark, tables):
     watched, scratch = _split_table(spark, tables)
     q = S.window_job(spark, watched, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
-    partials = spark.read.parquet(f"{scratch}/out")
+    partials = S.read_batches(spark, f"{scratch}/out")
     assert partials.select("batch_id").distinct().count() == 4
     assert_same_rows(S.window_counts(partials), tables, ss.SENSOR_WINDOW_COUNTS_SQL)
     assert_same_rows(S.window_psi_stats(partials), tables, ss.SENSOR_WINDOW_PSI_STATS_SQL)
@@ -69,10 +69,10 @@ def test_cells_restart_is_idempotent(spark, tables):
     watched, scratch = _split_table(spark, tables, 3)
     out, ckpt = f"{scratch}/cells", f"{scratch}/ckpt"
     S.cells_job(spark, watched, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    n = spark.read.parquet(out).count()
+    n = S.read_batches(spark, out).count()
     S.cells_job(spark, watched, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert spark.read.parquet(out).count() == n
-    latest = S.latest_sensor_cells(spark.read.parquet(out))
+    assert S.read_batches(spark, out).count() == n
+    latest = S.latest_sensor_cells(S.read_batches(spark, out))
     assert_same_rows(latest.select("row_key", "family", "qualifier", "ts", "value"), tables,
                      ss.SENSOR_STREAM_TO_CELLS_SQL)
     assert latest.where(F.col("family") == "alert").where(F.col("value") >= 5.0).count() == 0
@@ -83,7 +83,7 @@ def test_watermarked_window_state_matches_sql(spark, tables):
     out, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
     S.window_state_job(spark, watched, out, ckpt, watermark="30 days", max_files_per_trigger=1).awaitTermination()
     S.window_state_job(spark, watched, out, ckpt, watermark="30 days", max_files_per_trigger=1).awaitTermination()
-    current = S.current_windows(spark.read.parquet(out))
+    current = S.current_windows(S.read_batches(spark, out))
     assert_same_rows(current.select("window_start", "window_end", "resid", "date", "readings"),
                      tables, ss.SENSOR_WINDOW_COUNTS_SQL)
     assert_same_rows(current.select("window_start", "window_end", "resid", "date", "max_psi", "min_psi",
@@ -109,3 +109,16 @@ def test_compacted_partials_give_the_same_windows(spark, tables):
     partials = S.partials_since_compaction(spark, compacted, out)
     assert_same_rows(S.window_counts(partials), tables, ss.SENSOR_WINDOW_COUNTS_SQL)
     assert_same_rows(S.window_psi_stats(partials), tables, ss.SENSOR_WINDOW_PSI_STATS_SQL)
+
+
+def test_replayed_batch_counts_once(spark):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="tessera-batches-", dir="/tmp") + "/sink"
+    write = S._batch_writer(out, lambda batch: batch)
+    first = spark.createDataFrame([("a", 1)], "k string, v int")
+    write(first, 0)
+    write(spark.createDataFrame([("b", 2), ("c", 3)], "k string, v int"), 1)
+    write(spark.createDataFrame([("b", 2), ("c", 3)], "k string, v int"), 1)  # the same batch, replayed
+    rows = sorted((r.batch_id, r.k) for r in S.read_batches(spark, out).collect())
+    assert rows == [(0, "a"), (1, "b"), (1, "c")]
