@@ -35,10 +35,16 @@ def build_edges(flights: DataFrame) -> DataFrame:
 
 
 def graph_size(vertices: DataFrame, edges: DataFrame, long_dist: int = 1000) -> DataFrame:
-    """One row: vertex count, edge count and edges longer than ``long_dist``."""
-    e = edges.agg(F.count(F.lit(1)).alias("edges"), F.count_if(F.col("dist") > long_dist).alias("long_edges"))
-    v = vertices.agg(F.count(F.lit(1)).alias("vertices"))
-    return v.crossJoin(e).select("vertices", "edges", "long_edges")
+    """One row: vertex count, edge count and edges longer than ``long_dist``.
+
+    Both inputs are tagged and counted in one aggregation over their union.
+    """
+    tagged = vertices.select(F.lit(1).alias("_v"), F.lit(0).alias("_e"), F.lit(0).alias("_l")).unionByName(
+        edges.select(F.lit(0).alias("_v"), F.lit(1).alias("_e"),
+                     (F.col("dist") > long_dist).cast("int").alias("_l")))
+    return tagged.agg(F.sum("_v").cast("bigint").alias("vertices"), F.sum("_e").cast("bigint").alias("edges"),
+                      F.sum("_l").cast("bigint").alias("long_edges")) \
+        .select(*[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("vertices", "edges", "long_edges")])
 
 
 def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:

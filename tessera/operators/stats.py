@@ -96,17 +96,16 @@ def labelled_extremes(df: DataFrame, keys: Sequence[str], value: str, label: str
     )
 
 
-def centered_sums(df: DataFrame, x: str, y: str, means: DataFrame) -> DataFrame:
+def centered_sums(df: DataFrame, x: str, y: str, mx: int, my: int) -> DataFrame:
     """Exact sums of squared deviations and cross products about given means.
 
-    ``means`` is a one-row DataFrame ``(mx, my)`` produced by an earlier pass; it
-    is joined without a shuffle (a single row is always safe to broadcast).
-    Products are computed in 128-bit decimals, so no intermediate overflows.
+    ``mx`` and ``my`` come from an earlier pass; they enter the plan as
+    constants.  Products are computed in 128-bit decimals, so no intermediate
+    overflows.
     """
-    d = df.crossJoin(F.broadcast(means))
-    dx = (F.col(x) - F.col("mx")).cast("decimal(38,0)")
-    dy = (F.col(y) - F.col("my")).cast("decimal(38,0)")
-    return d.agg(
+    dx = (F.col(x) - F.lit(mx)).cast("decimal(38,0)")
+    dy = (F.col(y) - F.lit(my)).cast("decimal(38,0)")
+    return df.agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(dx * dx).alias("sxx"),
         F.sum(dy * dy).alias("syy"),

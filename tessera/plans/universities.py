@@ -69,13 +69,13 @@ def attribute_stats(kept: DataFrame, attributes=ATTRIBUTES) -> DataFrame:
 def score_correlation(kept: DataFrame, x: str = "verbal", y: str = "math") -> DataFrame:
     """Pearson correlation about the truncated means, in two passes.
 
-    Pass one reduces to a one-row DataFrame of truncated means, which pass two
-    joins to every record (a broadcast of one row) to sum exact deviations.
+    Pass one aggregates the records to their truncated means (two numbers,
+    handed to the second pass as constants); pass two sums exact deviations.
     """
     means = kept.agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(x).cast("bigint")).alias("_sx"),
                      F.sum(F.col(y).cast("bigint")).alias("_sy")) \
-        .select(int_div("_sx", "_n").alias("mx"), int_div("_sy", "_n").alias("my"))
-    sums = centered_sums(kept, x, y, means)
+        .select(int_div("_sx", "_n").alias("mx"), int_div("_sy", "_n").alias("my")).first()
+    sums = centered_sums(kept, x, y, means["mx"] or 0, means["my"] or 0)
     return pearson_from_sums(sums).select(
         "records", F.col("sxx").cast("bigint"), F.col("syy").cast("bigint"),
         F.col("sxy").cast("bigint"), "correlation")
