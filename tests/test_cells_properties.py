@@ -122,3 +122,19 @@ def test_latest_cells_ignores_partitioning(spark, tables, parts):
     base = C.latest_cells(store.store_cells(spark, tables))
     other = C.latest_cells(store.store_cells(spark, tables).repartition(parts))
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+@SETTINGS
+@given(rows=cell_rows)
+def test_retention_with_an_unlimited_family(spark, rows):
+    df, numbered = _cells(spark, rows)
+    per_col = {}
+    for (t, r, f, q, ts), (seq, v) in _versions(numbered).items():
+        per_col.setdefault((t, r, f, q), []).append((ts, seq, v))
+    want = set()
+    for col, vs in per_col.items():
+        keep = len(vs) if col[2] == "f" else 1
+        for ts, seq, v in sorted(vs, reverse=True)[:keep]:
+            want.add(col + (ts, seq, v))
+    got = {tuple(x) for x in C.retain_versions(df, {"f": None}, 1).collect()}
+    assert got == want
