@@ -293,3 +293,25 @@ def apply_store_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "store_mutations")
     result = C.apply_mutations(store_cells(spark, tables_dir), log)
     return _publish(spark, result, "store-applied")
+
+
+def store_version_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store table and family: columns, versions, and the mean and largest
+    number of versions per column, for choosing retention limits.
+
+    Versions are counted after collapsing equal timestamps of a column; both
+    aggregation levels combine partially before their shuffles.
+    """
+    versions = C.collapse_versions(store_cells(spark, tables_dir))
+    per_column = versions.groupBy("tbl", "row_key", "family", "qualifier").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_column.groupBy("tbl", "family").agg(
+        F.count(F.lit(1)).alias("columns"), F.sum("n").cast("bigint").alias("versions"),
+        F.avg(F.col("n").cast("double")).alias("avg_versions"), F.max("n").alias("max_versions"))
+
+
+STORE_VERSION_PROFILE_SQL = """
+WITH v AS (SELECT DISTINCT tbl, row_key, family, qualifier, ts FROM store_cells),
+c AS (SELECT tbl, family, row_key, qualifier, count(*) AS n FROM v GROUP BY ALL)
+SELECT tbl, family, count(*) AS columns, CAST(sum(n) AS BIGINT) AS versions, avg(n) AS avg_versions,
+       max(n) AS max_versions FROM c GROUP BY tbl, family"""

@@ -21,6 +21,7 @@ CASES = [
     (st.upsert_store_puts, st.UPSERT_STORE_PUTS_SQL),
     (st.delete_store_cells, st.DELETE_STORE_CELLS_SQL),
     (st.increment_stock_counters, st.INCREMENT_STOCK_COUNTERS_SQL),
+    (st.store_version_profile, st.STORE_VERSION_PROFILE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
