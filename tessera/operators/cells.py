@@ -464,3 +464,96 @@ def publish_bucketed(cells: DataFrame, table: str, buckets: int, mode: str = "er
     (cells.write.mode(mode).format("parquet").bucketBy(buckets, *rk)
      .sortBy(*column_keys(cells), "ts").saveAsTable(table))
     return table
+
+
+def _token(c: Column) -> Column:
+    """A comparable, never-null token for a nullable text value."""
+    return F.struct(c.isNull().alias("n"), F.coalesce(c, F.lit("")).alias("v"))
+
+
+def conditional_update_scan(cells: DataFrame, requests: DataFrame, bucket_width: int = 1 << 20,
+                            max_rounds: int = 64) -> DataFrame:
+    """Check-and-put requests applied in seq order per column, computed as a
+    parallel scan instead of one sequential fold per column.
+
+    After request ``j`` applies, the column holds ``value_j``, so the next
+    request to apply is the first later one expecting ``value_j``: every
+    request (and the column's starting value) has one successor, found with a
+    running minimum per (column, value).  The applied requests are those
+    reachable from the starting value; pointer doubling finds them in a
+    logarithmic number of join rounds (each round checkpointed).  The value
+    after each request is the value of the last applied request up to it,
+    found with a running maximum inside seq buckets of ``bucket_width`` and a
+    second one over per-bucket summaries, so no window spans a whole column.
+    Results equal :func:`conditional_update`.
+    """
+    keys = column_keys(cells)
+    touched = cells.join(broadcast_if_small(requests.select(*keys).distinct()), keys, "left_semi")
+    start = latest_cells(touched).select(*keys, F.col("value").alias("_c0"))
+    req = requests.select(*keys, "ts", "seq", "value", "expected")
+    cols = req.select(*keys).distinct().join(start, keys, "left")
+
+    # Successor of every node: node -1 is the starting value, node s is request s.
+    frm = cols.select(*keys, F.lit(-1).cast("bigint").alias("node"), F.lit(-1).cast("bigint").alias("pos"),
+                      _token(F.col("_c0")).alias("tok"), F.lit(0).alias("kind")) \
+        .unionByName(req.select(*keys, F.col("seq").alias("node"), F.col("seq").alias("pos"),
+                                _token(F.col("value")).alias("tok"), F.lit(0).alias("kind")))
+    to = req.select(*keys, F.lit(None).cast("bigint").alias("node"), F.col("seq").alias("pos"),
+                    _token(F.col("expected")).alias("tok"), F.lit(1).alias("kind"))
+    later_first = Window.partitionBy(*keys, "tok").orderBy(F.desc("pos"), F.asc("kind")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    succ = frm.unionByName(to).withColumn(
+        "next", F.min(F.when(F.col("kind") == 1, F.col("pos"))).over(later_first)) \
+        .where(F.col("kind") == 0).select(*keys, "node", "next").checkpoint()
+
+    # Pointer doubling: levels[i] maps a node to the node 2^i steps later.
+    levels = [succ]
+    for _ in range(max_rounds):
+        last = levels[-1]
+        if last.where(F.col("next").isNotNull()).limit(1).count() == 0:
+            break
+        hop = last.alias("a").join(last.alias("b"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]
+                                   + [F.col("a.next") == F.col("b.node")], "left") \
+            .select(*[F.col(f"a.{k}") for k in keys], F.col("a.node"), F.col("b.next").alias("next"))
+        levels.append(hop.checkpoint())
+    reached = cols.select(*keys, F.lit(-1).cast("bigint").alias("node"))
+    for level in levels:
+        jumped = reached.join(level, keys + ["node"], "inner").where(F.col("next").isNotNull()) \
+            .select(*keys, F.col("next").alias("node"))
+        reached = reached.unionByName(jumped).distinct().checkpoint()
+    applied = reached.where(F.col("node") >= 0).select(*keys, F.col("node").alias("seq"),
+                                                        F.lit(True).alias("applied"))
+
+    # Value after each request: the last applied value up to it, else the start.
+    marked = req.join(applied, keys + ["seq"], "left") \
+        .withColumn("applied", F.coalesce(F.col("applied"), F.lit(False))) \
+        .withColumn("_b", F.floor(F.col("seq") / F.lit(bucket_width)))
+    mark = F.when(F.col("applied"), F.struct(F.col("seq").alias("s"), F.col("value").alias("v")))
+    upto = Window.partitionBy(*keys, "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_in", F.max(mark).over(upto))
+    summary = marked.groupBy(*keys, "_b").agg(F.max(mark).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.withColumn("_carry", F.max("_last").over(before)).select(*keys, "_b", "_carry")
+    out = marked.join(carry, keys + ["_b"], "left").join(start, keys, "left")
+    last = F.coalesce(F.col("_in"), F.col("_carry"))
+    value_after = F.when(last.isNotNull(), last["v"]).otherwise(F.col("_c0"))
+    return out.select(*keys, "ts", "seq", "value", "applied", value_after.alias("value_after"))
+
+
+# Up to this many check-and-put requests in one column, a column is replayed
+# in one task; beyond it, the parallel scan spreads the column over many.
+FOLD_MAX_REQUESTS = 200_000
+
+
+def conditional_update_auto(cells: DataFrame, requests: DataFrame,
+                            fold_max: int = FOLD_MAX_REQUESTS) -> DataFrame:
+    """Check-and-put with the strategy chosen from the data: one aggregation
+    finds the largest number of requests on one column; the sequential fold is
+    used when that is at most ``fold_max``, the parallel scan otherwise.  Both
+    give the same rows."""
+    keys = column_keys(cells)
+    largest = requests.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= fold_max:
+        return conditional_update(cells, requests)
+    return conditional_update_scan(cells, requests).select(
+        *keys, "ts", "seq", "value", "applied", "value_after")

@@ -280,9 +280,12 @@ FROM i LEFT JOIN latest l USING (tbl, row_key, family, qualifier)"""
 
 def conditional_stock_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply check-and-put requests in seq order per column; write the applied
-    ones as cell versions and report every request's outcome."""
+    ones as cell versions and report every request's outcome.  A column with
+    more requests than one task should replay is computed by a parallel scan
+    (see ``conditional_update_auto``)."""
     requests = mutations(spark, tables_dir, "check_put")
-    result = _publish(spark, C.conditional_update(store_cells(spark, tables_dir), requests), "store-requests")
+    result = _publish(spark, C.conditional_update_auto(store_cells(spark, tables_dir), requests),
+                      "store-requests")
     applied = result.where(F.col("applied")).select(*VERSION_COLUMNS)
     write_parquet(applied, fresh_path(spark, "store-check-puts"))
     return result.select("seq", "tbl", "row_key", "family", "qualifier", "applied", "value_after")
