@@ -32,7 +32,8 @@ _MODULES = (auctions, flights, hourly, incidents, ledgers, models, ratings, rout
 _NOT_JOBS = {"flights", "bids", "incidents", "ratings", "movies", "readings", "pumps", "maintenance",
              "store_cells", "mutations", "trades", "tall_cells", "flat_cells", "wind_rows",
              "location_rows", "temperature_rows", "scored_test_ratings", "landed_lines",
-             "register_sensor_pump_view", "latest_store_cells"}
+             "register_sensor_pump_view", "latest_store_cells", "sorted_tall_cells",
+             "sorted_flat_cells"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
