@@ -160,3 +160,23 @@ def test_failing_program_fails_the_job(spark):
     df = spark.createDataFrame([("a",)], "k string")
     with pytest.raises(Exception):
         pipe_rows(spark, df, ["{python}", "-c", "import sys; sys.exit(3)"], "k string").collect()
+
+
+def test_key_ranges_follow_unsigned_byte_order(spark):
+    # Made-up row keys for the test: capitals, lower case, digits and non-ASCII text.
+    keys = ["Zed", "alma", "i", "iz", "hank", "p", "pé", "quinn", "é", "123", "Ö"]
+    df = spark.createDataFrame([(k, "items", "x") for k in keys], "row_key string, family string, qualifier string")
+    out = os.path.join(_scratch(), "ranges")
+    sinks.write_key_ranges(df, out, "row_key", ["i", "p"])
+    got = {r.row_key: r.range_id for r in spark.read.parquet(out).collect()}
+
+    def expected(k):
+        b = k.encode("utf-8")
+        return 0 if b < b"i" else (1 if b < b"p" else 2)
+
+    assert got == {k: expected(k) for k in keys}
+    for rid in (0, 1, 2):
+        for f in sorted(os.listdir(os.path.join(out, f"range_id={rid}"))):
+            if f.endswith(".parquet"):
+                ks = [r.row_key for r in spark.read.parquet(os.path.join(out, f"range_id={rid}", f)).collect()]
+                assert ks == sorted(ks, key=lambda k: k.encode("utf-8"))
