@@ -17,7 +17,7 @@ from tessera.functions import decimal_text, fahrenheit, int_text, kilometres_per
 from tessera.operators.relational import broadcast_if_small
 from tessera.session import fresh_path, shared_dir
 from tessera.sources.sinks import write_delimited, write_parquet
-from tessera.sources.text import CR, LF, blob_lines, file_name, read_landed
+from tessera.sources.text import CR, LF, blob_lines, file_name, read_landed, read_text_lines
 
 DATABASE = "weather"
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -79,7 +79,7 @@ def temperature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_temperature(_lines(spark, tables_dir, "temperature", LF))
 
 
-def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, temperature: DataFrame,
+def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, temperature: DataFrame | None,
                 database: str = DATABASE, location_dir: str | None = None) -> str:
     """Create the database and (re)load its tables.
 
@@ -97,19 +97,38 @@ def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, tempe
     spark.sql(f"CREATE TABLE {database}.wind (year INT, month STRING, knots FLOAT, station STRING) "
               "USING parquet PARTITIONED BY (station)")
     wind.select("year", "month", "knots", "station").write.mode("append").insertInto(f"{database}.wind")
-    temperature.createOrReplaceTempView(f"{database}_temperature")
+    if temperature is not None:
+        temperature.createOrReplaceTempView(f"{database}_temperature")
     return database
 
 
-def declare_external_temperature(spark: SparkSession, folder: str, database: str = DATABASE) -> str:
-    """Declare temperature CSV files in ``folder`` as an external table read in place."""
+def declare_external_temperature(spark: SparkSession, folder: str, database: str = DATABASE,
+                                 glob: str | None = None) -> str:
+    """Declare temperature CSV files below ``folder`` (optionally only those
+    whose names match ``glob``) as an external table read in place.  The
+    declaration belongs to this loader and is replaced on reload; the files
+    are never touched."""
     spark.sql(f"DROP TABLE IF EXISTS {database}.temperature")
+    glob_option = f", pathGlobFilter '{glob}'" if glob else ""
     spark.sql(f"CREATE TABLE {database}.temperature (station STRING, year INT, month STRING, "
               f"celsius FLOAT) USING csv OPTIONS (path '{folder}', sep ',', nullValue '', "
-              "recursiveFileLookup 'true')")
+              f"recursiveFileLookup 'true'{glob_option})")
     return f"{database}.temperature"
 
 
+def weather_job(spark: SparkSession, input_folder: str, location_dir: str | None = None,
+                database: str = DATABASE) -> str:
+    """Job entry: load the weather files below ``input_folder`` into
+    ``database``: locations appended to a table, wind appended into station
+    partitions (station from each ``wind_<station>.csv`` name), temperature
+    files declared as an external table read in place."""
+    wind = parse_wind(read_text_lines(spark, input_folder, CR, glob="wind_*.csv"))
+    location = parse_location(read_text_lines(spark, input_folder, LF, glob="location*.csv"))
+    load_tables(spark, wind, location, None, database, location_dir or fresh_path(spark, f"{database}-db"))
+    declare_external_temperature(spark, input_folder, database, glob="temperature*.csv")
+    return database
+
+
 def weather_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed weather files into the weather database; return the wind table."""
     db = load_tables(spark, wind_rows(spark, tables_dir), location_rows(spark, tables_dir),

@@ -180,3 +180,19 @@ def test_key_ranges_follow_unsigned_byte_order(spark):
             if f.endswith(".parquet"):
                 ks = [r.row_key for r in spark.read.parquet(os.path.join(out, f"range_id={rid}", f)).collect()]
                 assert ks == sorted(ks, key=lambda k: k.encode("utf-8"))
+
+
+def test_weather_job_on_a_landed_folder(spark, tables):
+    folder = _scratch()
+    for kind in ("wind", "location", "temperature", "temperature_wide"):
+        for path, content in ref.files(tables, kind):
+            target = os.path.join(folder, path)
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            with open(target, "wb") as fh:
+                fh.write(content)
+    db = weather.weather_job(spark, folder, database="weather_from_folder")
+    got = [tuple(r) for r in spark.table(f"{db}.wind").select("station", "year", "month", "knots").collect()]
+    want = ref.wind(tables)
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert spark.table(f"{db}.location").count() == len(ref.locations(tables))
+    assert spark.table(f"{db}.temperature").count() == len(ref.temperatures(tables))
