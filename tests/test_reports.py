@@ -77,3 +77,15 @@ def test_sensor_lookup_falls_back_to_salted_join(spark, tables):
     salted = lookup_join(r, p, "resid", "inner", max_rows=5, hot_min_rows=100)
     assert small.count() == salted.count()
     assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
+
+
+def test_ranked_counts_break_ties_with_null_first(spark):
+    from tessera.operators.relational import ranked_value_counts
+
+    # Made-up districts and categories for the test, with ties and nulls.
+    rows = [("N", "a"), ("N", "a"), (None, "b"), (None, "b"), ("S", "b"), ("S", "c"), ("E", None)]
+    df = spark.createDataFrame(rows, "district string, category string")
+    got = [tuple(r) for r in ranked_value_counts(df, {"district": 3, "category": 2}, "n")
+           .orderBy("dimension", "rank").collect()]
+    assert got == [("category", 1, "b", 3), ("category", 2, "a", 2),
+                   ("district", 1, None, 2), ("district", 2, "N", 2), ("district", 3, "S", 2)]
