@@ -42,7 +42,9 @@ def test_retention_is_idempotent(spark, tables):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_nest_cart_rows_holds_every_version(spark, tables):
+@pytest.mark.parametrize("which", ["tables", "tables_odd"])
+def test_nest_cart_rows_holds_every_version(spark, request, which):
+    tables = request.getfixturevalue(which)
     got = {r.row_key: r.cells for r in st.nest_cart_rows(spark, tables).collect()}
     _, rows = duckdb_rows(tables, "SELECT row_key, family, qualifier, ts, seq, value "
                                   "FROM store_cells WHERE tbl = 'cart'")
