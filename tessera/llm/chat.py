@@ -61,7 +61,7 @@ def render(messages: DataFrame) -> DataFrame:
     head = F.concat(F.lit("<turn "), _escape(F.coalesce("role", F.lit(""))), F.lit(">"))
     body = _escape(F.coalesce("text", F.lit("")))
     learned = F.col("role") == LEARNED_ROLE
-    return messages.select("*", F.concat(head, body, F.lit(TURN_END)).alias("formatted"),
+    return messages.drop("formatted", "loss_start", "loss_end").select("*", F.concat(head, body, F.lit(TURN_END)).alias("formatted"),
                            F.when(learned, F.length(head)).alias("loss_start"),
                            F.when(learned, F.length(head) + F.length(body)).alias("loss_end"))
 

@@ -17,18 +17,18 @@ from tessera.sources.tables import read_table
 SENTENCES = {
     "apache-2-grant": "licensed under the apache license version 2 0( the license)?",
     "apache-comply": "you may not use this file except in compliance with the license",
-    "apache-as-is": "unless required by applicable law or agreed to in writing software .* as is basis .*",
+    "apache-as-is": "unless required by applicable law or agreed to in writing software .* as is basis( .*)?",
     "mit-name": "(released|licensed|distributed|available) under the( terms of the)? mit licen[sc]e",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy .*",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies .*",
-    "as-is": "(the|this) software is provided( by .*)? as is .*",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy( .*)?",
+    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies( .*)?",
+    "as-is": "(the|this) software is provided( by .*)? as is( .*)?",
     "gpl-2-name": ".*(under|of) the( terms of the)? gnu general public license (as published .* )?(version|v) ?2.*",
     "gpl-3-name": ".*(under|of) the( terms of the)? gnu general public license (as published .* )?(version|v) ?3.*",
     "lgpl-name": ".*(under|of) the( terms of the)? gnu lesser general public license.*",
-    "bsd-grant": "redistribution and use in source and binary forms .* are permitted .*",
-    "bsd-source": "(1 )?redistributions of source code must retain the above copyright notice .*",
-    "bsd-binary": "(2 )?redistributions in binary form must reproduce the above copyright notice .*",
-    "bsd-endorse": "(3 )?neither the name of .* may be used to endorse or promote products .*",
+    "bsd-grant": "redistribution and use in source and binary forms .* are permitted( .*)?",
+    "bsd-source": "(1 )?redistributions of source code must retain the above copyright notice( .*)?",
+    "bsd-binary": "(2 )?redistributions in binary form must reproduce the above copyright notice( .*)?",
+    "bsd-endorse": "(3 )?neither the name of .* may be used to endorse or promote products( .*)?",
     "cc-by-name": "(this .* is )?licensed under( a)? (cc by|creative commons attribution) [0-9] 0.*",
     "cc-by-sa-name": "(this .* is )?licensed under( a)? (cc by sa|creative commons attribution sharealike) [0-9] 0.*",
     "cc-by-nc-name": "(this .* is )?licensed under( a)? (cc by nc|creative commons attribution noncommercial) [0-9] 0.*",
@@ -52,7 +52,7 @@ RULES = [
 ]
 
 #: Every known sentence holds one of these words; sentences without them are passed over.
-TRIGGER = "(?i)licen[sc]ed?|permission|redistribution|rights reserved|copyright|as is"
+TRIGGER = "(?i)licen[sc]ed?|permission|redistribution|rights reserved|copyright|endorse|as is"
 #: Sentences end at a line end, or at a full stop before white space.
 SENTENCE_END = r"[\n\r]+|(?<=[.!?][^\s\p{L}\p{N}]{0,4})\s+"
 

@@ -80,9 +80,11 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repea
                   seed: int = SEED) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``mixing_plan`` takes it, copies made in place."""
     rates = source_rates(docs.select("source", word_count().alias("size")), weights, max_repeats)
-    times = copies(F.col("rate"), F.col("doc_id"), word_count(), seed=seed)
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("its_source")))
-            .withColumn("its_copy", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns))
+    # As one column, the document can hold any names without meeting those of the rates.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    times = copies(F.col("rate"), F.col("doc.doc_id"), word_count("doc.text"), seed=seed)
+    return (whole.join(rates, F.col("doc.source").eqNullSafe(F.col("its_source")))
+            .select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

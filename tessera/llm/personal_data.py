@@ -105,12 +105,19 @@ def candidate_spans(hits: DataFrame) -> DataFrame:
     end = F.sum(F.col("before.length") + F.length("value")).over(so_far)
     spans = each.select("key", "kind", "form", "value", (end - F.length("value")).alias("start"), end.alias("end"),
                         F.col("before.tail").alias("tail"), "after", _valid(F.col("kind"), F.col("form"), F.col("value")).alias("valid"))
+    # A loose span that overlaps a strict one that passes only says the same again.
+    order = W.partitionBy("key").orderBy("start")
+    sure = (F.col("form") == "strict") & F.col("valid")
+    covered = F.max(F.when(sure, F.col("end"))).over(order.rangeBetween(W.unboundedPreceding, 0)) > F.col("start")
+    reached = F.min(F.when(sure, F.col("start"))).over(order.rangeBetween(0, W.unboundedFollowing)) < F.col("end")
+    overlaps = F.coalesce(covered, F.lit(False)) | F.coalesce(reached, F.lit(False))
+    spans = spans.withColumn("overlaps", overlaps).where((F.col("form") == "strict") | ~F.col("overlaps")).drop("overlaps")
     value, tail, digits = F.col("value"), F.col("tail"), _digits(F.col("value"))
     ending = F.lower(F.regexp_extract("value", r"([A-Za-z]+)$", 1))
     by_list = (F.when(F.col("kind") == "email", F.when(ending.isin(DOMAIN_ENDINGS), 1).otherwise(-1))
                .when(F.col("kind") == "card", F.when(digits.rlike(CARD_PREFIX), 1).otherwise(-1))
                .when((F.col("kind") == "ip") & value.rlike(r"^(?:0|127|255)\."), -1)
-               .when((F.col("kind") == "phone") & digits.rlike("^(?:1?0|1?1)"), -1).otherwise(0))
+               .when((F.col("kind") == "phone") & digits.rlike("^1?+[01]"), -1).otherwise(0))
     touches = F.substring(tail, -1, 1).rlike(r"[\p{L}\p{N}=/\"'_]") | F.col("after").rlike(r"[\p{L}\p{N}=/\"'_]")
     return spans.select(
         "*", F.when(F.col("form") == "strict", 1).otherwise(0).alias("by_form"),
@@ -194,17 +201,12 @@ def train_span_classifier(candidates: DataFrame) -> SpanClassifier:
 
 
 def accepted_spans(candidates: DataFrame) -> DataFrame:
-    """Strict spans that pass their check, and loose ones that the classifier accepts and no strict one overlaps."""
+    """Strict spans that pass their check, and loose ones that the classifier accepts."""
     classifier = train_span_classifier(candidates)
     strict = F.col("form") == "strict"
     chosen = candidates.where(F.col("valid") & (strict | (classifier.probability(F.col("features")) >= ACCEPT)))
-    order = W.partitionBy("key").orderBy("start")
-    covered = F.max(F.when(strict, F.col("end"))).over(order.rangeBetween(W.unboundedPreceding, 0)) > F.col("start")
-    reached = F.min(F.when(strict, F.col("start"))).over(order.rangeBetween(0, W.unboundedFollowing)) < F.col("end")
-    overlaps = F.coalesce(covered, F.lit(False)) | F.coalesce(reached, F.lit(False))
-    return (chosen.withColumn("overlaps", overlaps).where(strict | ~F.col("overlaps"))
-            .select("key", "kind", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank"),
-                    strict.alias("strict"), "start", "end"))
+    return chosen.select("key", "kind", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank"),
+                         strict.alias("strict"), "start", "end")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -243,14 +245,16 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         for kind, pattern in patterns.items():
             suspect = suspect | (F.col("text").rlike(GUARDS[kind, form]) & F.col("text").rlike(pattern))
     suspect = F.coalesce(suspect, F.lit(False))
-    text, found = F.col("text"), F.col("its_spans")
+    text, found = F.col("doc.text"), F.col("its_spans")
     masked = F.concat(
         F.array_join(F.transform(found, lambda s: F.concat(
             F.substring(text, (s["past"] + 1).cast("int"), F.greatest(s["start"] - s["past"], F.lit(0)).cast("int")),
             F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""),
         F.substring(text, (F.element_at(found, -1)["end"] + 1).cast("int"), F.length(text)))
-    joined = docs.where(suspect).join(by_text, _text_key(text) == F.col("its_key"), "left")
-    cleaned = joined.select(*(F.when(found.isNotNull(), masked).otherwise(text).alias("text") if c == "text" else F.col(c)
+    # As one column, the document can hold any names without meeting those of the spans.
+    whole = docs.where(suspect).select(F.struct(*docs.columns).alias("doc"))
+    joined = whole.join(by_text, _text_key(text) == F.col("its_key"), "left")
+    cleaned = joined.select(*(F.when(found.isNotNull(), masked).otherwise(text).alias("text") if c == "text" else F.col("doc")[c].alias(c)
                               for c in docs.columns))
     return docs.where(~suspect).unionByName(cleaned)
 

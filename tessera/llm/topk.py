@@ -84,7 +84,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, lists: in
     their parts are whole numbers below 2^53.
     """
     ship_package(vectors.sparkSession)
-    vectors, queries = written(vectors, "search-vectors"), written(queries, "search-queries")
+    vectors = written(vectors.select("vec_id", "vector"), "search-vectors")
+    queries = written(queries.select("query_id", "vector"), "search-queries")
     blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
     sets = max(1, -(-queries.count() // BLOCK_QUERIES))
     key = ["dims", "block", "query_set"]
