@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of decimal digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# An optionally signed run of decimal digits.  ``\z`` is the very end, where ``$``
+# would also accept a line break.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

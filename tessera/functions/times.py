@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +16,28 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_text(ms: Column | str, fmt: str) -> Column:
-    """Epoch milliseconds formatted as UTC wall time with a datetime pattern.
+    """Epoch milliseconds as UTC wall time, in a pattern of yyyy, MM, dd, HH, mm, ss and SSS.
 
-    ``date_format`` renders in the session zone; shifting the instant by that
-    zone's offset first makes the text UTC whatever the session zone is.
+    Every part comes from whole days or milliseconds, never through the session
+    zone, in which some wall times don't exist.
     """
-    ts = F.timestamp_millis(_col(ms))
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+    ms = _col(ms)
+    day, rest = utc_day(ms), F.pmod(ms, F.lit(MS_PER_DAY))
+    parts = {"yyyy": (F.year(day), 4), "MM": (F.month(day), 2), "dd": (F.day(day), 2), "HH": (utc_hour(ms), 2),
+             "mm": (F.floor(rest / 60_000) % 60, 2), "ss": (F.floor(rest / 1000) % 60, 2), "SSS": (rest % 1000, 3)}
+    pieces = [F.lpad(parts[p][0].cast("string"), parts[p][1], "0") if p in parts else F.lit(p)
+              for p in re.split("(yyyy|MM|dd|HH|mm|ss|SSS)", fmt) if p]
+    return F.concat(*pieces)
 
 
 def utc_text_to_ms(text: Column | str, fmt: str) -> Column:
     """UTC wall-time text back to epoch milliseconds (null when it does not parse)."""
-    parsed = F.try_to_timestamp(_col(text), F.lit(fmt))
-    return F.unix_millis(F.from_utc_timestamp(parsed, F.current_timezone()))
+    # A timestamp without time zone keeps the wall time that the text gives.
+    wall = F.to_timestamp_ntz(F.when(F.try_to_timestamp(_col(text), F.lit(fmt)).isNotNull(), _col(text)), F.lit(fmt))
+    since = wall - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    days, seconds = F.extract(F.lit("DAY"), since), F.extract(F.lit("SECOND"), since)
+    minutes = F.extract(F.lit("HOUR"), since) * 60 + F.extract(F.lit("MINUTE"), since)
+    return days.cast("bigint") * MS_PER_DAY + minutes.cast("bigint") * 60_000 + (seconds * 1000).cast("bigint")
 
 
 def utc_day(ms: Column | str) -> Column:

@@ -339,117 +339,107 @@ def cells_to_table(cells: DataFrame, mapping: Mapping[str, tuple[str, str]],
     return out.withColumnRenamed("row_key", key_name) if key_name != "row_key" else out
 
 
-def _fold_row_log(pdf):
-    """Replay one row's counter-affecting log in seq order (runs per group).
+def _as_integer(text: str | None) -> int | None:
+    """The integer that a text is, with an optional sign, or None."""
+    digits = (text or "")[1:] if (text or "")[:1] in ("+", "-") else text or ""
+    return int(text) if digits.isascii() and digits.isdigit() else None
 
-    The state per column is only its latest version: a delete removes every
-    version with ts <= its ts, so it either leaves the latest in place or
-    empties the column, and never uncovers an older version.
-    """
-    import pandas as pd
-
-    def text(v):
-        return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
-    def as_int(v):
-        v = text(v)
-        if v is None:
-            return None
-        s = v[1:] if v[:1] in "+-" else v
-        return int(v) if s.isdigit() and s.isascii() else None
+def _replay_columns(batches):
+    """Writes that increments and check-and-puts come to, from events sorted by column and seq.
 
-    state: dict = {}
-    written = []
-    pdf = pdf.sort_values("seq", kind="stable")
-    for r in pdf.itertuples(index=False):
-        col = (r.family, r.qualifier)
-        version = (r.ts, r.seq)
-        if r.op in ("init", "put"):
-            cur = state.get(col)
-            if cur is None or version > cur[:2]:
-                state[col] = (r.ts, r.seq, text(r.value))
-            continue
-        if r.op == "delete":
-            fam, qual = text(r.family), text(r.qualifier)
-            for c in list(state):
-                covered = fam is None or (c[0] == fam and (qual is None or c[1] == qual))
-                if covered and state[c][0] <= r.ts:
-                    del state[c]
-            continue
-        cur = state.get(col)
-        if r.op == "increment":
-            base = 0 if cur is None else as_int(cur[2])
-            delta = as_int(r.value)
-            if base is None or delta is None:
-                continue
-            new_value = str(base + delta)
-        else:
-            if text(r.expected) != (None if cur is None else cur[2]):
+    All that counts of a column is its newest version: a delete up to a time either
+    leaves it or empties the column.  So a column of any length is read as a stream.
+    """
+    import pyarrow as pa
+
+    names = ["tbl", "row_key", "family", "qualifier", "ts", "seq", "value"]
+    column, newest = None, None
+    for batch in batches:
+        written = []
+        for *key, ts, seq, op, value, expected in zip(*(c.to_pylist() for c in batch.columns)):
+            if key != column:
+                column, newest = key, None
+            if op == "delete":
+                newest = None if newest and newest[0] <= ts else newest
                 continue
-            new_value = text(r.value)
-        written.append((r.tbl, r.row_key, r.family, r.qualifier, r.ts, r.seq, new_value))
-        if cur is None or version > cur[:2]:
-            state[col] = (r.ts, r.seq, new_value)
-    return pd.DataFrame(written, columns=["tbl", "row_key", "family", "qualifier", "ts", "seq", "value"])
+            if op in ("increment", "check_put"):
+                if op == "increment":
+                    old, delta = 0 if newest is None else _as_integer(newest[1]), _as_integer(value)
+                    applies, value = old is not None and delta is not None, str((old or 0) + (delta or 0))
+                else:
+                    applies = expected == (newest[1] if newest else None)
+                if not applies:
+                    continue
+                ts = max(ts, newest[0]) if newest else ts
+                written.append((*key, ts, seq, value))
+            if newest is None or ts >= newest[0]:
+                newest = (ts, value)
+        types = [pa.string()] * 4 + [pa.int64()] * 2 + [pa.string()]
+        columns = zip(*written) if written else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def _deletes_by_column(deletes: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each delete once per column of ``columns`` that it covers."""
+    rk = ["tbl", "row_key"]
+    rows = deletes.where(F.col("family").isNull()).select(*rk, "ts", "seq").join(columns, rk)
+    families = (deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNull())
+                .select(*rk, "family", "ts", "seq").join(columns, [*rk, "family"]))
+    single = deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
+    picked = [*rk, "family", "qualifier", "ts", "seq"]
+    return rows.select(picked).unionByName(families.select(picked)).unionByName(single.select(picked))
 
 
 def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
     """Apply a mutation log (``op`` in put, delete, increment, check_put) to a
     store in seq order; returns every surviving version.
 
-    The store's cells precede the log.  Puts add versions; a delete removes the
-    versions that exist before it (smaller seq) in its row, family or column
-    with ts up to its own; an increment writes the current latest integer plus
-    its delta (a missing counter counts as 0); a check-and-put writes its value
-    when the current latest value equals the expected one.
-
-    * Only rows holding increments or check-and-puts are replayed in order,
-      one group per row, starting from the latest stored value of each counter
-      column; everything else is set-based.
-    * A version survives unless a later delete covers it: per row, family and
-      column, the greatest delete ts among deletes with a greater seq, found
-      with running maxima over seq (one shuffle by row; sorts spill to disk).
+    The store's cells precede the log.  A put writes a version at its ts; a delete
+    removes the versions that exist before it in its row, family or column with ts
+    up to its own.  An increment writes the newest value (0 if absent) plus its own,
+    unless either isn't an integer; a check-and-put writes when the newest value
+    equals the expected one.  These two write at the greater of their own ts and the
+    column's newest, and a write replaces a version of the same ts.  Writes that lack
+    a family, qualifier or value do nothing.
+
+    A column depends on its own mutations and the deletes that cover it, so nothing
+    is grouped by store row.  Stored versions meet only each scope's greatest delete.
     """
     keys = ["tbl", "row_key", "family", "qualifier"]
-    rk = ["tbl", "row_key"]
-    ship_package(cells.sparkSession)
+    spark = cells.sparkSession
+    ship_package(spark)
     log = log.select(*keys, "ts", "seq", "op", "value", "expected")
-    puts = log.where((F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull())
     deletes = log.where(F.col("op") == "delete")
-    counters = log.where(F.col("op").isin("increment", "check_put"))
-
-    counter_cols = counters.select(*keys).distinct()
-    counter_rows = counter_cols.select(*rk).distinct()
-    touched_cells = cells.join(broadcast_if_small(counter_cols), keys, "left_semi")
-    init = latest_cells(touched_cells).select(
-        *keys, "ts", "seq", F.lit("init").alias("op"), "value", F.lit(None).cast("string").alias("expected"))
-    replay = init.unionByName(counters) \
-        .unionByName(puts.join(broadcast_if_small(counter_cols), keys, "left_semi")) \
-        .unionByName(deletes.join(broadcast_if_small(counter_rows), rk, "left_semi"))
+    writes = log.where((F.col("op") != "delete") & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
+                       & F.col("value").isNotNull())
+    written_columns = writes.select(*keys).distinct()
+    counters = writes.where(F.col("op").isin("increment", "check_put")).select(*keys).distinct()
+    covering = _deletes_by_column(deletes, written_columns)
+
+    stored = latest_cells(cells.join(counters, keys, "left_semi"))
+    missing = F.lit(None).cast("string")
+    events = (stored.select(*keys, "ts", F.lit(None).cast("bigint").alias("seq"), F.lit("put").alias("op"), "value",
+                            missing.alias("expected"))
+              .unionByName(writes.join(counters, keys, "left_semi"))
+              .unionByName(covering.join(counters, keys, "left_semi").select(
+                  *keys, "ts", "seq", F.lit("delete").alias("op"), missing.alias("value"), missing.alias("expected"))))
     schema = "tbl string, row_key string, family string, qualifier string, ts bigint, seq bigint, value string"
-    written = replay.groupBy(*rk).applyInPandas(_fold_row_log, schema).where(F.col("value").isNotNull())
-
-    versions = cells.select(*keys, "ts", "seq", "value") \
-        .unionByName(puts.select(*keys, "ts", "seq", "value")).unionByName(written)
-    tagged = versions.select("*", F.lit(None).cast("bigint").alias("_row_del"),
-                             F.lit(None).cast("bigint").alias("_fam_del"),
-                             F.lit(None).cast("bigint").alias("_col_del"))
-    dels = deletes.select(
-        "tbl", "row_key", "family", "qualifier", F.lit(None).cast("bigint").alias("ts"), "seq",
-        F.lit(None).cast("string").alias("value"),
-        F.when(F.col("family").isNull(), F.col("ts")).alias("_row_del"),
-        F.when(F.col("family").isNotNull() & F.col("qualifier").isNull(), F.col("ts")).alias("_fam_del"),
-        F.when(F.col("family").isNotNull() & F.col("qualifier").isNotNull(), F.col("ts")).alias("_col_del"))
-    stream = tagged.unionByName(dels).repartition(*rk)
-    later = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_row = later.partitionBy(*rk).orderBy(F.desc("seq"))
-    by_fam = later.partitionBy(*rk, "family").orderBy(F.desc("seq"))
-    by_col = later.partitionBy(*keys).orderBy(F.desc("seq"))
-    cut = F.greatest(F.max("_row_del").over(by_row), F.max("_fam_del").over(by_fam),
-                     F.max("_col_del").over(by_col))
-    survivors = stream.withColumn("_cut", cut).where(F.col("ts").isNotNull()) \
-        .where(F.col("_cut").isNull() | (F.col("ts") > F.col("_cut")))
-    return collapse_versions(survivors.select(*keys, "ts", "seq", "value"))
+    # Stored versions have no seq here and sort first.
+    counted = events.repartition(*keys).sortWithinPartitions(*keys, "seq").mapInArrow(_replay_columns, schema)
+
+    versions = writes.where(F.col("op") == "put").select(*keys, "ts", "seq", "value").unionByName(counted)
+    later = Window.partitionBy(*keys).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    none = F.lit(None).cast("bigint")
+    marked = versions.withColumn("cut", none).unionByName(covering.select(
+        *keys, none.alias("ts"), "seq", missing.alias("value"), F.col("ts").alias("cut")))
+    kept = marked.withColumn("cut", F.max("cut").over(later)).where(
+        F.col("ts").isNotNull() & (F.col("cut").isNull() | (F.col("ts") > F.col("cut")))).drop("cut")
+    old = delete_cells(cells.select(*keys, "ts", "seq", "value"), deletes.select(*keys, "ts"))
+    # Log writes replace stored versions of the same ts whatever the two seqs are.
+    stamped = old.withColumn("logged", F.lit(0)).unionByName(kept.withColumn("logged", F.lit(1)))
+    newest = F.max(F.struct("logged", "seq", "value")).alias("version")
+    return stamped.groupBy(*keys, "ts").agg(newest).select(*keys, "ts", "version.seq", "version.value")
 
 
 def publish_bucketed(cells: DataFrame, table: str, buckets: int, mode: str = "errorifexists") -> str:

@@ -7,30 +7,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default row bound for a side that may be broadcast to every executor.
+# Default bounds for a side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
-# A key is hot when it holds at least this many rows of the large side.
+BROADCAST_MAX_BYTES = 64 << 20
+# A key is hot when it holds at least this share of the large side, and so many rows.
+HOT_KEY_SHARE = 0.001
 HOT_KEY_MIN_ROWS = 1_000_000
-# At most this many hot keys are salted (the list is broadcast).
-HOT_KEY_LIMIT = 1_000
 # Number of ways a hot key's rows are split.
 SALTS = 32
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most
-    ``max_rows + 1`` rows to find out."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is within both bounds; reads at most ``max_rows + 1`` rows to find out.
+
+    A row's bytes are those of its JSON text, which is seldom shorter than the row.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), size.alias("bytes")).first()
+    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its rows and bytes.
 
-    Above the bound the DataFrame is returned unchanged and the join falls back
+    Above a bound the DataFrame is returned unchanged and the join falls back
     to a shuffle join (which adaptive execution may still turn into a broadcast
     once it has measured the real size).
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str],
@@ -38,48 +43,69 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str],
                 hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Enrich ``df`` from a lookup table (names for ids, titles for movies).
 
-    The lookup is broadcast when its row count is checked to be small;
+    The lookup is broadcast when its size is checked to be small;
     otherwise the join is shuffled with hot keys of ``df`` salted, so no single
     key's rows end up in one task.
     """
-    if row_count_at_most(lookup, max_rows):
+    if is_small(lookup, max_rows):
         return df.join(F.broadcast(lookup), on, how)
     return salted_join(df, lookup, on, how, min_rows=hot_min_rows)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS,
-             limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows, the ``limit`` largest at most.
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Keys holding at least ``min_rows`` rows and ``HOT_KEY_SHARE`` of all rows.
 
-    One aggregation over the key columns only (partially combined per task);
-    the result is bounded by ``limit`` rows and safe to broadcast.
+    One aggregation over the key columns only (partially combined per task).  The
+    share bounds the result to a thousand keys, safe to broadcast, without leaving
+    any such key out.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return counts.orderBy(F.desc("_n")).limit(limit).select(*keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    large = counts.where(F.col("_n") >= min_rows)
+    total = df.count() if large.limit(1).count() else 0
+    return large.where(F.col("_n") >= HOT_KEY_SHARE * total).select(*keys)
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
-                salts: int = SALTS, min_rows: int = HOT_KEY_MIN_ROWS,
-                limit: int = HOT_KEY_LIMIT) -> DataFrame:
+                salts: int = SALTS, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Equi-join that splits hot keys of ``big`` over ``salts`` tasks.
 
     Rows of ``big`` with a hot key get a salt from a hash of their own values
     (deterministic, so a retried task salts identically); rows of ``small``
     with a hot key are repeated once per salt.  Other keys use salt 0.  Each
     row of ``big`` meets exactly one copy of every matching row of ``small``,
-    so the result equals the plain join.  Supports inner and left joins with
-    ``big`` on the left.
+    so the result equals the plain join.  Null keys match nothing and are always
+    spread.  Supports inner and left joins with ``big`` on the left.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError(f"salted_join supports inner and left joins, not {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = F.broadcast(hot_keys(big, keys, min_rows, limit).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(big, keys, min_rows).withColumn("_hot", F.lit(True)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    unmatched = F.lit(False)
+    for key in keys:
+        unmatched = unmatched | F.col(key).isNull()
     big_salted = big.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return big_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")
+        "_salt", F.when(F.col("_hot") | unmatched, salt).otherwise(F.lit(0))).drop("_hot")
+    return big_salted.join(_repeated(small.join(hot, keys, "left"), F.col("_hot"), salts).drop("_hot"),
+                           [*keys, "_salt"], how).drop("_salt")
+
+
+def _repeated(small: DataFrame, where: Column, salts: int) -> DataFrame:
+    copies = F.when(where, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return small.withColumn("_salt", F.explode(copies))
+
+
+def stream_lookup_join(stream: DataFrame, lookup: DataFrame, on: str, salts: int = 8,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Inner join of a stream with a stored table, which is broadcast if it is small.
+
+    A stream's hot keys can't be counted beforehand.  So for a larger table every key
+    is split over ``salts`` tasks, and the table's rows are repeated as often.
+    """
+    if is_small(lookup, max_rows):
+        return stream.join(F.broadcast(lookup), on)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(salts)).cast("int")
+    return stream.withColumn("_salt", salt).join(_repeated(lookup, F.lit(True), salts), [on, "_salt"]).drop("_salt")
 
 
 def repartition_by_key(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
@@ -93,11 +119,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key; partial counts are combined before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def ranked_value_counts(df: DataFrame, limits: Mapping[str, int],
                         count_name: str = "count") -> DataFrame:
     """Most frequent values of several columns in one pass over ``df``.
@@ -120,11 +141,3 @@ def ranked_value_counts(df: DataFrame, limits: Mapping[str, int],
         limit = F.when(F.col("dimension") == d, F.lit(limits[d])).otherwise(limit)
     ranked = ranked.where(F.col("rank") <= max(limits.values())).where(F.col("rank") <= limit)
     return ranked.select("dimension", F.col("rank").cast("int"), "value", count_name)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Concatenate by column name, keeping duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out

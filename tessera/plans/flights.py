@@ -112,30 +112,77 @@ FLIGHT_CELLS = {
 LOAD_TS = 0
 
 
-def flight_row_key():
-    """Carrier first, then day of month, flight number, origin and destination,
-    so a carrier's flights form one contiguous key range."""
-    return F.concat_ws("_", F.col("carrier"), F.lpad(F.col("dofm"), 2, "0"),
-                       F.col("flnum").cast("string"), F.col("origin"), F.col("dest"))
+FLIGHT_KEY = ("carrier", "month", "dofm", "flnum", "origin", "dest", "crsdeptime")
+# Source columns whose cells hold text; all others hold numbers.
+TEXT_CELLS = ("cnclcode", "tailnum", "dofm", "dofw")
 
 
-def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store flights in a wide-column layout with delay, info, stats and timing
-    families, written sorted by row key.  Repeated flights collapse into one
-    version of each cell.
+def one_row_per_flight(rows: DataFrame) -> DataFrame:
+    """Scheduled flights by ``row_key`` with the greatest value of each stored column.
 
-    Flights are range-partitioned by row key once, before they fan out into
-    cells; collapsing versions and sorting for the write then reuse that
-    partitioning, so only the narrow flight rows are shuffled.
+    The key is carrier, month, day, flight number, origin, destination and scheduled
+    departure, so a carrier's flights form one key range.  Repeats collapse here, as
+    narrow rows combined before the shuffle, not as the sixteen cells each would become.
     """
-    from tessera.operators.cells import collapse_versions, to_cells
+    parts = [F.col(c).cast("bigint").cast("string") if c in ("month", "flnum", "crsdeptime") else F.col(c) for c in FLIGHT_KEY]
+    return rows.groupBy(F.concat_ws("_", *parts).alias("row_key")).agg(
+        *(F.max(c).alias(c) for c in dict.fromkeys(FLIGHT_CELLS.values())))
+
+
+def _write_sorted(spark: SparkSession, cells: DataFrame) -> DataFrame:
     from tessera.session import fresh_path
 
-    keyed = flights(spark, tables_dir).withColumn("_key", flight_row_key()).repartitionByRange("_key")
-    cells = collapse_versions(to_cells(keyed, F.col("_key"), FLIGHT_CELLS, LOAD_TS))
     path = fresh_path(spark, "flight-cells")
     cells.sortWithinPartitions("row_key", "family", "qualifier").write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(cells.schema).parquet(path)
+
+
+def store_flight_cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Flights as versioned text cells, written sorted by row key."""
+    from tessera.operators.cells import to_cells
+
+    keyed = one_row_per_flight(rows).repartitionByRange("row_key")
+    return _write_sorted(spark, to_cells(keyed, F.col("row_key"), FLIGHT_CELLS, LOAD_TS))
+
+
+def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store flights in a wide-column layout with delay, info, stats and timing
+    families.  Repeated flights collapse into one version of each cell."""
+    return store_flight_cells(spark, flights(spark, tables_dir))
+
+
+def flights_as_typed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same cells with numbers kept as numbers: each holds ``number`` or ``text``."""
+    keyed = one_row_per_flight(flights(spark, tables_dir)).repartitionByRange("row_key")
+    none = {"number": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
+    entries = []
+    for name, column in FLIGHT_CELLS.items():
+        family, qualifier = name.split(":")
+        own = {"text": F.col(column)} if column in TEXT_CELLS else {"number": F.col(column).cast("double")}
+        entries.append(F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
+                                *(v.alias(k) for k, v in (none | own).items())))
+    cells = keyed.select("row_key", F.explode(F.array(*entries)).alias("cell")).select("row_key", "cell.*")
+    return _write_sorted(spark, cells.where("number IS NOT NULL OR text IS NOT NULL"))
+
+
+FLIGHTS_AS_TYPED_CELLS_SQL = """
+WITH k AS (
+  SELECT concat_ws('_', carrier, month, dofm, flnum, origin, dest, trunc(crsdeptime)::BIGINT) AS row_key, *
+  FROM flights),
+c AS (
+  SELECT row_key, f.family, f.qualifier, f.number, f.text
+  FROM k, LATERAL (VALUES
+    ('delay', 'aircraftdelay', aircraftdelay, NULL), ('delay', 'arrdelay', arrdelay, NULL),
+    ('delay', 'carrierdelay', carrierdelay, NULL), ('delay', 'depdelay', depdelaymins, NULL),
+    ('delay', 'weatherdelay', weatherdelay, NULL), ('info', 'cncl', cncl::DOUBLE, NULL),
+    ('info', 'cnclcode', NULL, cnclcode), ('info', 'tailnum', NULL, tailnum),
+    ('stats', 'airtime', airtime, NULL), ('stats', 'distance', dist::DOUBLE, NULL),
+    ('stats', 'elaptime', crselapsedtime, NULL), ('timing', 'arrtime', arrtime, NULL),
+    ('timing', 'deptime', deptime, NULL), ('timing', 'dom', NULL, dofm), ('timing', 'dow', NULL, dofw),
+    ('timing', 'month', month::DOUBLE, NULL)) f(family, qualifier, number, text))
+SELECT row_key, family, qualifier, max(number) AS number, max(text) AS text FROM c
+WHERE number IS NOT NULL OR text IS NOT NULL GROUP BY row_key, family, qualifier
+"""
 
 
 FLIGHT_CELL_VIEW = "flight_cells_table"
@@ -172,12 +219,12 @@ def carrier_delays_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame
         FROM {view} GROUP BY carrier""")
 
 
-CARRIER_DELAYS_FROM_CELLS_SQL = """
-WITH k AS (
-  SELECT carrier, CAST(max(CAST(cncl AS VARCHAR)) AS INTEGER) AS cncl,
-         CAST(max(CAST(arrdelay AS VARCHAR)) AS DOUBLE) AS arrdelay,
-         CAST(max(CAST(carrierdelay AS VARCHAR)) AS DOUBLE) AS carrierdelay
-  FROM flights GROUP BY carrier, lpad(dofm, 2, '0'), flnum, origin, dest)
+_ONE_PER_FLIGHT = """k AS (
+  SELECT carrier, max(cncl) AS cncl, max(arrdelay) AS arrdelay, max(carrierdelay) AS carrierdelay
+  FROM flights GROUP BY carrier, month, dofm, flnum, origin, dest, trunc(crsdeptime))"""
+
+CARRIER_DELAYS_FROM_CELLS_SQL = f"""
+WITH {_ONE_PER_FLIGHT}
 SELECT carrier, count(*) FILTER (WHERE cncl = 1) AS cancellations, max(arrdelay) AS max_arrdelay,
        max(carrierdelay) AS max_carrierdelay FROM k GROUP BY carrier
 """
@@ -189,8 +236,11 @@ CARRIER_KEY_PREFIX = "QA"
 def carrier_prefix_report(spark: SparkSession, tables_dir: str, prefix: str = CARRIER_KEY_PREFIX) -> DataFrame:
     """Cancellations, longest arrival delay and longest carrier delay of the
     flights whose cell-table row key starts with a carrier prefix, in SQL with
-    a ``LIKE`` prefix filter over the typed view of the flight cells."""
-    view = register_flight_cell_view(spark, flights_as_cells(spark, tables_dir))
+    a ``LIKE`` prefix filter over the typed view of the flight cells.  Only flights
+    that the prefix can reach are stored as cells."""
+    carrier = prefix.split("_")[0]
+    reached = F.col("carrier") == carrier if "_" in prefix else F.col("carrier").startswith(carrier)
+    view = register_flight_cell_view(spark, store_flight_cells(spark, flights(spark, tables_dir).where(reached)))
     pattern = prefix.replace("%", "\\\\%").replace("_", "\\\\_") + "%"
     return spark.sql(f"""
         SELECT '{prefix}' AS prefix, count_if(cncl = 1) AS cancellations,
@@ -198,12 +248,55 @@ def carrier_prefix_report(spark: SparkSession, tables_dir: str, prefix: str = CA
         FROM {view} WHERE row_key LIKE '{pattern}'""")
 
 
-CARRIER_PREFIX_REPORT_SQL = """
-WITH k AS (
-  SELECT carrier, CAST(max(CAST(cncl AS VARCHAR)) AS INTEGER) AS cncl,
-         CAST(max(CAST(arrdelay AS VARCHAR)) AS DOUBLE) AS arrdelay,
-         CAST(max(CAST(carrierdelay AS VARCHAR)) AS DOUBLE) AS carrierdelay
-  FROM flights GROUP BY carrier, lpad(dofm, 2, '0'), flnum, origin, dest)
+CARRIER_PREFIX_REPORT_SQL = f"""
+WITH {_ONE_PER_FLIGHT}
 SELECT 'QA' AS prefix, count(*) FILTER (WHERE cncl = 1) AS cancellations, max(arrdelay) AS max_arrdelay,
        max(carrierdelay) AS max_carrierdelay FROM k WHERE starts_with(carrier || '_', 'QA')
 """
+
+
+# A connection leaves this many minutes after the first flight is due, at least and at most.
+CONNECTION_MINUTES = (30, 120)
+
+
+def _minutes(clock: str):
+    """Minutes of the day of an hhmm clock time."""
+    whole = F.col(clock).cast("int")
+    return F.floor(whole / 100).cast("int") * 60 + whole % 100
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport, the scheduled connections between flights and how many of them delays broke.
+
+    Flights are first counted by airport, day, scheduled and actual minute, so a hub
+    joins a bounded number of rows with itself, however many flights it has.  Half-hour
+    slots make the join one of equal keys.
+    """
+    rows = flights(spark, tables_dir).where(F.coalesce(F.col("cncl") != 1, F.lit(True)))
+    slot, (least, most) = 30, CONNECTION_MINUTES
+    landed = (rows.where("arrdelay IS NOT NULL AND crsarrtime >= crsdeptime")
+              .groupBy("month", "dofm", F.col("dest_id").alias("airport_id"), _minutes("crsarrtime").alias("due"),
+                       (_minutes("crsarrtime") + F.col("arrdelay")).alias("arrived")).agg(F.count("*").alias("n")))
+    left = (rows.where("depdelaymins IS NOT NULL")
+            .groupBy("month", "dofm", F.col("org_id").alias("airport_id"), _minutes("crsdeptime").alias("leaves"),
+                     (_minutes("crsdeptime") + F.col("depdelaymins")).alias("left")).agg(F.count("*").alias("m")))
+    slots = F.explode(F.sequence(F.floor((F.col("due") + least) / slot), F.floor((F.col("due") + most) / slot)))
+    pairs = (landed.withColumn("slot", slots)
+             .join(left.withColumn("slot", F.floor(F.col("leaves") / slot)), ["month", "dofm", "airport_id", "slot"])
+             .where((F.col("leaves") - F.col("due")).between(least, most)))
+    count = F.col("n") * F.col("m")
+    return pairs.groupBy("airport_id").agg(
+        F.sum(count).alias("connections"), F.sum(F.when(F.col("arrived") > F.col("left"), count).otherwise(0)).alias("missed")
+    ).withColumn("missed_share", F.col("missed") / F.col("connections"))
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH f AS (
+  SELECT *, (crsarrtime::INT // 100) * 60 + crsarrtime::INT % 100 AS arr, (crsdeptime::INT // 100) * 60 + crsdeptime::INT % 100 AS dep
+  FROM flights WHERE cncl <> 1)
+SELECT a.dest_id AS airport_id, count(*) AS connections,
+       count(*) FILTER (WHERE a.arr + a.arrdelay > b.dep + b.depdelaymins) AS missed,
+       count(*) FILTER (WHERE a.arr + a.arrdelay > b.dep + b.depdelaymins) / count(*) AS missed_share
+FROM f a JOIN f b ON a.month = b.month AND a.dofm = b.dofm AND a.dest_id = b.org_id AND b.dep - a.arr BETWEEN 30 AND 120
+WHERE a.arrdelay IS NOT NULL AND b.depdelaymins IS NOT NULL AND a.crsarrtime >= a.crsdeptime
+GROUP BY a.dest_id"""

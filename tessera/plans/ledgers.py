@@ -21,7 +21,7 @@ from tessera.sources.text import (
 )
 
 # A year label: four digits, or the transition quarter 'TQ'.
-LABEL_PATTERN = r"^([0-9]{4}|TQ)$"
+LABEL_PATTERN = r"^([0-9]{4}|TQ)\z"
 # The ledger totals program, run with the executors' Python from their installed package.
 TOTALS_COMMAND = (PYTHON, "-m", "tessera.plans.programs.ledger_totals")
 

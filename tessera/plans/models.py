@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions import int_text
 from tessera.operators import ml as M
 from tessera.operators.relational import lookup_join
-from tessera.session import fresh_path
+from tessera.session import fresh_path, shared_dir
 from tessera.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,10 @@ TREE_TEST_FRACTION = 0.3
 TREE_SPLIT_SEED = 23
 TREE_DEPTH = 9
 TREE_BINS = 7000
+# Depths and least rows per leaf to choose from, the smallest tree first.
+TREE_SIZES = ((1, 1), (3, 10), (5, 50), (TREE_DEPTH, 10))
+TREE_CHECK_FRACTION = 0.25
+TREE_CHECK_SEED = 31
 FEATURES = ("dofm0", "dofw0", "crsdep", "crsarr", "carrier_index", "crselapsedtime",
             "origin_index", "dest_index")
 CATEGORICAL = (0, 1, 4, 6, 7)
@@ -75,53 +79,68 @@ def delay_class_downsample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_feature_array(downsample(delay_rows(read_table(spark, tables_dir, "flights"))))
 
 
-def _tree_input(rows: DataFrame, keep: tuple[str, ...] = (), train_filter=None) -> DataFrame:
-    """Feature vector with the categorical features marked nominal.
+def _tree_input(split: DataFrame) -> DataFrame:
+    """Feature vectors of rows tagged ``train`` or ``test``, the categorical features marked nominal.
 
-    Level counts and the training row count come from one aggregate.  Spark
-    can use at most one bin per training row, so a categorical feature with
-    more levels than that (only on very small training sets) is left ordered.
+    Categories are numbered over the training rows only, the most frequent first,
+    so there are never more of them than rows to train on.  A category that only
+    test rows have counts as the most frequent one.
     """
-    cats = [FEATURES[i] for i in CATEGORICAL]
-    in_train = train_filter if train_filter is not None else F.lit(True)
-    stats = rows.agg(F.count_if(in_train).alias("_n"), *[F.max(c).alias(c) for c in cats]).collect()[0]
-    usable_bins = min(TREE_BINS, stats["_n"])
-    cols = [M.numeric(F.col(c), c) for c in FEATURES]
-    for i in CATEGORICAL:
-        name = FEATURES[i]
-        levels = int(stats[name] or 0) + 1
-        if levels <= usable_bins:
-            cols[i] = M.nominal(F.col(name), name, levels)
+    from pyspark.ml.feature import StringIndexer
+
+    names = [FEATURES[i] for i in CATEGORICAL]
+    indexer = StringIndexer(inputCols=names, outputCols=[f"{n}_level" for n in names],
+                            stringOrderType="frequencyDesc", handleInvalid="keep")
+    model = indexer.fit(split.where(F.col("split") == "train"))
+    levels = dict(zip(names, map(len, model.labelsArray)))
+    cols = []
+    for name in FEATURES:
+        if name in levels:
+            level = F.col(f"{name}_level")
+            cols.append(M.nominal(F.when(level < levels[name], level).otherwise(0.0), name, levels[name]))
         else:
-            log.warning("feature %s has %d levels for %d training rows; splitting it as ordered",
-                        name, levels, stats["_n"])
-    return M.assemble(rows.select("label", *keep, *cols), FEATURES)
+            cols.append(M.numeric(F.col(name), name))
+    return M.assemble(model.transform(split).select("label", "split", *cols), FEATURES)
 
 
-def train_delay_tree(train: DataFrame):
-    """Two-class tree: Gini impurity, depth 9, up to 7000 bins."""
+def train_delay_tree(train: DataFrame, depth: int = TREE_DEPTH, leaf_rows: int = 1):
+    """Two-class tree: Gini impurity and up to 7000 bins."""
     from pyspark.ml.classification import DecisionTreeClassifier
 
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", impurity="gini",
-                                  maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=0)
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", impurity="gini", maxDepth=depth,
+                                  minInstancesPerNode=leaf_rows, maxBins=TREE_BINS, seed=0)
     return tree.fit(train)
 
 
+def tree_size(train: DataFrame) -> tuple[int, int]:
+    """Depth and least rows per leaf that err least on a held-out quarter of the training rows."""
+    parts = M.hash_split(train.drop("split"), TREE_CHECK_FRACTION, TREE_CHECK_SEED, cols=["label", "features"])
+    fit, check = (parts.where(F.col("split") == part) for part in ("train", "test"))
+    if not fit.limit(1).count():
+        return TREE_SIZES[0]
+
+    def errors(size: tuple[int, int]) -> int:
+        return M.classification_errors(train_delay_tree(fit, *size).transform(check)).first()["wrong"]
+
+    return min(TREE_SIZES, key=errors)
+
+
 def delay_tree_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the delay tree on 70% of the rebalanced data; count errors on the rest.
 
-    The rebalancing precedes the split, so the test part is rebalanced too.
-    The learned rules are printed and logged, and the model is saved.
+    The rebalancing precedes the split, so the test part is rebalanced too.  The
+    tree's size is chosen within the training part.  The learned rules are printed
+    and logged, and the model is saved.
     """
     rows = downsample(delay_rows(read_table(spark, tables_dir, "flights")))
-    split = M.hash_split(rows, TREE_TEST_FRACTION, TREE_SPLIT_SEED, cols=["label", *FEATURES])
-    vec = _tree_input(split, keep=("split",), train_filter=F.col("split") == "train").checkpoint()
-    model = train_delay_tree(vec.where(F.col("split") == "train"))
+    shared_dir(spark)
+    vec = _tree_input(M.hash_split(rows, TREE_TEST_FRACTION, TREE_SPLIT_SEED, cols=["label", *FEATURES])).checkpoint()
+    train = vec.where(F.col("split") == "train")
+    model = train_delay_tree(train, *tree_size(train))
     log.info("delay tree rules:\n%s", model.toDebugString)
     print(model.toDebugString)
     model.write().save(fresh_path(spark, "delay-tree"))
-    scored = model.transform(vec.where(F.col("split") == "test"))
-    return M.classification_errors(scored)
+    return M.classification_errors(model.transform(vec.where(F.col("split") == "test")))
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,31 +169,25 @@ def train_recommender(train: DataFrame):
     return als.fit(train)
 
 
-_MODELS: dict = {}
-
-
-def _trained(spark: SparkSession, tables_dir: str):
-    """The recommender and split of one table folder, trained once per session.
+def trained_recommender(spark: SparkSession, tables_dir: str):
+    """A recommender trained on the stored ratings, with its training and test rows.
 
     The split is written to the shared folder first so training and scoring
     read fixed rows and a lost executor never re-derives them.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _MODELS:
-        split = split_ratings(ratings(spark, tables_dir)).select("user_id", "movie_id", "rating", "split")
-        path = fresh_path(spark, "ratings-split")
-        split.write.partitionBy("split").parquet(path)
-        train = spark.read.parquet(f"{path}/split=train")
-        test = spark.read.parquet(f"{path}/split=test")
-        model = train_recommender(train)
-        model.write().save(fresh_path(spark, "recommender"))
-        _MODELS[key] = (model, train, test)
-    return _MODELS[key]
+    split = split_ratings(ratings(spark, tables_dir)).select("user_id", "movie_id", "rating", "split")
+    path = fresh_path(spark, "ratings-split")
+    split.write.parquet(path)
+    rows = spark.read.parquet(path)
+    train, test = (rows.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    model = train_recommender(train)
+    model.write().save(fresh_path(spark, "recommender"))
+    return model, train, test
 
 
 def scored_test_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test ratings whose user and movie occur in training, with predictions."""
-    model, _, test = _trained(spark, tables_dir)
+    model, _, test = trained_recommender(spark, tables_dir)
     return model.transform(test).select(
         F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"),
         "rating", F.col("prediction").cast("double").alias("predicted"))
@@ -196,7 +209,7 @@ def rating_false_positives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 movies for the most active user, with titles; already rated
     movies are not excluded."""
-    model, _, _ = _trained(spark, tables_dir)
+    model, _, _ = trained_recommender(spark, tables_dir)
     users = spark.createDataFrame([(RECOMMEND_USER,)], "user_id bigint")
     recs = model.recommendForUserSubset(users, RECOMMEND_K).select(
         F.posexplode("recommendations").alias("pos", "r"))

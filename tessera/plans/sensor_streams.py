@@ -13,7 +13,11 @@ from tessera.session import fresh_path
 from tessera.sources.tables import read_table
 from tessera.streaming import sensors as S
 
-TABLE_FILE = "sensor_readings.parquet"
+
+def _watched(tables_dir: str, table: str = "sensor_readings") -> str:
+    """The table as a stream's input.  As a pattern, which only this name fits, the
+    path stands for a single file as well as for a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def _run(query) -> None:
@@ -30,32 +34,25 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def sensor_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every low-pressure reading, appended by a checkpointed stream."""
     out, ckpt = _folders(spark, "sensor-alerts")
-    _run(S.alert_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
+    _run(S.alert_job(spark, _watched(tables_dir), out, ckpt))
     return spark.read.schema(S.SENSOR_SCHEMA).parquet(out)
 
 
 def sensor_alert_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed alerts joined to pump details and maintenance events."""
     out, ckpt = _folders(spark, "sensor-enriched")
-    _run(S.enrichment_job(spark, tables_dir, read_table(spark, tables_dir, "pumps"),
-                          read_table(spark, tables_dir, "pump_maintenance"), out, ckpt, glob=TABLE_FILE))
-    return spark.read.parquet(out).select(
+    _run(S.enrichment_job(spark, _watched(tables_dir), read_table(spark, tables_dir, "pumps"),
+                          read_table(spark, tables_dir, "pump_maintenance"), out, ckpt))
+    return spark.read.schema(S.ENRICHED_SCHEMA).parquet(out).select(
         "resid", "date", "psi", "pump_type", "purchase_date", "service_date", "vendor",
         "event_date", "technician", "description")
 
 
-_WINDOW_STATE: dict = {}
-
-
 def _window_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The window partials of one table folder, kept by one stream per session:
-    both window reports read the same state."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _WINDOW_STATE:
-        out, ckpt = _folders(spark, "sensor-windows")
-        _run(S.window_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
-        _WINDOW_STATE[key] = out
-    return S.read_batches(spark, _WINDOW_STATE[key])
+    """The window partials that a stream over the stored readings keeps."""
+    out, ckpt = _folders(spark, "sensor-windows")
+    _run(S.window_job(spark, _watched(tables_dir), out, ckpt))
+    return S.read_batches(spark, out, S.WINDOW_PARTIALS_SCHEMA)
 
 
 def sensor_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,15 +68,23 @@ def sensor_window_psi_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch statistics of the six measures per pump and date."""
     out, ckpt = _folders(spark, "sensor-batch-stats")
-    _run(S.batch_stats_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
-    return S.read_batches(spark, out)
+    _run(S.batch_stats_job(spark, _watched(tables_dir), out, ckpt))
+    return S.read_batches(spark, out, S.BATCH_STATS_SCHEMA)
 
 
 def sensor_stream_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings streamed into a versioned cell table; its latest state."""
     out, ckpt = _folders(spark, "sensor-cells")
-    _run(S.cells_job(spark, tables_dir, out, ckpt, glob=TABLE_FILE))
-    return S.latest_sensor_cells(S.read_batches(spark, out))
+    _run(S.cells_job(spark, _watched(tables_dir), out, ckpt))
+    return S.latest_sensor_cells(S.read_batches(spark, out, S.CELLS_SCHEMA))
+
+
+def sensor_text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings from landed comma-separated files; alerts and rejected lines go to outputs of their own."""
+    out, ckpt = _folders(spark, "sensor-text")
+    files = spark.readStream.schema("path string, content binary").parquet(_watched(tables_dir, "sensor_files"))
+    _run(S.start_text_sink(S.file_lines(files), out, ckpt))
+    return S.read_batches(spark, f"{out}/readings", S.TEXT_SCHEMA).drop("batch_id")
 
 
 SENSOR_ALERT_STREAM_SQL = "SELECT * FROM sensor_readings WHERE psi < 5.0"

@@ -100,3 +100,41 @@ SELECT vendor, date, count(*) AS readings, count(*) FILTER (WHERE psi < 5.0) AS
        (count(*) FILTER (WHERE psi < 5.0)) / count(*) AS alert_share
 FROM sensor_readings r JOIN pumps p ON r.resid = p.resid GROUP BY vendor, date
 """
+
+
+def us_date(text: str):
+    """The date written as month/day/year, two-digit years from 2000 on; null for other text."""
+    parts = [F.regexp_extract(text, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z", i) for i in (1, 2, 3)]
+    year = F.when(F.length(parts[2]) == 2, F.concat(F.lit("20"), parts[2])).otherwise(parts[2])
+    return F.try_to_date(F.concat_ws("-", year, F.lpad(parts[0], 2, "0"), F.lpad(parts[1], 2, "0")), "yyyy-MM-dd")
+
+
+def alerts_since_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pump, its low-pressure readings since the last maintenance and how soon they began.
+
+    Readings are counted per pump and day before they meet the pumps, so a busy
+    pump is a few rows in the join.
+    """
+    days = (readings(spark, tables_dir).groupBy("resid", us_date("date").alias("day"))
+            .agg(F.count("*").alias("n"), F.count_if(F.col("psi") < 5.0).alias("low")).where("day IS NOT NULL"))
+    service = read_table(spark, tables_dir, "pump_maintenance").groupBy("resid").agg(
+        F.max(us_date("event_date")).alias("last_service"))
+    known = pumps(spark, tables_dir).select("resid", "vendor").join(service, "resid", "left")
+    since = F.col("last_service").isNull() | (F.col("day") > F.col("last_service"))
+    first = F.min(F.when(since & (F.col("low") > 0), F.col("day")))
+    return known.join(days, "resid", "left").groupBy("resid", "vendor", "last_service").agg(
+        F.coalesce(F.sum(F.when(since, F.col("n"))), F.lit(0)).alias("readings"),
+        F.coalesce(F.sum(F.when(since, F.col("low"))), F.lit(0)).alias("alerts"),
+        first.alias("first_alert"), F.date_diff(first, F.col("last_service")).alias("days_to_alert"))
+
+
+ALERTS_SINCE_SERVICE_SQL = """
+WITH s AS (SELECT resid, max(try_strptime(event_date, '%m/%d/%y')::DATE) AS last_service
+           FROM pump_maintenance GROUP BY resid),
+r AS (SELECT resid, psi, try_strptime(date, '%m/%d/%y')::DATE AS day FROM sensor_readings)
+SELECT p.resid, p.vendor, s.last_service, count(r.day) AS readings, count(*) FILTER (WHERE r.psi < 5) AS alerts,
+       min(r.day) FILTER (WHERE r.psi < 5) AS first_alert,
+       (min(r.day) FILTER (WHERE r.psi < 5) - s.last_service)::INTEGER AS days_to_alert
+FROM pumps p LEFT JOIN s ON p.resid = s.resid
+LEFT JOIN r ON r.resid = p.resid AND r.day IS NOT NULL AND (s.last_service IS NULL OR r.day > s.last_service)
+GROUP BY p.resid, p.vendor, s.last_service"""

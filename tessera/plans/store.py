@@ -298,6 +298,38 @@ def apply_store_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, result, "store-applied")
 
 
+def cart_stock_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, what open carts ask for against the stock on hand, to see which orders can't be filled.
+
+    Only whole quantities count.  Both kinds of cells are summed per product in one pass.
+    """
+    cells = store_cells(spark, tables_dir)
+    wanted = (F.col("tbl") == "cart") & (F.col("family") == "items")
+    stocked = (F.col("tbl") == "inventory") & (F.col("family") == "stock") & (F.col("qualifier") == "quantity")
+    latest = C.latest_cells(cells.where(wanted | stocked))
+    amounts = latest.select(F.when(stocked, F.col("row_key")).otherwise(F.col("qualifier")).alias("product"),
+                            stocked.alias("stocked"), int_text("value").alias("amount")).where("amount IS NOT NULL")
+    ordered = F.when(~F.col("stocked") & (F.col("amount") > 0), F.col("amount"))
+    sums = amounts.groupBy("product").agg(F.count(ordered).alias("carts"), F.coalesce(F.sum(ordered), F.lit(0)).alias("wanted"),
+                                          F.max(F.when(F.col("stocked"), F.col("amount"))).alias("in_stock"))
+    return sums.withColumn("shortfall", F.greatest(F.col("wanted") - F.coalesce("in_stock", F.lit(0)), F.lit(0)))
+
+
+CART_STOCK_CHECK_SQL = """
+WITH latest AS (
+  SELECT tbl, row_key, family, qualifier, arg_max(value, (ts, seq)) AS value FROM store_cells GROUP BY ALL),
+q AS (
+  SELECT CASE WHEN tbl = 'cart' THEN qualifier ELSE row_key END AS product, tbl, value::BIGINT AS n FROM latest
+  WHERE regexp_full_match(value, '[+-]?[0-9]+') AND
+    ((tbl = 'cart' AND family = 'items') OR (tbl = 'inventory' AND family = 'stock' AND qualifier = 'quantity')))
+SELECT product, count(*) FILTER (WHERE tbl = 'cart' AND n > 0) AS carts,
+       coalesce(sum(n) FILTER (WHERE tbl = 'cart' AND n > 0), 0)::BIGINT AS wanted,
+       max(n) FILTER (WHERE tbl = 'inventory') AS in_stock,
+       greatest(coalesce(sum(n) FILTER (WHERE tbl = 'cart' AND n > 0), 0)
+                - coalesce(max(n) FILTER (WHERE tbl = 'inventory'), 0), 0)::BIGINT AS shortfall
+FROM q GROUP BY product"""
+
+
 def store_version_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store table and family: columns, versions, and the mean and largest
     number of versions per column, for choosing retention limits.

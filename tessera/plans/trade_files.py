@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import decimal_text, int_text
 from tessera.session import fresh_path
-from tessera.sources.sinks import write_parquet
+from tessera.sources.sinks import save_table, write_parquet
+from tessera.sources.tables import read_table
 from tessera.sources.text import LF, blob_lines, read_landed, read_text_lines
 
 FIELD_SEPARATOR = r" *, *"
@@ -50,3 +53,26 @@ def trade_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = blob_lines(read_landed(spark, f"{tables_dir}/landed_files.parquet", "trades_text"), LF)
     paths = ingest(parse_trade_lines(lines), fresh_path(spark, "trade-files"))
     return spark.read.parquet(paths["trades"])
+
+
+def tape(trades: DataFrame, landed: DataFrame) -> DataFrame:
+    """Trades of both inputs with text keys that sort by time, oldest and newest first.
+
+    Both keys have 19 digits, so any time range is one range of keys; a time before
+    1970 has none.
+    """
+    rows = trades.select("symbol", F.col("price").cast("double").alias("price"), "volume", "time_ms", F.lit("table").alias("source")) \
+        .unionByName(landed.select("symbol", F.col("price").cast("double").alias("price"), "volume", "time_ms", F.lit("file").alias("source")))
+
+    def key(value: Column) -> Column:
+        return F.when(F.col("time_ms") >= 0, F.lpad(value.cast("string"), 19, "0"))
+
+    return rows.select(key(F.col("time_ms")).alias("time_key"), key(F.lit((1 << 63) - 1) - F.col("time_ms")).alias("reverse_key"),
+                       "symbol", F.round(F.col("price") * 100).cast("bigint").alias("price_cents"), "volume", "time_ms", "source")
+
+
+def trade_tape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and landed trades as one catalog table whose files are sorted by time key."""
+    rows = tape(read_table(spark, tables_dir, "trades"), trade_file_ingest(spark, tables_dir))
+    name = save_table(rows.repartitionByRange("time_key").sortWithinPartitions("time_key"), f"trade_tape_{uuid.uuid4().hex[:12]}")
+    return spark.table(name)

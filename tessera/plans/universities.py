@@ -31,10 +31,20 @@ def records_from_text(texts: DataFrame) -> DataFrame:
 
 def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, record)`` from a folder, splitting files on ``))`` with the text
-    source, so big files are split across tasks."""
-    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", RECORD_END).text(folder)
-    return df.select(F.col("_metadata.file_path").alias("path"),
-                     F.concat(F.col("value"), F.lit(RECORD_END)).alias("record"))
+    source, so big files are split across tasks.
+
+    The source also gives the text after a file's last ``))``.  A file has such a
+    rest when its pieces and as many separators are longer than the file; that
+    last piece is then no record.
+    """
+    pieces = spark.read.option("recursiveFileLookup", "true").option("lineSep", RECORD_END).text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("file_size"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"), "value")
+    rests = pieces.groupBy("path").agg(
+        F.sum(F.octet_length("value") + len(RECORD_END)).alias("covered"), F.max("file_size").alias("file_size"),
+        F.max("place").alias("place")).where(F.col("covered") > F.col("file_size")).select("path", "place")
+    return pieces.join(rests, ["path", "place"], "left_anti").select(
+        "path", F.concat("value", F.lit(RECORD_END)).alias("record"))
 
 
 def attribute_value(record, word: str):

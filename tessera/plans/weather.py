@@ -79,14 +79,12 @@ def temperature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_temperature(_lines(spark, tables_dir, "temperature", LF))
 
 
-def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, temperature: DataFrame | None,
-                database: str = DATABASE, location_dir: str | None = None) -> str:
+def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, database: str = DATABASE, location_dir: str | None = None) -> str:
     """Create the database and (re)load its tables.
 
     ``location`` is appended to a managed table and ``wind`` into the station
     partitions of a partitioned table.  These two tables belong to this loader:
-    it drops and recreates them first, so reloading never duplicates rows.  ``temperature`` is declared as a view that
-    reads its source in place.
+    it drops and recreates them first, so reloading never duplicates rows.
     """
     location_dir = location_dir or f"{shared_dir(spark)}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location_dir}'")
@@ -97,8 +95,6 @@ def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, tempe
     spark.sql(f"CREATE TABLE {database}.wind (year INT, month STRING, knots FLOAT, station STRING) "
               "USING parquet PARTITIONED BY (station)")
     wind.select("year", "month", "knots", "station").write.mode("append").insertInto(f"{database}.wind")
-    if temperature is not None:
-        temperature.createOrReplaceTempView(f"{database}_temperature")
     return database
 
 
@@ -124,16 +120,21 @@ def weather_job(spark: SparkSession, input_folder: str, location_dir: str | None
     files declared as an external table read in place."""
     wind = parse_wind(read_text_lines(spark, input_folder, CR, glob="wind_*.csv"))
     location = parse_location(read_text_lines(spark, input_folder, LF, glob="location*.csv"))
-    load_tables(spark, wind, location, None, database, location_dir or fresh_path(spark, f"{database}-db"))
+    load_tables(spark, wind, location, database, location_dir or fresh_path(spark, f"{database}-db"))
     declare_external_temperature(spark, input_folder, database, glob="temperature*.csv")
     return database
 
 
 def weather_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the landed weather files into the weather database; return the wind table."""
+    """Load the landed weather files into the weather database; return the wind table.
+
+    The temperature files are laid out as text, for an external table to read in place.
+    """
     db = load_tables(spark, wind_rows(spark, tables_dir), location_rows(spark, tables_dir),
-                     temperature_rows(spark, tables_dir),
                      location_dir=fresh_path(spark, "weather-db"))
+    folder = fresh_path(spark, "temperature-files")
+    _lines(spark, tables_dir, "temperature", LF).select("line").write.text(folder)
+    declare_external_temperature(spark, folder, db)
     return spark.table(f"{db}.wind").select("station", "year", "month", "knots")
 
 

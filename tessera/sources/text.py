@@ -113,7 +113,7 @@ def split_records(lines: DataFrame, sep: str, arity: int, names: list[str],
     first = F.element_at(fields, 1)
     reason = F.when(F.size(fields) != arity, F.lit("field_count"))
     if first_integer:
-        reason = reason.when(~first.rlike(r"^[+-]?[0-9]+$"), F.lit("bad_key"))
+        reason = reason.when(~first.rlike(r"^[+-]?[0-9]+\z"), F.lit("bad_key"))
     tagged = lines.select("*", fields.alias("_f"), reason.alias("reason"))
     records = tagged.where(F.col("reason").isNull()).select(
         *[F.element_at("_f", i + 1).alias(n) for i, n in enumerate(names)])

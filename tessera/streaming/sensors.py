@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import cells as C
-from tessera.operators.relational import broadcast_if_small
+from tessera.operators.relational import broadcast_if_small, stream_lookup_join
 from tessera.operators.stats import group_stats
 
 SENSOR_SCHEMA = ("resid string, date string, time string, hz double, disp double, flo double, "
@@ -32,6 +32,14 @@ MEASURES = ("hz", "disp", "flo", "sedppm", "psi", "chlppm")
 CELL_QUALIFIERS = {"hz": "hz", "disp": "disp", "flo": "flo", "sedppm": "sedPPM", "psi": "psi",
                    "chlppm": "chlPPM"}
 LOW_PSI = 5.0
+# Columns of the sinks, in which an empty stream leaves no file to read them from.
+ENRICHED_SCHEMA = ("resid string, date string, psi double, pump_type string, purchase_date string, service_date string, "
+                   "vendor string, event_date string, technician string, description string")
+WINDOW_PARTIALS_SCHEMA = ("window_start timestamp, window_end timestamp, resid string, date string, readings bigint, "
+                          "psi_n bigint, psi_sum double, psi_min double, psi_max double")
+BATCH_STATS_SCHEMA = "resid string, date string, " + ", ".join(f"{f}_{m} double" for m in MEASURES for f in ("min", "max", "avg"))
+CELLS_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value double"
+TEXT_SCHEMA = "resid string, date string, time string, " + ", ".join(f"{m} double" for m in MEASURES)
 WINDOW = "6 seconds"
 SLIDE = "2 seconds"
 BATCH_INTERVAL = "2 seconds"
@@ -74,12 +82,12 @@ def alert_job(spark: SparkSession, watched: str, output: str, checkpoint: str, o
 def enrich_alerts(alert_stream: DataFrame, pumps: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Alerts joined to pump details and every maintenance event of the pump.
 
-    Both lookups are static and loaded once; they are broadcast when their row
-    counts are checked to be small, otherwise joined by shuffle.
+    Both lookups are static and loaded once; they are broadcast when they are
+    checked to be small, otherwise each pump's alerts are spread over several tasks.
     """
-    p = broadcast_if_small(pumps.select("resid", "pump_type", "purchase_date", "service_date", "vendor"))
-    m = broadcast_if_small(maintenance.select("resid", "event_date", "technician", "description"))
-    return alert_stream.select("resid", "date", "psi").join(p, "resid", "inner").join(m, "resid", "inner")
+    p = pumps.select("resid", "pump_type", "purchase_date", "service_date", "vendor")
+    m = maintenance.select("resid", "event_date", "technician", "description")
+    return stream_lookup_join(stream_lookup_join(alert_stream.select("resid", "date", "psi"), p, "resid"), m, "resid")
 
 
 def enrichment_job(spark: SparkSession, watched: str, pumps: DataFrame, maintenance: DataFrame,
@@ -104,13 +112,15 @@ def _batch_writer(output: str, build):
     return write
 
 
-def read_batches(spark: SparkSession, output: str) -> DataFrame:
+def read_batches(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
     """The rows of a batch sink: per batch, only its newest written attempt.
 
     Attempts are found with one small aggregation and joined back (the list
-    holds one row per batch).
+    holds one row per batch).  With ``schema``, the sink's columns, a sink that
+    never got a row gives an empty result.
     """
-    rows = spark.read.parquet(output)
+    reader = spark.read.schema(f"{schema}, attempt bigint, batch_id bigint") if schema else spark.read
+    rows = reader.parquet(output)
     newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return rows.join(broadcast_if_small(newest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
@@ -120,12 +130,73 @@ def start_batch_sink(df: DataFrame, output: str, checkpoint: str, build, once: b
     return _trigger(writer, once).start()
 
 
+def text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``path`` and ``line`` of text files landing in a folder, as a stream."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """``path`` and ``line`` of a stream of whole files (``path``, ``content``)."""
+    lines = F.split(F.regexp_replace(F.decode("content", "UTF-8"), r"\n\z", ""), "\n", -1)
+    return files.select("path", F.explode(lines).alias("line"))
+
+
+def parse_readings(lines: DataFrame) -> DataFrame:
+    """``lines`` with the fields of a reading and whether the line was ``accepted``.
+
+    A reading has at least nine comma-separated fields, the fourth to ninth being
+    decimal numbers that white space may surround; more fields are ignored.
+    """
+    fields = F.split(F.regexp_replace("line", r"\r\z", ""), ",", -1)
+    number = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+    texts = [F.coalesce(F.get(fields, F.lit(i)), F.lit("")) for i in range(9)]
+    numbers = [F.regexp_extract(text, number, 1).try_cast("double") for text in texts[3:]]
+    accepted = F.size(fields) >= 9
+    for value in numbers:
+        accepted = accepted & value.isNotNull()
+    return lines.select("path", "line", *(t.alias(n) for t, n in zip(texts, ("resid", "date", "time"))),
+                        *(v.alias(m) for v, m in zip(numbers, MEASURES)), accepted.alias("accepted"))
+
+
+def start_text_sink(lines: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Sort a stream of lines into ``readings``, ``alerts`` (low pressure) and ``rejects`` (path and line) below ``output``."""
+    columns = ["resid", "date", "time", *MEASURES]
+    readings = _batch_writer(f"{output}/readings", lambda batch: batch.where("accepted").select(columns))
+    low = _batch_writer(f"{output}/alerts", lambda batch: alerts(batch.where("accepted")).select(columns))
+    rejects = _batch_writer(f"{output}/rejects", lambda batch: batch.where("NOT accepted").select("path", "line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_readings(batch).persist()
+        for part in (readings, low, rejects):
+            part(parsed, batch_id)
+        parsed.unpersist()
+
+    return _trigger(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), once).start()
+
+
+def text_job(spark: SparkSession, watched: str, output: str, checkpoint: str, once: bool = True,
+             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Job entry: comma-separated reading files landing in ``watched``."""
+    return start_text_sink(text_lines(spark, watched, max_files_per_trigger), output, checkpoint, once)
+
+
 def window_partials(batch: DataFrame, size: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Partial aggregates of one micro-batch per sliding window, pump and date."""
-    w = F.window("arrival_ts", size, slide)
-    return batch.groupBy(w.alias("w"), "resid", "date").agg(
+    """Partial aggregates of one micro-batch per sliding window, pump and date.
+
+    The window size must be a whole number of slides.
+    """
+    step = F.window("arrival_ts", slide)
+    steps = batch.groupBy(step.alias("step"), "resid", "date").agg(
         F.count(F.lit(1)).alias("readings"), F.count("psi").alias("psi_n"),
-        F.sum("psi").alias("psi_sum"), F.min("psi").alias("psi_min"), F.max("psi").alias("psi_max"),
+        F.sum("psi").alias("psi_sum"), F.min("psi").alias("psi_min"), F.max("psi").alias("psi_max"))
+    # A step lies in every window that holds its start, so readings needn't be repeated.
+    w = F.window(F.col("step.start"), size, slide)
+    return steps.groupBy(w.alias("w"), "resid", "date").agg(
+        F.sum("readings").alias("readings"), F.sum("psi_n").alias("psi_n"),
+        F.sum("psi_sum").alias("psi_sum"), F.min("psi_min").alias("psi_min"), F.max("psi_max").alias("psi_max"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "resid", "date", "readings", "psi_n", "psi_sum", "psi_min", "psi_max")
 

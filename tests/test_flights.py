@@ -11,6 +11,7 @@ CASES = [
     (fl.fastest_flights, fl.FASTEST_FLIGHTS_SQL, True),
     (fl.carrier_delays_from_cells, fl.CARRIER_DELAYS_FROM_CELLS_SQL, False),
     (fl.carrier_prefix_report, fl.CARRIER_PREFIX_REPORT_SQL, False),
+    (fl.flights_as_typed_cells, fl.FLIGHTS_AS_TYPED_CELLS_SQL, False),
 ]
 
 
@@ -29,7 +30,23 @@ def test_flight_cells_round_trip(spark, tables):
     from pyspark.sql import functions as F
 
     cells = fl.flights_as_cells(spark, tables)
-    flights = fl.flights(spark, tables).dropDuplicates()
+    flights = fl.one_row_per_flight(fl.flights(spark, tables))
     n_fields = flights.select(sum(F.col(c).isNotNull().cast("int") for c in fl.FLIGHT_CELLS.values())
                               .alias("n")).agg(F.sum("n")).collect()[0][0]
     assert cells.count() == n_fields
+
+
+def test_flights_that_differ_in_departure_stay_apart(spark, tables):
+    """Two flights of one number, day and route keep their own delays, compared as numbers."""
+    from pyspark.sql import functions as F
+
+    one = fl.flights(spark, tables).where("arrdelay IS NOT NULL").limit(1).withColumn("arrdelay", F.lit(95.0))
+    again = one.withColumn("arrdelay", F.lit(120.0))
+    later = again.withColumn("crsdeptime", F.col("crsdeptime") + 100).withColumn("arrdelay", F.lit(7.0))
+    delays = fl.one_row_per_flight(one.unionByName(again).unionByName(later)).select("arrdelay").collect()
+    assert sorted(r["arrdelay"] for r in delays) == [7.0, 120.0]
+
+
+def test_carrier_report_over_cells_equals_the_report_over_flights(spark, tables):
+    from_cells = {r["carrier"]: r[2:] for r in fl.carrier_delays_from_cells(spark, tables).collect()}
+    assert from_cells == {r["carrier"]: r[2:] for r in fl.carrier_delay_summary(spark, tables).collect()}

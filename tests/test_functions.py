@@ -46,3 +46,24 @@ def test_key_text_helpers(spark):
                     year_suffix("d").alias("y")).collect()
     assert [tuple(r) for r in got] == [("QVTX", "9223", "15"), ("A_B", "20240305", "2015"),
                                        ("plain", "plain", "13")]
+
+
+def test_a_line_break_is_no_part_of_a_number(spark):
+    from tessera.functions import decimal_text, int_text
+
+    rows = spark.createDataFrame([("9\n",), ("9\r",), ("9",)], "t string")
+    got = rows.select(int_text("t").alias("i"), decimal_text("t").alias("d")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (9, 9.0)]
+
+
+def test_utc_text_where_the_session_zone_skips_an_hour(spark):
+    from tessera.functions.times import utc_text, utc_text_to_ms
+
+    zone, ms = spark.conf.get("spark.sql.session.timeZone"), 1710037800123  # 02:30 UTC on 10 March 2024
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        text = spark.range(1).select(utc_text(F.lit(ms), "MM/dd/yyyy HH:mm:ss.SSS").alias("t"))
+        row = text.select("t", utc_text_to_ms("t", "MM/dd/yyyy HH:mm:ss.SSS").alias("ms")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("03/10/2024 02:30:00.123", ms)

@@ -184,3 +184,17 @@ def test_temperature_wide_to_long_keeps_nulls(spark, folder):
 def test_wind_knots_renamed(spark, folder):
     got = [tuple(r) for r in weather.wind_knots_renamed(spark, folder).collect()]
     _rows_match(got, ref.wind(folder))
+
+
+def test_preview_holds_rows_of_the_table(spark, folder):
+    rows = weather.temperature_rows(spark, folder)
+    preview = weather.preview_rows(spark, folder)
+    assert preview.count() == min(20, rows.count()) and preview.exceptAll(rows).count() == 0
+
+
+def test_loaded_temperature_is_an_external_table(spark, folder):
+    weather.weather_tables_load(spark, folder)
+    table = spark.table(f"{weather.DATABASE}.temperature")
+    assert table.count() == len(ref.temperatures(folder))
+    kind = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {weather.DATABASE}.temperature").collect()}
+    assert kind["Type"] == "EXTERNAL"

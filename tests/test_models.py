@@ -42,8 +42,9 @@ def test_delay_tree_errors_obey_laws(spark, tables_large):
 
 
 def test_delay_tree_beats_the_rarer_label_share(spark, tables_large):
-    row = mo.delay_tree_train_eval(spark, tables_large).collect()[0]
-    rows = mo.delay_rows(spark.read.parquet(os.path.join(tables_large, "flights.parquet")))
+    folder = tables_large
+    row = mo.delay_tree_train_eval(spark, folder).collect()[0]
+    rows = mo.delay_rows(spark.read.parquet(os.path.join(folder, "flights.parquet")))
     split = mo.M.hash_split(mo.downsample(rows), mo.TREE_TEST_FRACTION, mo.TREE_SPLIT_SEED,
                             cols=["label", *mo.FEATURES])
     test = split.where(F.col("split") == "test")
@@ -64,7 +65,7 @@ def test_ratings_split_is_repeatable_and_sized(spark, tables):
 
 def test_recommender_beats_the_mean(spark, tables):
     row = mo.recommender_train_eval(spark, tables).collect()[0]
-    _, train, _ = mo._trained(spark, tables)
+    _, train, _ = mo.trained_recommender(spark, tables)
     mean = train.agg(F.avg("rating")).collect()[0][0]
     scored = mo.scored_test_ratings(spark, tables)
     baseline = scored.agg(F.avg(F.abs(F.col("rating") - F.lit(mean)))).collect()[0][0]
@@ -81,3 +82,12 @@ def test_recommendations_and_false_positives(spark, tables):
     assert fps.where((F.col("rating") > 1) | (F.col("predicted") < 4)).count() == 0
     low = mo.scored_test_ratings(spark, tables).where(F.col("rating") <= 1).count()
     assert fps.count() <= low
+
+
+def test_a_new_model_follows_new_ratings(spark, tables_small, tmp_path):
+    ratings = spark.read.parquet(os.path.join(tables_small, "ratings.parquet"))
+    target = f"{tmp_path}/ratings.parquet"
+    ratings.write.parquet(target)
+    before = mo.recommender_train_eval(spark, str(tmp_path)).first()
+    ratings.withColumn("rated_at", F.col("rated_at") + 1).write.mode("append").parquet(target)
+    assert mo.recommender_train_eval(spark, str(tmp_path)).first()["scored"] > before["scored"]

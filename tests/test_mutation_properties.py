@@ -39,6 +39,9 @@ def _replay(cells, log):
         if ts not in cur or seq > cur[ts][0]:
             cur[ts] = (seq, value)
 
+    def newest_ts(col, ts):
+        return max([ts, *store.get(col, {})])
+
     def latest(col):
         versions = store.get(col, {})
         return versions[max(versions)][1] if versions else None
@@ -58,9 +61,9 @@ def _replay(cells, log):
             base = 0 if cur is None else _as_int(cur)
             delta = _as_int(value)
             if base is not None and delta is not None:
-                put(col, ts, seq, str(base + delta))
+                put(col, newest_ts(col, ts), seq, str(base + delta))
         elif expected == latest(col):
-            put(col, ts, seq, value)
+            put(col, newest_ts(col, ts), seq, value)
     return sorted(((c + (t, s, v)) for c, vs in store.items() for t, (s, v) in vs.items()), key=repr)
 
 

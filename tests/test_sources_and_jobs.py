@@ -196,3 +196,11 @@ def test_weather_job_on_a_landed_folder(spark, tables):
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert spark.table(f"{db}.location").count() == len(ref.locations(tables))
     assert spark.table(f"{db}.temperature").count() == len(ref.temperatures(tables))
+
+
+def test_text_after_the_last_record_end_is_no_record(spark, tmp_path):
+    # Made-up records: one file ends in the middle of a record, one right after one.
+    (tmp_path / "open.txt").write_text("(a (sat verbal 500))(b (sat verbal 600))(c (sat ver")
+    (tmp_path / "closed.txt").write_text("(d (sat verbal 700))")
+    records = [r["record"] for r in universities.read_record_files(spark, str(tmp_path)).collect()]
+    assert sorted(records) == ["(a (sat verbal 500))", "(b (sat verbal 600))", "(d (sat verbal 700))"]

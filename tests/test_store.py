@@ -116,11 +116,15 @@ def _replay_by_hand(tables):
         if ts not in cur or seq > cur[ts][0]:
             cur[ts] = (seq, value)
 
+    def newest_ts(col, ts):
+        return max([ts, *store.get(col, {})])
+
     for tbl, rk, fam, q, ts, seq, op, value, expected in log:
         col = (tbl, rk, fam, q)
+        if op != "delete" and None in (fam, q, value):
+            continue
         if op == "put":
-            if fam is not None and q is not None:
-                put(col, ts, seq, value)
+            put(col, ts, seq, value)
         elif op == "delete":
             for c in list(store):
                 if c[0] == tbl and c[1] == rk and (fam is None or (c[2] == fam and (q is None or c[3] == q))):
@@ -130,10 +134,10 @@ def _replay_by_hand(tables):
             base = 0 if cur is None else as_int(cur)
             delta = as_int(value)
             if base is not None and delta is not None:
-                put(col, ts, seq, str(base + delta))
+                put(col, newest_ts(col, ts), seq, str(base + delta))
         elif op == "check_put":
             if expected == latest(col):
-                put(col, ts, seq, value)
+                put(col, newest_ts(col, ts), seq, value)
     return sorted(((c + (ts, seq, v)) for c, versions in store.items() for ts, (seq, v) in versions.items()),
                   key=repr)
 

@@ -122,3 +122,55 @@ def test_replayed_batch_counts_once(spark):
     write(spark.createDataFrame([("b", 2), ("c", 3)], "k string, v int"), 1)  # the same batch, replayed
     rows = sorted((r.batch_id, r.k) for r in S.read_batches(spark, out).collect())
     assert rows == [(0, "a"), (1, "b"), (1, "c")]
+
+
+def _copy_as_folder(spark, tables, rows=None):
+    """The stream jobs' tables in a new place, readings as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="tessera-tables-", dir="/tmp")
+    for name in ("pumps", "pump_maintenance", "sensor_readings", "sensor_files"):
+        df = spark.read.parquet(os.path.join(tables, f"{name}.parquet"))
+        df = df if rows is None else df.limit(rows)
+        df.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_a_folder_of_files_gives_what_a_single_file_gives(spark, tables_small):
+    folder = _copy_as_folder(spark, tables_small)
+    for job, sql in CASES:
+        assert assert_same_rows(job(spark, folder), tables_small, sql) > 0
+    assert ss.sensor_batch_stats(spark, folder).count() == ss.sensor_batch_stats(spark, tables_small).count()
+    one, many = (ss.sensor_text_stream(spark, place) for place in (tables_small, folder))
+    assert one.exceptAll(many).count() == many.exceptAll(one).count() == 0 < one.count()
+
+
+def test_an_empty_table_gives_no_rows(spark, tables_small):
+    folder = _copy_as_folder(spark, tables_small, rows=0)
+    for job in (*(c[0] for c in CASES), ss.sensor_batch_stats, ss.sensor_text_stream):
+        assert job(spark, folder).count() == 0, job.__name__
+
+
+def test_results_follow_the_table(spark, tables_small):
+    folder = _copy_as_folder(spark, tables_small)
+    before = ss.sensor_window_counts(spark, folder).agg(F.sum("readings")).first()[0]
+    spark.read.parquet(os.path.join(tables_small, "sensor_readings.parquet")).write.mode("append").parquet(
+        f"{folder}/sensor_readings.parquet")
+    assert ss.sensor_window_counts(spark, folder).agg(F.sum("readings")).first()[0] == 2 * before
+
+
+# Lines made up for the test: a heading, good readings and every kind of bad one.
+TEXT_LINES = ["resid,date,time,hz,disp,flo,sedppm,psi,chlppm", "A,3/15/24,1:00,1, 2.5 ,3,4,4.9,6", "B,3/15/24,1:01,1,2,3,4,5e1,6,extra",
+              "", "C,3/15/24,1:02,1,2,3,4,n/a,6", "D,3/15/24,1:03,1,2,3", "E ,3/15/24,1:04,-1,+2.,.3,4,5,6"]
+
+
+def test_text_files_as_they_land(spark):
+    folder = tempfile.mkdtemp(prefix="tessera-text-", dir="/tmp")
+    os.mkdir(f"{folder}/in")
+    for name, end in (("a", "\n"), ("b", "\r\n")):
+        with open(f"{folder}/in/{name}.csv", "w", newline="") as file:
+            file.write(end.join(TEXT_LINES) + (end if name == "b" else ""))
+    for _ in range(2):  # a restart changes nothing
+        S.text_job(spark, f"{folder}/in", f"{folder}/out", f"{folder}/ckpt", max_files_per_trigger=1).awaitTermination()
+    got = S.read_batches(spark, f"{folder}/out/readings", S.TEXT_SCHEMA)
+    assert sorted((r["resid"], r["psi"]) for r in got.collect()) == [("A", 4.9)] * 2 + [("B", 50.0)] * 2 + [("E ", 5.0)] * 2
+    assert S.read_batches(spark, f"{folder}/out/alerts", S.TEXT_SCHEMA).count() == 2
+    assert S.read_batches(spark, f"{folder}/out/rejects", "path string, line string").count() == 8
