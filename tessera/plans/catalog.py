@@ -31,7 +31,7 @@ _MODULES = (auctions, flights, hourly, incidents, ledgers, models, ratings, rout
 # Helpers in the plan modules that are not jobs of their own.
 _NOT_JOBS = {"flights", "bids", "incidents", "ratings", "movies", "readings", "pumps", "maintenance",
              "store_cells", "mutations", "trades", "tall_cells", "flat_cells", "wind_rows",
-             "location_rows", "temperature_rows", "scored_test_ratings", "landed_lines",
+             "location_rows", "temperature_rows", "scored_test_ratings", "trained_recommender", "landed_lines",
              "register_sensor_pump_view", "latest_store_cells", "sorted_tall_cells",
              "sorted_flat_cells"}
 

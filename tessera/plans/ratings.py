@@ -10,8 +10,8 @@ from tessera.operators.stats import size_stats
 from tessera.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch.  At 1% the allowed
-# 10% error is ten standard deviations away.
-APPROX_RSD = 0.01
+# 2^12 buckets: a standard error of about 1.6%.
+APPROX_LOG_BUCKETS = 12
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,11 +89,11 @@ SELECT min(n) AS min_ratings, avg(n) AS avg_ratings, max(n) AS max_ratings FROM
 
 
 def approx_raters_per_movie(spark: SparkSession, tables_dir: str,
-                            rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate distinct raters per movie with a HyperLogLog++ sketch.
+                            log_buckets: int = APPROX_LOG_BUCKETS) -> DataFrame:
+    """Approximate distinct raters per movie with a HyperLogLog sketch, which is small for a small group.
 
     Sketches merge before the shuffle, so a hugely popular movie costs one
     sketch per task; the estimate does not depend on row order.
     """
     return ratings(spark, tables_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_raters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("approx_raters"))

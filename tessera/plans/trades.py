@@ -149,9 +149,15 @@ WHERE symbol = 'QVTX' AND CAST(make_timestamp(time_ms * 1000) AS DATE) >= DATE '
   AND CAST(make_timestamp(time_ms * 1000) AS DATE) < DATE '2024-03-06'"""
 
 
+def tall_cells_with_prefix(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
+    """Tall cells by the start of their key, which begins with the symbol: the test on it reaches the scan."""
+    reached = trades(spark, tables_dir).where(F.col("symbol").startswith(prefix.split("_")[0]))
+    return T.trades_to_tall(reached).where(F.col("row_key").startswith(prefix))
+
+
 def tall_trades_key_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell of tall rows whose key starts with the prefix."""
-    return tall_cells(spark, tables_dir).where(F.col("row_key").startswith(KEY_PREFIX))
+    return tall_cells_with_prefix(spark, tables_dir, KEY_PREFIX)
 
 
 def tall_trades_key_substring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +267,7 @@ def register_tall_view(spark: SparkSession, cells: DataFrame, name: str = TALL_V
 def tall_symbol_mean_price(spark: SparkSession, tables_dir: str, prefix: str = KEY_PREFIX) -> DataFrame:
     """Number of tall rows and their mean price in cents for row keys starting
     with a symbol prefix, in SQL with a ``LIKE`` prefix over the typed view."""
-    view = register_tall_view(spark, tall_cells(spark, tables_dir))
+    view = register_tall_view(spark, tall_cells_with_prefix(spark, tables_dir, prefix))
     return spark.sql(f"""
         SELECT '{prefix}' AS prefix, count(price) AS trades, avg(price) AS mean_price_cents
         FROM {view} WHERE row_key LIKE '{prefix}%'""")

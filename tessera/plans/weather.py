@@ -79,7 +79,8 @@ def temperature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_temperature(_lines(spark, tables_dir, "temperature", LF))
 
 
-def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, database: str = DATABASE, location_dir: str | None = None) -> str:
+def load_tables(spark: SparkSession, wind: DataFrame, location: DataFrame, database: str = DATABASE,
+                location_dir: str | None = None) -> str:
     """Create the database and (re)load its tables.
 
     ``location`` is appended to a managed table and ``wind`` into the station
