@@ -13,6 +13,8 @@ from tessera.sources.tables import read_table
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SEED = 20240
+#: Seeds tried for each source, counting up from the one given.
+TRIED_SEEDS = 32
 
 
 def source_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -37,7 +39,7 @@ def source_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFr
         F.least(limit, level * F.col("weight"))).alias("target"))
 
 
-def copies(rate: Column, *key: Column, seed: int = SEED) -> Column:
+def copies(rate: Column, *key: Column, seed: int | Column = SEED) -> Column:
     """floor(rate) copies, and one more with the probability of the rest, drawn from a hash of ``key``."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
@@ -49,16 +51,31 @@ def word_count(text_col: str = "text") -> Column:
 
 
 def source_rates(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-                 max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``its_source``, ``source_size``, ``target`` and ``rate`` (target over size) per source of ``sized``."""
+                 max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+    """``its_source``, ``source_size``, ``target``, ``rate`` (target over size) and ``seed`` per source of ``sized``.
+
+    ``sized`` holds ``doc_id``, ``source`` and ``size``.  One draw can miss the
+    target of a source with few or very long documents by far.  So each source
+    gets, of ``TRIED_SEEDS`` seeds, the one whose draws come nearest to its target;
+    all are summed in one pass, and ties go to the smallest.
+    """
     order = W.orderBy(F.col("source").asc_nulls_last())
     dealt = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(order) - 1) % len(weights) + 1)
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))
                              .withColumn("weight", dealt), max_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    return broadcast_if_bounded(written(sources.select(
+    rates = broadcast_if_bounded(written(sources.select(
         F.col("source").alias("its_source"), "source_size", "target", rate.alias("rate")), "source-rates"))
 
+    def miss(tried: int) -> Column:
+        taken = F.sum(copies(F.col("rate"), F.col("doc_id"), F.col("size"), seed=tried) * F.col("size"))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(tried).alias("seed"))
+
+    nearest = F.array_min(F.array(*(miss(seed + i) for i in range(TRIED_SEEDS))))
+    chosen = (sized.join(rates, F.col("source").eqNullSafe(F.col("its_source")))
+              .groupBy("its_source", "source_size", "target", "rate").agg(nearest["seed"].alias("seed")))
+    return broadcast_if_bounded(written(chosen, "source-draws"))
+
 
 def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = SEED) -> DataFrame:
@@ -70,19 +87,20 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     is no burden.
     """
     sized = written(docs.select("doc_id", "source", word_count().alias("size")), "document-sizes")
-    rates = source_rates(sized, weights, max_repeats)
+    rates = source_rates(sized, weights, max_repeats, seed)
     return sized.join(rates, F.col("source").eqNullSafe(F.col("its_source"))).select(
         "doc_id", "source", "size", "source_size", "target",
-        copies(F.col("rate"), F.col("doc_id"), F.col("size"), seed=seed).alias("copies"))
+        copies(F.col("rate"), F.col("doc_id"), F.col("size"), seed=F.col("seed")).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                   seed: int = SEED) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``mixing_plan`` takes it, copies made in place."""
-    rates = source_rates(docs.select("source", word_count().alias("size")), weights, max_repeats)
+    sized = written(docs.select("doc_id", "source", word_count().alias("size")), "document-sizes")
+    rates = source_rates(sized, weights, max_repeats, seed)
     # As one column, the document can hold any names without meeting those of the rates.
     whole = docs.select(F.struct(*docs.columns).alias("doc"))
-    times = copies(F.col("rate"), F.col("doc.doc_id"), word_count("doc.text"), seed=seed)
+    times = copies(F.col("rate"), F.col("doc.doc_id"), word_count("doc.text"), seed=F.col("seed"))
     return (whole.join(rates, F.col("doc.source").eqNullSafe(F.col("its_source")))
             .select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*"))
 

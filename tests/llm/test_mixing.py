@@ -35,6 +35,14 @@ def test_mix_comes_near_its_targets_and_agrees_with_its_plan(spark):
     assert mixed == {i: n for i, n in zip(plan["doc_id"], plan["copies"]) if n}
 
 
+def test_sources_of_few_uneven_documents_come_near_their_targets(spark):
+    # 40 documents per source, one of them many times as long as most.
+    rows = [(i, "word " * (i // 5 % 9 + 1 if i // 5 else 40), f"s{i % 5}") for i in range(200)]
+    plan = mixing.mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    taken = (plan["copies"] * plan["size"]).groupby(plan["source"]).sum()
+    assert taken.to_numpy() == pytest.approx(plan.groupby("source")["target"].first().to_numpy(), rel=0.05)
+
+
 def test_odd_documents(odd_docs, no_docs):
     plan = mixing.mixing_plan(odd_docs).collect()
     assert len(plan) == odd_docs.count() and max(r["copies"] for r in plan) <= 3
