@@ -461,8 +461,8 @@ def _token(c: Column) -> Column:
     return F.struct(c.isNull().alias("n"), F.coalesce(c, F.lit("")).alias("v"))
 
 
-def conditional_update_scan(cells: DataFrame, requests: DataFrame, bucket_width: int = 1 << 20,
-                            max_rounds: int = 64) -> DataFrame:
+def conditional_update_scan(cells: DataFrame, requests: DataFrame,
+                            bucket_width: int = 1 << 20) -> DataFrame:
     """Check-and-put requests applied in seq order per column, computed as a
     parallel scan instead of one sequential fold per column.
 
@@ -498,10 +498,8 @@ def conditional_update_scan(cells: DataFrame, requests: DataFrame, bucket_width:
 
     # Pointer doubling: levels[i] maps a node to the node 2^i steps later.
     levels = [succ]
-    for _ in range(max_rounds):
+    while levels[-1].where(F.col("next").isNotNull()).limit(1).count():
         last = levels[-1]
-        if last.where(F.col("next").isNotNull()).limit(1).count() == 0:
-            break
         hop = last.alias("a").join(last.alias("b"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]
                                    + [F.col("a.next") == F.col("b.node")], "left") \
             .select(*[F.col(f"a.{k}") for k in keys], F.col("a.node"), F.col("b.next").alias("next"))

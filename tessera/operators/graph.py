@@ -102,25 +102,27 @@ def top_degree(vertices: DataFrame, edges: DataFrame, k: int = 3) -> DataFrame:
         "direction", F.col("rank").cast("int"), "id", "name", "degree")
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.1, reset: float = 0.15,
-             max_rounds: int = 1000) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.1, reset: float = 0.15) -> DataFrame:
     """Unnormalised delta PageRank.
 
     Every vertex starts with ``rank = delta = reset``.  Each round, vertices
     with ``delta > tol`` send ``delta / out_degree`` along every out-edge; then
     every vertex sets ``delta = (1 - reset) * received`` (0 if nothing) and adds
-    it to its rank.  Rounds repeat until no vertex has ``delta > tol``.  A
-    directed 3-cycle ends at 0.47799375 per vertex.
+    it to its rank.  Rounds repeat until no vertex has ``delta > tol``, which
+    they reach because each passes on less than the one before.  A directed
+    3-cycle ends at 0.47799375 per vertex.
 
     Each round's state is checkpointed to the session's checkpoint folder; one
     small count per round decides whether to continue.
     """
+    if not (0 < reset <= 1 and tol > 0):
+        raise ValueError("pagerank ends only with a reset above 0, at most 1, and a tolerance above 0")
     damping = 1.0 - reset
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
     weighted = weighted.checkpoint()
     state = vertices.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         senders = state.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
         if senders.limit(1).count() == 0:
             break
