@@ -30,11 +30,19 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
-def _list_scores(vectors: pa.Table, queries: pa.Table, lists: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Ids in ascending order, and per list a matrix of scores by query and vector; a query's own vector has none."""
-    ids = vectors["vec_id"].to_numpy()
+def one_per_id(table: pa.Table, id_col: str) -> pa.Table:
+    """The rows in order of id; of an id's repeated rows only the one of smallest vector."""
+    ids = table[id_col].to_numpy()
     order = np.argsort(ids, kind="stable")
-    ids, v, q = ids[order], _matrix(vectors["vector"])[order], _matrix(queries["vector"])
+    if (np.diff(ids[order]) == 0).any():
+        order = np.lexsort((*_matrix(table["vector"]).T[::-1], ids))
+        order = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
+    return table.take(pa.array(order))
+
+
+def _list_scores(vectors: pa.Table, queries: pa.Table, lists: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The vectors' ids, and per list a matrix of scores by query and vector; a query's own vector has none."""
+    ids, v, q = vectors["vec_id"].to_numpy(), _matrix(vectors["vector"]), _matrix(queries["vector"])
     own = queries["query_id"].to_numpy()[:, None] == ids
     scores = []
     for part in np.array_split(np.arange(v.shape[1]), lists):
@@ -79,8 +87,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, lists: in
 
     ``vectors`` holds ``vec_id`` and ``vector``, ``queries`` ``query_id`` and ``vector``,
     both arrays of finite doubles.  A vector isn't its own neighbour; ties go to the
-    smaller ``vec_id``; a query with fewer than k candidates gets all of them.  Only
-    vectors of the query's length are compared.  Scores are exact while they and
+    smaller ``vec_id``; a query with fewer than k candidates gets all of them.  An id
+    whose row repeats counts once.  Only vectors of the query's length are compared.  Scores are exact while they and
     their parts are whole numbers below 2^53.
     """
     ship_package(vectors.sparkSession)
@@ -106,13 +114,13 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, lists: in
     def gather(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows or not left["dims"][0].as_py():
             return pa.table({"query_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        return best_of_lists(left, right, k, lists)
+        return best_of_lists(one_per_id(left, "vec_id"), one_per_id(right, "query_id"), k, lists)
 
     def collect(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows or not left["dims"][0].as_py():
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
-        return sufficient_entries(left, right, k, lists)
+        return sufficient_entries(one_per_id(left, "vec_id"), one_per_id(right, "query_id"), k, lists)
 
     gathered = placed.cogroup(asked(queries).groupBy(*key)).applyInArrow(gather, "query_id long, score double")
     place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score")))

@@ -24,6 +24,15 @@ def test_best_products_with_ties_and_copies(spark, monkeypatch, spread):
     assert {(r[0], r[1], r[2], int(r[3])) for r in got.collect()} == by_hand(list(range(300)), vectors, range(0, 300, 20), 6)
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i % 7), float(i % 3)]) for i in range(40)]
+    once = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    # One id comes with a second, larger vector, which doesn't count.
+    again = once.unionByName(once).unionByName(spark.createDataFrame([(6, [90.0, 90.0])], once.schema))
+    got, want = (topk.top_inner_products(t, t.withColumnRenamed("vec_id", "query_id"), 5).collect() for t in (again, once))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(want) == 200
+
+
 def test_unusable_vectors_and_few_candidates(spark):
     rows = [(0, [1.0, 0.5]), (1, [float("nan"), 1.0]), (2, None), (3, [None, 1.0]), (4, [float("inf"), 0.0]), (5, [0.25, -0.01]),
             (6, [1.0]), (7, []), (None, [1.0, 1.0])]
