@@ -242,14 +242,17 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Documents with only the one of smallest id of each near-duplicate group.
 
-    Repeated rows of that document count as copies of it.  Rows without an id
-    can't be told apart from each other and all stay.
+    Repeated rows of that document count as copies of it.  If an id stands for
+    different texts, all of them stay as long as one leads its group, so no group
+    is lost.  Rows without an id can't be told apart from each other and all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id IS NULL"))
+    copies = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads")).where("NOT leads")
+    # As one column, the document can hold any names without meeting the text's key.
+    kept = (docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+            .select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("doc")))
+    named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text_key"])
+    return named.unionByName(kept.where("doc_id IS NULL")).select("doc.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from tessera.llm import simhash
 from tessera.llm.components import connected_components
+from tests.llm.conftest import prose
 
 
 def groups_by_hand(prints: list[int], ids: list[int], distance: int) -> dict[int, int]:
@@ -63,6 +64,13 @@ def test_odd_documents(odd_docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_an_id_with_two_texts_loses_neither_group(spark):
+    shared, other = prose(21, 200), prose(22, 200)
+    docs = spark.createDataFrame([(2, shared), (5, shared), (5, other), (5, other), (6, shared)], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(kept) == sorted([(2, shared), (5, shared), (5, other)])
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 501), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(chain, "a", "b").collect()}
