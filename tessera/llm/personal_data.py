@@ -53,6 +53,8 @@ ANTI_CUES = r"(?i)(?:\b(?:version|release|isbn|order|invoice|token|key|hash|id|s
 
 LABELLERS = ["by_form", "by_check", "by_list", "by_context", "by_edge"]
 ROUNDS = 12
+#: Code points in a piece of a text that is masked.
+PIECE = 4096
 ACCEPT = 0.9
 
 
@@ -98,18 +100,22 @@ def candidate_spans(hits: DataFrame) -> DataFrame:
     """One row per candidate: ``key``, ``kind``, ``form``, ``start``, ``end`` (code points), value, votes and features."""
     one = (hits.where(F.size("hits") > 0).select("key", "hits").dropDuplicates(["key"])
            .select("key", F.explode("hits").alias("hit")))
-    each = one.select("key", "hit.kind", "hit.form", "hit.between", F.posexplode("hit.found").alias("place", "value"))
-    each = each.select("key", "kind", "form", "place", "value",
-                       F.get("between", F.col("place")).alias("before"), F.get("between", F.col("place") + 1)["head"].alias("after"))
+    # Each match takes along only the texts next to it, not all of them.
+    matches = F.transform("hit.found", lambda value, i: F.struct(
+        value.alias("value"), F.get("hit.between", i).alias("before"), F.get("hit.between", i + 1)["head"].alias("after")))
+    each = one.select("key", "hit.kind", "hit.form", F.posexplode(matches).alias("place", "match")).select(
+        "key", "kind", "form", "place", "match.*")
     so_far = W.partitionBy("key", "kind", "form").orderBy("place").rowsBetween(W.unboundedPreceding, 0)
     end = F.sum(F.col("before.length") + F.length("value")).over(so_far)
     spans = each.select("key", "kind", "form", "value", (end - F.length("value")).alias("start"), end.alias("end"),
                         F.col("before.tail").alias("tail"), "after", _valid(F.col("kind"), F.col("form"), F.col("value")).alias("valid"))
     # A loose span that overlaps a strict one that passes only says the same again.
-    order = W.partitionBy("key").orderBy("start")
+    # Both windows grow from their start, which takes one step per span.
+    from_left, from_right = (W.partitionBy("key").orderBy(by).rangeBetween(W.unboundedPreceding, 0)
+                             for by in (F.asc("start"), F.desc("start")))
     sure = (F.col("form") == "strict") & F.col("valid")
-    covered = F.max(F.when(sure, F.col("end"))).over(order.rangeBetween(W.unboundedPreceding, 0)) > F.col("start")
-    reached = F.min(F.when(sure, F.col("start"))).over(order.rangeBetween(0, W.unboundedFollowing)) < F.col("end")
+    covered = F.max(F.when(sure, F.col("end"))).over(from_left) > F.col("start")
+    reached = F.min(F.when(sure, F.col("start"))).over(from_right) < F.col("end")
     overlaps = F.coalesce(covered, F.lit(False)) | F.coalesce(reached, F.lit(False))
     spans = spans.withColumn("overlaps", overlaps).where((F.col("form") == "strict") | ~F.col("overlaps")).drop("overlaps")
     value, tail, digits = F.col("value"), F.col("tail"), _digits(F.col("value"))
@@ -227,6 +233,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.unionByName(none).select("doc_id", F.coalesce("spans", F.array().cast(by_text.schema["spans"].dataType)).alias("spans"))
 
 
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text cut into ``pieces``; empty if ``end`` isn't past ``start``.
+
+    Only the pieces concerned are read, so masking many spans of a long text
+    doesn't count through the whole text for each.
+    """
+    first = F.floor(start / PIECE).cast("int")
+    concerned = F.slice(pieces, first + 1, F.greatest(F.ceil(end / PIECE).cast("int") - first, F.lit(0)))
+    return F.substring(F.array_join(concerned, ""), (start - first * PIECE + 1).cast("int"),
+                       F.greatest(end - start, F.lit(0)).cast("int"))
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, such as ``[EMAIL]``.
 
@@ -245,17 +263,18 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         for kind, pattern in patterns.items():
             suspect = suspect | (F.col("text").rlike(GUARDS[kind, form]) & F.col("text").rlike(pattern))
     suspect = F.coalesce(suspect, F.lit(False))
-    text, found = F.col("doc.text"), F.col("its_spans")
-    masked = F.concat(
-        F.array_join(F.transform(found, lambda s: F.concat(
-            F.substring(text, (s["past"] + 1).cast("int"), F.greatest(s["start"] - s["past"], F.lit(0)).cast("int")),
-            F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""),
-        F.substring(text, (F.element_at(found, -1)["end"] + 1).cast("int"), F.length(text)))
     # As one column, the document can hold any names without meeting those of the spans.
     whole = docs.where(suspect).select(F.struct(*docs.columns).alias("doc"))
-    joined = whole.join(by_text, _text_key(text) == F.col("its_key"), "left")
-    cleaned = joined.select(*(F.when(found.isNotNull(), masked).otherwise(text).alias("text") if c == "text" else F.col("doc")[c].alias(c)
-                              for c in docs.columns))
+    joined = whole.join(by_text, _text_key(F.col("doc.text")) == F.col("its_key"), "left")
+    cut = joined.select("doc", "its_spans", F.when(F.col("its_spans").isNotNull(), F.regexp_extract_all(
+        "doc.text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("pieces"))
+    found = F.col("its_spans")
+    masked = F.concat(
+        F.array_join(F.transform(found, lambda s: F.concat(
+            _between(F.col("pieces"), s["past"], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""),
+        _between(F.col("pieces"), F.element_at(found, -1)["end"], F.size("pieces") * PIECE))
+    cleaned = cut.select(*(F.when(found.isNotNull(), masked).otherwise(F.col("doc.text")).alias("text") if c == "text"
+                           else F.col("doc")[c].alias(c) for c in docs.columns))
     return docs.where(~suspect).unionByName(cleaned)
 
 

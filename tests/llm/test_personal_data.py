@@ -68,3 +68,10 @@ def test_masking(spark, odd_docs, no_docs):
     assert odd.columns == odd_docs.columns and odd.count() == odd_docs.count()
     assert odd.where("doc_id = 10").first()["text"] == "Write to [EMAIL] today."
     assert personal_data.mask_personal_data(no_docs).count() == personal_data.find_personal_data(no_docs).count() == 0
+
+
+def test_masking_many_spans_of_a_long_text(spark):
+    # Made-up addresses, with characters outside the basic plane between them.
+    text = "".join(f"{'🙂' * (i % 5)} ü mail a{i}@b{i}.example.org now\n" for i in range(20000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert personal_data.mask_personal_data(docs).first()["text"] == re.sub(PATTERNS["email"], "[EMAIL]", text)
