@@ -1,9 +1,9 @@
 """Licence recognition from sentences, with DataFrame functions only.
 
-A text is cut into sentences, each sentence is normalised and looked up in a
-table of sentences that licences are made of.  The identifiers found, in the
-order of the text, are then matched against rules: ordered lists of sentence
-identifiers that make up a licence notice.
+A text is cut into sentences, which may run over several lines.  Each is normalised
+and searched for the wordings that licences are made of.  The identifiers found, in
+the order of the text, are then matched against rules: ordered lists of identifiers
+that make up a licence notice.
 """
 
 from __future__ import annotations
@@ -13,27 +13,33 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-#: Identifier of each known sentence, and a pattern for its normalised form (lower-case words).
+_UNDER = "(released|licensed|licenses this file to you|distributed|available) under( the)?( terms of the)?"
+#: Up to the first version named after the publisher.
+_GPL = "(under|of) the( terms of the)? gnu general public license (as published (?:(?!version )[^ ]+ ){0,20})?(version|v) ?"
+
+#: Identifier of each known wording, and a pattern for its normalised form (lower-case words).
 SENTENCES = {
-    "apache-2-grant": "licensed under the apache license version 2 0( the license)?",
+    "apache-2-grant": _UNDER + " apache (license (version )?2( 0)?|2( 0)? license)",
     "apache-comply": "you may not use this file except in compliance with the license",
-    "apache-as-is": "unless required by applicable law or agreed to in writing software .* as is basis( .*)?",
-    "mit-name": "(released|licensed|distributed|available) under the( terms of the)? mit licen[sc]e",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy( .*)?",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies( .*)?",
-    "as-is": "(the|this) software is provided( by .*)? as is( .*)?",
-    "gpl-2-name": ".*(under|of) the( terms of the)? gnu general public license (as published .* )?(version|v) ?2.*",
-    "gpl-3-name": ".*(under|of) the( terms of the)? gnu general public license (as published .* )?(version|v) ?3.*",
-    "lgpl-name": ".*(under|of) the( terms of the)? gnu lesser general public license.*",
-    "bsd-grant": "redistribution and use in source and binary forms .* are permitted( .*)?",
-    "bsd-source": "(1 )?redistributions of source code must retain the above copyright notice( .*)?",
-    "bsd-binary": "(2 )?redistributions in binary form must reproduce the above copyright notice( .*)?",
-    "bsd-endorse": "(3 )?neither the name of .* may be used to endorse or promote products( .*)?",
-    "cc-by-name": "(this .* is )?licensed under( a)? (cc by|creative commons attribution) [0-9] 0.*",
-    "cc-by-sa-name": "(this .* is )?licensed under( a)? (cc by sa|creative commons attribution sharealike) [0-9] 0.*",
-    "cc-by-nc-name": "(this .* is )?licensed under( a)? (cc by nc|creative commons attribution noncommercial) [0-9] 0.*",
-    "reserved": "(copyright .*)?all rights reserved",
+    "apache-as-is": "unless required by applicable law or agreed to in writing software .*? as is",
+    "mit-name": _UNDER + " mit licen[sc]e",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
+    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
+    "as-is": "(the|this) software is provided( by .*?)? as is",
+    "gpl-2-name": _GPL + "2",
+    "gpl-3-name": _GPL + "3",
+    "lgpl-name": "(under|of) the( terms of the)? gnu lesser general public license",
+    "bsd-grant": "redistribution and use in source and binary forms .*? are permitted",
+    "bsd-source": "redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd-endorse": "neither the name of .*? may be used to endorse or promote products",
+    "cc-by-name": "licensed under( an?| the)? (cc by|creative commons attribution) [0-9] 0",
+    "cc-by-sa-name": "licensed under( an?| the)? (cc by sa|creative commons attribution sharealike) [0-9] 0",
+    "cc-by-nc-name": "licensed under( an?| the)? (cc by nc|creative commons attribution noncommercial) [0-9] 0",
+    "reserved": "all rights reserved",
 }
+#: Any known wording, as whole words and not denied by the word before.
+KNOWN = f"(?<![^ ])(?<!(?:^| )(?:not|never|longer) )(?:{'|'.join(SENTENCES.values())})(?![^ ])"
 
 #: Licence and the sentence identifiers that must follow one another, others between them allowed.
 RULES = [
@@ -51,25 +57,31 @@ RULES = [
     ("All-Rights-Reserved", ["reserved"]),
 ]
 
-#: Every known sentence holds one of these words; sentences without them are passed over.
-TRIGGER = "(?i)licen[sc]ed?|permission|redistribution|rights reserved|copyright|endorse|as is"
-#: Sentences end at a line end, or at a full stop before white space.
-SENTENCE_END = r"[\n\r]+|(?<=[.!?][^\s\p{L}\p{N}]{0,4})\s+"
+#: Every known wording holds one of these; sentences without them are passed over.
+TRIGGER = r"(?i)licen[sc]e|permission|redistribution|reserved|copyright|endorse|as[^\p{L}\p{N}]+is"
+_MARGIN = r"[ \t*#/;%>|]*"
+#: Sentences end at a line without words, before a list item, or at a full stop that no lower-case word follows.
+#: Other line ends only wrap a sentence.  A star at the start of a line is taken for the margin of a comment.
+SENTENCE_END = "|".join([
+    r"(?:\r?\n|\r(?!\n))[^\p{L}\p{N}]*?(?:\n|\r(?!\n))",
+    rf"(?<!(?i:version)[ \t]{{0,4}})[\n\r]+(?={_MARGIN}(?:[-+\u2022]|\(?[0-9]{{1,2}}[.)]|\(?[a-z]\))\s)",
+    rf"(?<=[.!?][^\s\p{{L}}\p{{N}}]{{0,4}})\s++(?!{_MARGIN}\p{{Ll}})",
+])
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
+    """Identifiers of the known wordings in the sentences of a text, in order."""
     candidates = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(TRIGGER))
     normal = F.transform(candidates, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
+    wordings = F.flatten(F.transform(normal, lambda s: F.regexp_extract_all(s, F.lit(KNOWN), F.lit(0))))
 
-    def known(sentence: Column) -> Column:
+    def identifier(wording: Column) -> Column:
         found = F.when(F.lit(False), F.lit(""))
         for name, pattern in SENTENCES.items():
-            found = found.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name))
+            found = found.when(wording.rlike(f"^(?:{pattern})$"), F.lit(name))
         return found
 
-    return F.when(text.rlike(TRIGGER), F.filter(F.transform(normal, known), lambda s: s.isNotNull())).otherwise(
-        F.array().cast("array<string>"))
+    return F.when(text.rlike(TRIGGER), F.transform(wordings, identifier)).otherwise(F.array().cast("array<string>"))
 
 
 def licences(ids: Column) -> Column:

@@ -7,6 +7,70 @@ BSD = ("Redistribution and use in source and binary forms, with or without modif
        "2. Redistributions in binary form must reproduce the above copyright notice.\n")
 ENDORSE = "3. Neither the name of the holder may be used to endorse or promote products.\n"
 
+# The usual notices, wrapped as they stand in source files; the holders are made up for the test.
+MIT_WRAPPED = """Copyright (c) 2020 Ann Lee
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS
+IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+BSD_WRAPPED = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above
+   copyright notice in the documentation.
+"""
+ENDORSE_WRAPPED = """3. Neither the name of Lee Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_WRAPPED = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version.
+"""
+APACHE_WRAPPED = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+def commented(text: str, mark: str, end: str = "\n") -> str:
+    return end.join(f"{mark} {line}".rstrip() for line in text.splitlines())
+
+
+@pytest.mark.parametrize("mark", ["", "#", " *", "//"])
+@pytest.mark.parametrize("text, want", [
+    (MIT_WRAPPED, ["MIT"]), (BSD_WRAPPED, ["BSD-2-Clause"]), (BSD_WRAPPED + ENDORSE_WRAPPED, ["BSD-3-Clause"]),
+    (GPL_WRAPPED.format(2), ["GPL-2.0"]), (GPL_WRAPPED.format(3), ["GPL-3.0"]), (APACHE_WRAPPED, ["Apache-2.0"]),
+])
+def test_wrapped_notices(spark, text, want, mark):
+    docs = spark.createDataFrame([(1, commented(text, mark)), (2, commented(text, mark, "\r\n"))], "doc_id long, text string")
+    assert [r["licences"] for r in licenses.scan_licences(docs).collect()] == [want, want]
+
+
+@pytest.mark.parametrize("text, want", [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is not licensed under the MIT License.", []),
+    (" ".join(APACHE_WRAPPED.split()), ["Apache-2.0"]),
+    ("Released under the MIT License\nLicensed under CC BY 4.0\nAll rights reserved", ["MIT", "CC-BY", "All-Rights-Reserved"]),
+    ("It is under the GNU General Public License, version\n2. See the file.", ["GPL-2.0"]),
+    ("Neither the name of Lee\n\nmay be used to endorse or promote products.", []),
+    ("Redistribution and use in source and binary forms\n- are permitted.", []),
+])
+def test_words_around_and_line_ends(spark, text, want):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.scan_licences(docs).first()["licences"] == want
+
 
 @pytest.mark.parametrize("text, want", [
     ("Some prose. Released under the MIT License. More.", ["MIT"]),
