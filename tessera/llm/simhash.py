@@ -60,17 +60,19 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed long) of every document; null text is empty."""
+    """``doc_id``, ``text_key`` (a hash) and ``fingerprint`` (as a signed long) of every document; null text is empty."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.fromiter((fingerprint(t, shingle_words) for t in utf8(batch.column(1))),
+            values = np.fromiter((fingerprint(t, shingle_words) for t in utf8(batch.column(2))),
                                  dtype=np.uint64, count=batch.num_rows).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values)],
+                                             ["doc_id", "text_key", "fingerprint"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, "doc_id long, fingerprint long"))
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
+                        F.col(text_col).alias("text"))
+            .mapInArrow(run, "doc_id long, text_key long, fingerprint long"))
 
 
 def _remainder(words: np.ndarray) -> np.ndarray:
@@ -229,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     word share fingerprint 0.  A row without an id gets the component of its
     fingerprint, null if no row with an id has that fingerprint.
     """
-    prints = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    prints = written(fingerprints(docs, shingle_words, id_col, text_col).drop("text_key"), "fingerprints")
     distinct = written(prints.where("doc_id IS NOT NULL").groupBy("fingerprint")
                        .agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(near_links(distinct, max_distance), "a", "b")
@@ -240,19 +242,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Documents with only the one of smallest id of each near-duplicate group.
+    """Documents with only one row of each near-duplicate group, that of smallest id.
 
-    Repeated rows of that document count as copies of it.  If an id stands for
-    different texts, all of them stay as long as one leads its group, so no group
-    is lost.  Rows without an id can't be told apart from each other and all stay.
+    Groups are made of texts, whatever their ids: if an id stands for different
+    texts, each stays or goes with its own group.  Rows without an id are copies like
+    any other, and one of them stays only if no row of the group has an id.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads")).where("NOT leads")
-    # As one column, the document can hold any names without meeting the text's key.
-    kept = (docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-            .select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("doc")))
-    named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text_key"])
-    return named.unionByName(kept.where("doc_id IS NULL")).select("doc.*")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    distinct = written(fingerprints(docs, shingle_words).groupBy("fingerprint").agg(F.min(row).alias("first")),
+                       "first-rows")
+    nodes = distinct.select("fingerprint", F.col("fingerprint").alias("first_id"))
+    groups = connected_components(near_links(nodes, max_distance), "a", "b")
+    leaders = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
+               .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+               .select(F.struct("first.doc_id", "first.text_key").alias("row_key")))
+    # As one column, the document can hold any names without meeting the row's key.
+    keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+                        .alias("row_key"), F.struct(*docs.columns).alias("doc"))
+    return keyed.join(leaders, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

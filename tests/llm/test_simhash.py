@@ -64,11 +64,17 @@ def test_odd_documents(odd_docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
-def test_an_id_with_two_texts_loses_neither_group(spark):
-    shared, other = prose(21, 200), prose(22, 200)
-    docs = spark.createDataFrame([(2, shared), (5, shared), (5, other), (5, other), (6, shared)], "doc_id long, text string")
+def test_each_group_keeps_one_row_whatever_the_ids(spark):
+    shared, other, third, fourth = (prose(seed, 200) for seed in (21, 22, 23, 24))
+    docs = spark.createDataFrame([
+        (2, shared), (5, shared), (5, other), (5, other), (6, shared),
+        # One id for two texts, the second of which another id leads.
+        (9, third), (9, fourth), (8, fourth),
+        (None, shared), (None, "Few words."), (None, "Few words."), (None, "few  WORDS."),
+    ], "doc_id long, text string")
     kept = [tuple(r) for r in simhash.keep_one_per_group(docs).collect()]
-    assert sorted(kept) == sorted([(2, shared), (5, shared), (5, other)])
+    assert {r for r in kept if r[0] is not None} == {(2, shared), (5, other), (9, third), (8, fourth)}
+    assert len(kept) == 5 and [r[1].lower().split() for r in kept if r[0] is None] == [["few", "words."]]
 
 
 def test_components_of_a_long_chain(spark):
