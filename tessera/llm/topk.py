@@ -30,20 +30,24 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
-def one_per_id(table: pa.Table, id_col: str) -> pa.Table:
-    """The rows in order of id; of an id's repeated rows only the one of smallest vector."""
-    ids = table[id_col].to_numpy()
+def distinct_rows(vectors: pa.Table) -> pa.Table:
+    """The rows in order of id, those that repeat both id and vector only once."""
+    ids = vectors["vec_id"].to_numpy()
     order = np.argsort(ids, kind="stable")
     if (np.diff(ids[order]) == 0).any():
-        order = np.lexsort((*_matrix(table["vector"]).T[::-1], ids))
-        order = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
-    return table.take(pa.array(order))
+        matrix = _matrix(vectors["vector"])
+        order = np.lexsort((*matrix.T[::-1], ids))
+        new = (np.diff(ids[order]) != 0) | (matrix[order[1:]] != matrix[order[:-1]]).any(axis=1)
+        order = order[np.concatenate([[True], new])]
+    return vectors.take(pa.array(order))
 
 
 def _list_scores(vectors: pa.Table, queries: pa.Table, lists: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The vectors' ids, and per list a matrix of scores by query and vector; a query's own vector has none."""
+    """The vectors' ids, and per list a matrix of scores by query and vector; a query's own row has none."""
     ids, v, q = vectors["vec_id"].to_numpy(), _matrix(vectors["vector"]), _matrix(queries["vector"])
-    own = queries["query_id"].to_numpy()[:, None] == ids
+    row, place = np.nonzero(queries["query_id"].to_numpy()[:, None] == ids)
+    same = (q[row] == v[place]).all(axis=1)
+    own = row[same], place[same]
     scores = []
     for part in np.array_split(np.arange(v.shape[1]), lists):
         score = q[:, part] @ v[:, part].T
@@ -61,7 +65,7 @@ def best_of_lists(vectors: pa.Table, queries: pa.Table, k: int, lists: int) -> p
     totals[:, 1:][best[:, 1:] == best[:, :-1]] = -np.inf
     totals = -np.sort(-totals, axis=1)[:, :k]
     row, place = np.nonzero(np.isfinite(totals))
-    return pa.table({"query_id": queries["query_id"].to_numpy()[row], "score": totals[row, place]})
+    return pa.table({"query": queries["query"].to_numpy()[row], "score": totals[row, place]})
 
 
 def sufficient_entries(vectors: pa.Table, queries: pa.Table, k: int, lists: int) -> pa.Table:
@@ -79,57 +83,62 @@ def sufficient_entries(vectors: pa.Table, queries: pa.Table, k: int, lists: int)
     row, place, totals = row[order], place[order], totals[order]
     first = np.searchsorted(row, row)
     top = np.arange(len(row)) - first < k
-    return pa.table({"query_id": queries["query_id"].to_numpy()[row[top]], "vec_id": ids[place[top]], "score": totals[top]})
+    return pa.table({"query": queries["query"].to_numpy()[row[top]], "query_id": queries["query_id"].to_numpy()[row[top]],
+                     "vec_id": ids[place[top]], "score": totals[top]})
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, lists: int = LISTS) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id``, ``score``: the k best vectors of each query.
 
     ``vectors`` holds ``vec_id`` and ``vector``, ``queries`` ``query_id`` and ``vector``,
-    both arrays of finite doubles.  A vector isn't its own neighbour; ties go to the
-    smaller ``vec_id``; a query with fewer than k candidates gets all of them.  An id
-    whose row repeats counts once.  Only vectors of the query's length are compared.  Scores are exact while they and
-    their parts are whole numbers below 2^53.
+    both arrays of finite doubles.  A row isn't its own neighbour; ties go to the
+    smaller ``vec_id``; a query with fewer than k candidates gets all of them.  Rows
+    that repeat both id and vector count once; different vectors of one id are
+    candidates, and queries with ranks of their own, each for itself.  Only vectors of
+    the query's length are compared.  Scores are exact while they and their parts are
+    whole numbers below 2^53.
     """
     ship_package(vectors.sparkSession)
     vectors = written(vectors.select("vec_id", "vector"), "search-vectors")
-    queries = written(queries.select("query_id", "vector"), "search-queries")
+    queries = written(queries.select("query_id", "vector").distinct()
+                      .select(F.monotonically_increasing_id().alias("query"), "query_id", "vector"), "search-queries")
     blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
     sets = max(1, -(-queries.count() // BLOCK_QUERIES))
     key = ["dims", "block", "query_set"]
 
-    def dealt(column: str, parts: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+    def dealt(parts: int, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
 
     def repeated(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    placed = (vectors.select(F.size("vector").alias("dims"), dealt("vec_id", blocks).alias("block"),
+    placed = (vectors.select(F.size("vector").alias("dims"), dealt(blocks, "vec_id", "vector").alias("block"),
                              repeated(sets).alias("query_set"), "vec_id", "vector").groupBy(*key))
 
     def asked(table: DataFrame) -> DataFrame:
-        return table.select(F.size("vector").alias("dims"), dealt("query_id", sets).alias("query_set"),
+        return table.select(F.size("vector").alias("dims"), dealt(sets, "query").alias("query_set"),
                             repeated(blocks).alias("block"), *table.columns)
 
     def gather(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows or not left["dims"][0].as_py():
-            return pa.table({"query_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        return best_of_lists(one_per_id(left, "vec_id"), one_per_id(right, "query_id"), k, lists)
+            return pa.table({"query": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        return best_of_lists(distinct_rows(left), right, k, lists)
 
     def collect(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows or not left["dims"][0].as_py():
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.float64())})
-        return sufficient_entries(one_per_id(left, "vec_id"), one_per_id(right, "query_id"), k, lists)
+            return pa.table({"query": pa.array([], pa.int64()), "query_id": pa.array([], pa.int64()),
+                             "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        return sufficient_entries(distinct_rows(left), right, k, lists)
 
-    gathered = placed.cogroup(asked(queries).groupBy(*key)).applyInArrow(gather, "query_id long, score double")
-    place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score")))
+    gathered = placed.cogroup(asked(queries).groupBy(*key)).applyInArrow(gather, "query long, score double")
+    place = F.row_number().over(W.partitionBy("query").orderBy(F.desc("score")))
     cutoffs = (gathered.withColumn("place", place).where(F.col("place") == k)
-               .select("query_id", F.col("score").alias("cutoff")))
-    limited = written(queries.join(cutoffs, "query_id", "left").select(
-        "query_id", "vector", F.coalesce("cutoff", F.lit(float("-inf"))).alias("cutoff")), "search-cutoffs")
-    entries = placed.cogroup(asked(limited).groupBy(*key)).applyInArrow(collect, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+               .select("query", F.col("score").alias("cutoff")))
+    limited = written(queries.join(cutoffs, "query", "left").select(
+        "query", "query_id", "vector", F.coalesce("cutoff", F.lit(float("-inf"))).alias("cutoff")), "search-cutoffs")
+    entries = placed.cogroup(asked(limited).groupBy(*key)).applyInArrow(
+        collect, "query long, query_id long, vec_id long, score double")
+    rank = F.row_number().over(W.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return entries.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

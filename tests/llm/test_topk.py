@@ -27,12 +27,19 @@ def test_best_products_with_ties_and_copies(spark, monkeypatch, spread):
 def test_repeated_rows_count_once(spark):
     rows = [(i, [float(i % 7), float(i % 3)]) for i in range(40)]
     once = spark.createDataFrame(rows, "vec_id long, vector array<double>")
-    # One id comes with a second, larger vector, which doesn't count.
-    again = once.unionByName(once).unionByName(spark.createDataFrame([(6, [90.0, 90.0])], once.schema))
+    again = once.unionByName(once)
     got, want = (topk.top_inner_products(t, t.withColumnRenamed("vec_id", "query_id"), 5).collect() for t in (again, once))
     assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(want) == 200
 
 
+def test_every_vector_of_an_id_counts(spark):
+    rows = [(1, [1.0, 0.0]), (6, [2.0, 1.0]), (6, [90.0, 90.0]), (6, [90.0, 90.0]), (7, [3.0, 3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = topk.top_inner_products(vectors, vectors.where("vec_id < 7").withColumnRenamed("vec_id", "query_id"), 2).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 6, 90.0), (1, 2, 7, 3.0), (6, 1, 6, 270.0), (6, 1, 7, 540.0),
+                                       (6, 2, 6, 270.0), (6, 2, 7, 9.0)]
+
+
 def test_unusable_vectors_and_few_candidates(spark):
     rows = [(0, [1.0, 0.5]), (1, [float("nan"), 1.0]), (2, None), (3, [None, 1.0]), (4, [float("inf"), 0.0]), (5, [0.25, -0.01]),
             (6, [1.0]), (7, []), (None, [1.0, 1.0])]
