@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.bpe import _load, read_vocabulary
-from tessera.llm.common import utf8
+from tessera.llm.common import utf8, written
 from tessera.session import fresh_path, ship_package
 from tessera.sources.tables import read_table
 
@@ -81,11 +81,37 @@ def totals(spark: SparkSession, store: str) -> DataFrame:
             .agg(*(F.sum(c).alias(c) for c in TOTALS)).where("n_docs != 0 OR n_tokens != 0"))
 
 
+def change_batches(counted: DataFrame) -> list[DataFrame]:
+    """The changes by which counted documents come into the totals, as three batches.
+
+    All are inserted with the ``estimate`` of their tokens, those marked ``late``
+    without their language.  Then every estimate is revised to ``n_tokens``.  Last,
+    late documents are deleted from where they were and inserted in their language.
+    """
+    def changes(rows: DataFrame, op: str, lang: Column, new: str, old: Column) -> DataFrame:
+        return rows.select(F.lit(op).alias("op"), "source", lang.alias("lang"), "tokenizer_version",
+                           F.col(new).alias("n_tokens"), old.alias("old_n_tokens"))
+
+    none, late = F.lit(None).cast("long"), counted.where("late")
+    entered = F.when(~F.col("late"), F.col("lang"))
+    return [changes(counted, "insert", entered, "estimate", none),
+            changes(counted, "revise", entered, "n_tokens", F.col("estimate")),
+            changes(late, "delete", entered, "n_tokens", none)
+            .unionByName(changes(late, "insert", F.col("lang"), "n_tokens", none))]
+
+
 def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokeniser version over all stored documents."""
-    docs = read_table(spark, tables_dir, "documents").select("source", "lang", "text")
-    changes = count_tokens(docs).withColumns({
-        "op": F.lit("insert"), "tokenizer_version": F.lit("byte_bpe_50k"), "old_n_tokens": F.lit(None).cast("long")})
+    """Documents and tokens by source, language and tokeniser version over all stored documents.
+
+    They come in by batches of inserts, revisions and deletes, the last of which is
+    committed twice, as after a failure.
+    """
+    docs = read_table(spark, tables_dir, "documents").select(
+        "source", "lang", "text", F.lit("byte_bpe_50k").alias("tokenizer_version"),
+        F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4).alias("estimate"),
+        (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("late"))
+    batches = change_batches(written(count_tokens(docs), "token-counts"))
     store = fresh_path(spark, "token-totals")
-    commit_batch(changes, store, 0)
+    for batch_id, changes in [*enumerate(batches), (len(batches) - 1, batches[-1])]:
+        commit_batch(changes, store, batch_id)
     return totals(spark, store)

@@ -19,6 +19,21 @@ def test_totals_follow_inserts_revisions_and_deletes(spark):
     assert set(map(tuple, token_counts.totals(spark, store).collect())) == want
 
 
+def test_stored_documents_come_in_by_changes(spark, tables_small, monkeypatch):
+    commits, commit = [], token_counts.commit_batch
+
+    def noted(changes, store, batch_id):
+        commits.append((batch_id, {r["op"] for r in changes.select("op").distinct().collect()}))
+        commit(changes, store, batch_id)
+
+    monkeypatch.setattr(token_counts, "commit_batch", noted)
+    got = token_counts.document_token_totals(spark, tables_small).select("source", "lang", "n_docs", "n_tokens")
+    counted = token_counts.count_tokens(spark.read.parquet(f"{tables_small}/documents.parquet"))
+    want = counted.groupBy("source", "lang").agg({"*": "count", "n_tokens": "sum"}).select("source", "lang", "count(1)", "sum(n_tokens)")
+    assert set(map(tuple, got.collect())) == set(map(tuple, want.collect()))
+    assert commits == [(0, {"insert"}), (1, {"revise"}), (2, {"delete", "insert"}), (2, {"delete", "insert"})]
+
+
 def test_unknown_changes_are_refused(spark):
     rows = spark.createDataFrame([("upsert", "a", "en", "v1", 1, None)], CHANGES)
     with pytest.raises(Exception, match="unknown change"):
