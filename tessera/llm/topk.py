@@ -142,14 +142,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, lists: in
     return entries.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(table: DataFrame, scale: float = 64.0) -> DataFrame:
-    """``vec_id`` and ``vector``, each component floored after scaling; unusable vectors are left out.
+def whole_vectors(table: DataFrame, scale: float = 64.0, *others: Column) -> DataFrame:
+    """``vec_id``, ``others`` and ``vector``, each component floored after scaling; unusable vectors are left out.
 
     Unusable are null vectors and those with a null, infinite or undefined component.
     """
     usable = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return table.where(usable & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(
+    return table.where(usable & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), *others, F.transform(
         "embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
 
 
