@@ -26,6 +26,8 @@ from tessera.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_small,
 from tessera.session import ship_package
 
 CELL_FIELDS = ("row_key", "family", "qualifier")
+#: Writes of one store row or column are handled in ranges of so many sequence numbers.
+SEQ_RANGE = 1 << 17
 
 
 def column_keys(cells: DataFrame) -> list[str]:
@@ -143,36 +145,18 @@ def delete_cells(cells: DataFrame, deletes: DataFrame, broadcast_rows: int = BRO
 
     A delete ``(tbl, row_key, family, qualifier, ts)`` removes that column when
     both names are set, a whole family when the qualifier is null, and the whole
-    row when the family is null; cells newer than the delete stay.  Deletes are
-    first reduced to one row per store row holding the latest delete time for
-    the row, per family and per column, so the join never pairs a cell with more
-    than one delete row.
+    row when the family is null; cells newer than the delete stay.  Only the
+    latest delete of each row, family and column matters, so a cell meets one
+    row of each of the three kinds, however many deletes there are.
     """
     rk = row_keys(cells)
-    fam_key = F.col("family")
-    col_key = F.concat_ws("\u0000", "family", "qualifier")
-    d = delete_scopes(deletes, cells)
-    per_row = d.groupBy(*rk).agg(
-        F.max(F.when(F.col("family").isNull(), F.col("ts"))).alias("_row_ts"),
-        F.map_from_entries(F.collect_list(F.when(
-            F.col("family").isNotNull() & F.col("qualifier").isNull(),
-            F.struct(fam_key, F.col("ts"))))).alias("_fam"),
-        F.map_from_entries(F.collect_list(F.when(
-            F.col("family").isNotNull() & F.col("qualifier").isNotNull(),
-            F.struct(col_key, F.col("ts"))))).alias("_col"),
-    )
-    joined = lookup_join(cells, per_row, rk, "left", max_rows=broadcast_rows)
-    cut = F.greatest(F.col("_row_ts"), F.element_at("_fam", F.col("family")),
-                     F.element_at("_col", F.concat_ws("\u0000", "family", "qualifier")))
-    return joined.where(cut.isNull() | (F.col("ts") > cut)).select(*cells.columns)
-
-
-def delete_scopes(deletes: DataFrame, cells: DataFrame) -> DataFrame:
-    """Deletes reduced to their latest ts per (row, family, qualifier) scope,
-    so that each family or column appears once per row."""
-    rk = row_keys(cells)
-    scope = [*rk, "family", "qualifier"]
-    return deletes.groupBy(*scope).agg(F.max("ts").alias("ts"))
+    family, qualifier = F.col("family").isNotNull(), F.col("qualifier").isNotNull()
+    kept = cells
+    for keys, kind in ((rk, ~family), ([*rk, "family"], family & ~qualifier), ([*rk, "family", "qualifier"], family & qualifier)):
+        latest = deletes.where(kind).groupBy(*keys).agg(F.max("ts").alias("_cut"))
+        kept = lookup_join(kept, latest, keys, "left", max_rows=broadcast_rows) \
+            .where(F.col("_cut").isNull() | (F.col("ts") > F.col("_cut"))).select(*cells.columns)
+    return kept
 
 
 def increment_cells(cells: DataFrame, increments: DataFrame) -> DataFrame:
@@ -200,43 +184,105 @@ def increment_cells(cells: DataFrame, increments: DataFrame) -> DataFrame:
     return joined.select(*keys, "increments", new_value.alias("new_value"), "ts", "seq")
 
 
-def _fold_check_and_put(pdf):
-    """Apply one column's check-and-put requests in seq order (runs per group)."""
-    import pandas as pd
-
-    pdf = pdf.sort_values("seq", kind="stable")
-    current = pdf["_cur"].iloc[0]
-    current = None if pd.isna(current) else current
-    applied, after = [], []
-    for expected, value in zip(pdf["expected"], pdf["value"]):
-        expected = None if pd.isna(expected) else expected
-        ok = expected == current
-        if ok:
-            current = None if pd.isna(value) else value
-        applied.append(ok)
-        after.append(current)
-    out = pdf.drop(columns=["_cur", "expected"]).copy()
-    out["applied"] = applied
-    out["value_after"] = after
-    return out
+def _columns_of(batches, names: list[str]):
+    """Rows of Arrow batches as tuples, in order."""
+    for batch in batches:
+        yield from zip(*(batch.column(name).to_pylist() for name in names))
 
 
-def conditional_update(cells: DataFrame, requests: DataFrame) -> DataFrame:
+def _in_batches(rows, schema, size: int = 10_000):
+    """Tuples as Arrow batches of a bounded size."""
+    import itertools
+
+    import pyarrow as pa
+
+    rows = iter(rows)
+    while chunk := list(itertools.islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*chunk), schema.types)], schema=schema)
+
+
+def conditional_update(cells: DataFrame, requests: DataFrame, range_width: int = SEQ_RANGE) -> DataFrame:
     """Apply check-and-put requests per column in seq order.
 
     A request applies when its expected text equals the column's current value
     (both null counts as equal); the current value starts as the latest stored
-    value.  Requests of different columns run in parallel; the requests of one
-    column form a sequential fold, evaluated over Arrow batches in one task.
+    value.  Returns every request with ``applied`` and ``value_after``.
+
+    The requests of a column depend on each other, so a busy column is cut into
+    ranges of seq that run in parallel.  After a request applies, the next to do so is
+    the first later one that expects its value; read backwards, a range thus tells for
+    every value that it may begin with which value it ends with.  These short tables
+    give the value at the start of each range, from which the range is then replayed.
     """
+    import pyarrow as pa
+
     keys = column_keys(cells)
     ship_package(cells.sparkSession)
     touched = cells.join(broadcast_if_small(requests.select(*keys).distinct()), keys, "left_semi")
-    current = latest_cells(touched).select(*keys, F.col("value").alias("_cur"))
-    req = requests.select(*keys, "ts", "seq", "value", "expected").join(current, keys, "left")
-    schema = ", ".join([f"{k} string" for k in keys] + [
-        "ts bigint", "seq bigint", "value string", "applied boolean", "value_after string"])
-    return req.groupBy(*keys).applyInPandas(_fold_check_and_put, schema)
+    part = F.floor(F.col("seq") / F.lit(range_width)).alias("part")
+    asked = requests.select(*keys, part, "seq", "ts", "value", "expected")
+    names = [(k, pa.string()) for k in keys] + [("part", pa.int64())]
+    ddl = "".join(f"{k} string, " for k in keys)
+    outcome = pa.schema([*names, ("before", pa.string()), ("after", pa.string())])
+    entry = pa.schema([*names, ("value", pa.string())])
+    replayed = pa.schema([*names[:-1], *[(c, pa.int64()) for c in ("ts", "seq")], ("value", pa.string()), ("applied", pa.bool_()),
+                          ("value_after", pa.string())])
+    width = len(names)
+
+    def outcomes(batches):
+        """Per range the value that it ends with for each value that some request expects, latest request first."""
+        def rows():
+            place, ends = None, {}
+            for row in _columns_of(batches, [*keys, "part", "expected", "value"]):
+                if row[:width] != place:
+                    yield from ((*place, before, after) for before, after in ends.items())
+                    place, ends = row[:width], {}
+                ends[row[width]] = ends.get(row[width + 1], row[width + 1])
+            yield from ((*place, before, after) for before, after in ends.items())
+
+        return _in_batches(rows(), outcome)
+
+    def entries(batches):
+        """The value that each range begins with; a column's stored value comes first, as part null."""
+        def rows():
+            column, part, value, ahead = None, None, None, None
+            for row in _columns_of(batches, [*keys, "part", "before", "after"]):
+                if row[:width - 1] != column:
+                    column, part, ahead = row[:width - 1], None, row[-1]
+                    continue
+                if row[width - 1] != part:
+                    part, value = row[width - 1], ahead
+                    yield (*column, part, value)
+                if row[-2] == value:
+                    ahead = row[-1]
+
+        return _in_batches(rows(), entry)
+
+    def replay(batches):
+        """Requests of a range in order, after a row (seq null) with the value that the range begins with."""
+        def rows():
+            value = None
+            for *column, seq, ts, new, expected in _columns_of(batches, [*keys, "seq", "ts", "value", "expected"]):
+                if seq is None:
+                    value = new
+                    continue
+                applies = expected == value
+                value = new if applies else value
+                yield (*column, ts, seq, new, applies, value)
+
+        return _in_batches(rows(), replayed)
+
+    ends = (asked.repartition(*keys, "part").sortWithinPartitions(*keys, "part", F.desc("seq"))
+            .mapInArrow(outcomes, f"{ddl}part long, before string, after string"))
+    none = F.lit(None)
+    stored = asked.select(*keys).distinct().join(latest_cells(touched).select(*keys, "value"), keys, "left").select(
+        *keys, none.cast("long").alias("part"), none.cast("string").alias("before"), F.col("value").alias("after"))
+    starts = (stored.unionByName(ends).repartition(*keys).sortWithinPartitions(*keys, F.asc_nulls_first("part"))
+              .mapInArrow(entries, f"{ddl}part long, value string"))
+    openings = starts.select(*keys, "part", none.cast("long").alias("seq"), none.cast("long").alias("ts"), "value",
+                             none.cast("string").alias("expected"))
+    return (openings.unionByName(asked).repartition(*keys, "part").sortWithinPartitions(*keys, "part", F.asc_nulls_first("seq"))
+            .mapInArrow(replay, f"{ddl}ts long, seq long, value string, applied boolean, value_after string"))
 
 
 def get_rows(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -386,12 +432,43 @@ def _deletes_by_column(deletes: DataFrame, columns: DataFrame) -> DataFrame:
     rows = deletes.where(F.col("family").isNull()).select(*rk, "ts", "seq").join(columns, rk)
     families = (deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNull())
                 .select(*rk, "family", "ts", "seq").join(columns, [*rk, "family"]))
-    single = deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
+    single = (deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
+              .join(columns, [*rk, "family", "qualifier"], "left_semi"))
     picked = [*rk, "family", "qualifier", "ts", "seq"]
     return rows.select(picked).unionByName(families.select(picked)).unionByName(single.select(picked))
 
 
-def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
+def _outlive_deletes(versions: DataFrame, deletes: DataFrame, range_width: int) -> DataFrame:
+    """The versions that no later delete of their row, family or column reaches.
+
+    Each version looks for deletes in these three places.  There, the greatest time of
+    any later delete is a running maximum: within a range of seq, and over the ranges
+    after it, so that no task holds all of a busy row.
+    """
+    scope = ["tbl", "row_key", "level", "fam", "qual"]
+    none, columns = F.lit(""), versions.columns
+
+    def place(level: int, family: Column, qualifier: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), family.alias("fam"), qualifier.alias("qual"))
+
+    family, qualifier = F.col("family"), F.col("qualifier")
+    looking = versions.select("tbl", "row_key", F.explode(F.array(
+        place(0, none, none), place(1, family, none), place(2, family, qualifier))).alias("at"), "seq",
+        F.struct(*columns).alias("version"), F.lit(None).cast("long").alias("cut"))
+    where = F.when(family.isNull(), place(0, none, none)).when(qualifier.isNull(), place(1, family, none)) \
+        .otherwise(place(2, family, qualifier))
+    met = looking.unionByName(deletes.select("tbl", "row_key", where.alias("at"), "seq", F.col("ts").alias("cut")),
+                              allowMissingColumns=True)
+    met = met.select("tbl", "row_key", "at.*", F.floor(F.col("seq") / F.lit(range_width)).alias("part"), "seq", "version", "cut")
+    later = Window.partitionBy(*scope, "part").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = Window.partitionBy(*scope).orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    after = met.groupBy(*scope, "part").agg(F.max("cut").alias("most")).select(*scope, "part", F.max("most").over(ranges).alias("after"))
+    cuts = (met.withColumn("cut", F.max("cut").over(later)).where("version IS NOT NULL").join(after, [*scope, "part"])
+            .groupBy("version").agg(F.max(F.greatest("cut", "after")).alias("cut")))
+    return cuts.where("cut IS NULL OR version.ts > cut").select("version.*")
+
+
+def apply_mutations(cells: DataFrame, log: DataFrame, range_width: int = SEQ_RANGE) -> DataFrame:
     """Apply a mutation log (``op`` in put, delete, increment, check_put) to a
     store in seq order; returns every surviving version.
 
@@ -403,8 +480,9 @@ def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
     column's newest, and a write replaces a version of the same ts.  Writes that lack
     a family, qualifier or value do nothing.
 
-    A column depends on its own mutations and the deletes that cover it, so nothing
-    is grouped by store row.  Stored versions meet only each scope's greatest delete.
+    A counter depends on its own mutations and the deletes that cover it, which are
+    replayed in order.  Other versions only need the greatest later delete of their row,
+    family and column, and stored ones the greatest of all.
     """
     keys = ["tbl", "row_key", "family", "qualifier"]
     spark = cells.sparkSession
@@ -413,28 +491,22 @@ def apply_mutations(cells: DataFrame, log: DataFrame) -> DataFrame:
     deletes = log.where(F.col("op") == "delete")
     writes = log.where((F.col("op") != "delete") & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
                        & F.col("value").isNotNull())
-    written_columns = writes.select(*keys).distinct()
     counters = writes.where(F.col("op").isin("increment", "check_put")).select(*keys).distinct()
-    covering = _deletes_by_column(deletes, written_columns)
+    covering = _deletes_by_column(deletes, counters)
 
     stored = latest_cells(cells.join(counters, keys, "left_semi"))
     missing = F.lit(None).cast("string")
     events = (stored.select(*keys, "ts", F.lit(None).cast("bigint").alias("seq"), F.lit("put").alias("op"), "value",
                             missing.alias("expected"))
               .unionByName(writes.join(counters, keys, "left_semi"))
-              .unionByName(covering.join(counters, keys, "left_semi").select(
+              .unionByName(covering.select(
                   *keys, "ts", "seq", F.lit("delete").alias("op"), missing.alias("value"), missing.alias("expected"))))
     schema = "tbl string, row_key string, family string, qualifier string, ts bigint, seq bigint, value string"
     # Stored versions have no seq here and sort first.
     counted = events.repartition(*keys).sortWithinPartitions(*keys, "seq").mapInArrow(_replay_columns, schema)
 
     versions = writes.where(F.col("op") == "put").select(*keys, "ts", "seq", "value").unionByName(counted)
-    later = Window.partitionBy(*keys).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    none = F.lit(None).cast("bigint")
-    marked = versions.withColumn("cut", none).unionByName(covering.select(
-        *keys, none.alias("ts"), "seq", missing.alias("value"), F.col("ts").alias("cut")))
-    kept = marked.withColumn("cut", F.max("cut").over(later)).where(
-        F.col("ts").isNotNull() & (F.col("cut").isNull() | (F.col("ts") > F.col("cut")))).drop("cut")
+    kept = _outlive_deletes(versions, deletes, range_width)
     old = delete_cells(cells.select(*keys, "ts", "seq", "value"), deletes.select(*keys, "ts"))
     # Log writes replace stored versions of the same ts whatever the two seqs are.
     stamped = old.withColumn("logged", F.lit(0)).unionByName(kept.withColumn("logged", F.lit(1)))
@@ -454,94 +526,3 @@ def publish_bucketed(cells: DataFrame, table: str, buckets: int, mode: str = "er
     (cells.write.mode(mode).format("parquet").bucketBy(buckets, *rk)
      .sortBy(*column_keys(cells), "ts").saveAsTable(table))
     return table
-
-
-def _token(c: Column) -> Column:
-    """A comparable, never-null token for a nullable text value."""
-    return F.struct(c.isNull().alias("n"), F.coalesce(c, F.lit("")).alias("v"))
-
-
-def conditional_update_scan(cells: DataFrame, requests: DataFrame,
-                            bucket_width: int = 1 << 20) -> DataFrame:
-    """Check-and-put requests applied in seq order per column, computed as a
-    parallel scan instead of one sequential fold per column.
-
-    After request ``j`` applies, the column holds ``value_j``, so the next
-    request to apply is the first later one expecting ``value_j``: every
-    request (and the column's starting value) has one successor, found with a
-    running minimum per (column, value).  The applied requests are those
-    reachable from the starting value; pointer doubling finds them in a
-    logarithmic number of join rounds (each round checkpointed).  The value
-    after each request is the value of the last applied request up to it,
-    found with a running maximum inside seq buckets of ``bucket_width`` and a
-    second one over per-bucket summaries, so no window spans a whole column.
-    Results equal :func:`conditional_update`.
-    """
-    keys = column_keys(cells)
-    touched = cells.join(broadcast_if_small(requests.select(*keys).distinct()), keys, "left_semi")
-    start = latest_cells(touched).select(*keys, F.col("value").alias("_c0"))
-    req = requests.select(*keys, "ts", "seq", "value", "expected")
-    cols = req.select(*keys).distinct().join(start, keys, "left")
-
-    # Successor of every node: node -1 is the starting value, node s is request s.
-    frm = cols.select(*keys, F.lit(-1).cast("bigint").alias("node"), F.lit(-1).cast("bigint").alias("pos"),
-                      _token(F.col("_c0")).alias("tok"), F.lit(0).alias("kind")) \
-        .unionByName(req.select(*keys, F.col("seq").alias("node"), F.col("seq").alias("pos"),
-                                _token(F.col("value")).alias("tok"), F.lit(0).alias("kind")))
-    to = req.select(*keys, F.lit(None).cast("bigint").alias("node"), F.col("seq").alias("pos"),
-                    _token(F.col("expected")).alias("tok"), F.lit(1).alias("kind"))
-    later_first = Window.partitionBy(*keys, "tok").orderBy(F.desc("pos"), F.asc("kind")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    succ = frm.unionByName(to).withColumn(
-        "next", F.min(F.when(F.col("kind") == 1, F.col("pos"))).over(later_first)) \
-        .where(F.col("kind") == 0).select(*keys, "node", "next").checkpoint()
-
-    # Pointer doubling: levels[i] maps a node to the node 2^i steps later.
-    levels = [succ]
-    while levels[-1].where(F.col("next").isNotNull()).limit(1).count():
-        last = levels[-1]
-        hop = last.alias("a").join(last.alias("b"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]
-                                   + [F.col("a.next") == F.col("b.node")], "left") \
-            .select(*[F.col(f"a.{k}") for k in keys], F.col("a.node"), F.col("b.next").alias("next"))
-        levels.append(hop.checkpoint())
-    reached = cols.select(*keys, F.lit(-1).cast("bigint").alias("node"))
-    for level in levels:
-        jumped = reached.join(level, keys + ["node"], "inner").where(F.col("next").isNotNull()) \
-            .select(*keys, F.col("next").alias("node"))
-        reached = reached.unionByName(jumped).distinct().checkpoint()
-    applied = reached.where(F.col("node") >= 0).select(*keys, F.col("node").alias("seq"),
-                                                        F.lit(True).alias("applied"))
-
-    # Value after each request: the last applied value up to it, else the start.
-    marked = req.join(applied, keys + ["seq"], "left") \
-        .withColumn("applied", F.coalesce(F.col("applied"), F.lit(False))) \
-        .withColumn("_b", F.floor(F.col("seq") / F.lit(bucket_width)))
-    mark = F.when(F.col("applied"), F.struct(F.col("seq").alias("s"), F.col("value").alias("v")))
-    upto = Window.partitionBy(*keys, "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    marked = marked.withColumn("_in", F.max(mark).over(upto))
-    summary = marked.groupBy(*keys, "_b").agg(F.max(mark).alias("_last"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.withColumn("_carry", F.max("_last").over(before)).select(*keys, "_b", "_carry")
-    out = marked.join(carry, keys + ["_b"], "left").join(start, keys, "left")
-    last = F.coalesce(F.col("_in"), F.col("_carry"))
-    value_after = F.when(last.isNotNull(), last["v"]).otherwise(F.col("_c0"))
-    return out.select(*keys, "ts", "seq", "value", "applied", value_after.alias("value_after"))
-
-
-# Up to this many check-and-put requests in one column, a column is replayed
-# in one task; beyond it, the parallel scan spreads the column over many.
-FOLD_MAX_REQUESTS = 200_000
-
-
-def conditional_update_auto(cells: DataFrame, requests: DataFrame,
-                            fold_max: int = FOLD_MAX_REQUESTS) -> DataFrame:
-    """Check-and-put with the strategy chosen from the data: one aggregation
-    finds the largest number of requests on one column; the sequential fold is
-    used when that is at most ``fold_max``, the parallel scan otherwise.  Both
-    give the same rows."""
-    keys = column_keys(cells)
-    largest = requests.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= fold_max:
-        return conditional_update(cells, requests)
-    return conditional_update_scan(cells, requests).select(
-        *keys, "ts", "seq", "value", "applied", "value_after")

@@ -146,14 +146,18 @@ requests_st = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=cell_rows, reqs=requests_st, width=st.sampled_from([2, 5, 1 << 20]))
-def test_parallel_check_and_put_matches_the_fold(spark, rows, reqs, width):
+def test_check_and_put_matches_a_fold(spark, rows, reqs, width):
     df, _ = _cells(spark, [(t, r, f, q, ts, v) for t, r, f, q, ts, v in rows])
     # Made-up check-and-put requests for the test, mostly on one hot column.
     requests = spark.createDataFrame(
         [("t1", rk, "f", "x", 10 + i, 100 + i, v, e) for i, (rk, e, v) in enumerate(reqs)],
         "tbl string, row_key string, family string, qualifier string, ts bigint, seq bigint, "
         "value string, expected string")
-    fold = sorted((tuple(r) for r in C.conditional_update(df, requests).collect()), key=repr)
-    scan = C.conditional_update_scan(df, requests, bucket_width=width).select(
-        "tbl", "row_key", "family", "qualifier", "ts", "seq", "value", "applied", "value_after")
-    assert sorted((tuple(r) for r in scan.collect()), key=repr) == fold
+    current = {r["row_key"]: r["value"] for r in C.latest_cells(df).where("tbl = 't1' AND family = 'f' AND qualifier = 'x'").collect()}
+    want = []
+    for i, (rk, expected, value) in enumerate(reqs):
+        applied = expected == current.get(rk)
+        current[rk] = value if applied else current.get(rk)
+        want.append(("t1", rk, "f", "x", 10 + i, 100 + i, value, applied, current[rk]))
+    got = C.conditional_update(df, requests, range_width=width)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(want, key=repr)

@@ -175,21 +175,12 @@ def test_bucketed_store_needs_no_shuffle_of_cells(spark, tables):
 
 
 @pytest.mark.parametrize("which", ["tables", "tables_odd"])
-def test_parallel_check_and_put_equals_the_fold(spark, request, which):
+def test_busy_columns_in_many_ranges_give_the_same_rows(spark, request, which):
     folder = request.getfixturevalue(which)
-    cells = st.store_cells(spark, folder)
-    requests = st.mutations(spark, folder, "check_put")
-    fold = sorted((tuple(r) for r in C.conditional_update(cells, requests).collect()), key=repr)
-    for width in (1 << 20, 3):
-        scan = C.conditional_update_scan(cells, requests, bucket_width=width).select(
-            "tbl", "row_key", "family", "qualifier", "ts", "seq", "value", "applied", "value_after")
-        assert sorted((tuple(r) for r in scan.collect()), key=repr) == fold
-
-
-def test_automatic_strategy_gives_the_same_rows(spark, tables):
-    cells = st.store_cells(spark, tables)
-    requests = st.mutations(spark, tables, "check_put")
-    cols = ["tbl", "row_key", "family", "qualifier", "ts", "seq", "value", "applied", "value_after"]
-    fold = C.conditional_update_auto(cells, requests).select(*cols)
-    scan = C.conditional_update_auto(cells, requests, fold_max=0).select(*cols)
-    assert sorted(fold.collect(), key=repr) == sorted(scan.collect(), key=repr)
+    cells, requests = st.store_cells(spark, folder), st.mutations(spark, folder, "check_put")
+    got = C.conditional_update(cells, requests, range_width=3).select(
+        "seq", "tbl", "row_key", "family", "qualifier", "applied", "value_after")
+    assert sorted(tuple(r) for r in got.collect()) == _check_and_put_by_hand(folder)
+    log = spark.read.parquet(f"{folder}/store_mutations.parquet")
+    applied = C.apply_mutations(cells, log, range_width=5).select("tbl", "row_key", "family", "qualifier", "ts", "seq", "value")
+    assert sorted((tuple(r) for r in applied.collect()), key=repr) == _replay_by_hand(folder)
