@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import (
     auctions,
+    delimited,
     flights,
     hourly,
     incidents,
@@ -25,7 +26,7 @@ from tessera.plans import (
     weather,
 )
 
-_MODULES = (auctions, flights, hourly, incidents, ledgers, models, ratings, routes, sensor_streams,
+_MODULES = (auctions, delimited, flights, hourly, incidents, ledgers, models, ratings, routes, sensor_streams,
             sensors, store, trade_files, trades, universities, voters, weather)
 
 # Helpers in the plan modules that are not jobs of their own.

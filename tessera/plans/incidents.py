@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import year_suffix
-from tessera.functions.registry import register_sql_function
+from tessera.functions.registry import register_pandas_function, register_sql_function
 from tessera.operators.relational import ranked_value_counts, repartition_by_key
 from tessera.session import fresh_path
 from tessera.sources.sinks import write_json, write_parquet
@@ -118,3 +118,39 @@ SELECT 'left', l.address, category, pddistrict FROM l LEFT JOIN r ON l.address =
 UNION ALL
 SELECT 'right', r.address, category, pddistrict FROM l RIGHT JOIN r ON l.address = r.address
 """
+
+
+def streets_of(address: str | None) -> list[str]:
+    """The streets that an address names: one for a block, two for a corner."""
+    parts = ((part.split("BLOCK OF ", 1)[-1]).strip() for part in (address or "").upper().split("/"))
+    return sorted(set(filter(None, parts)))
+
+
+def street_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences, incidents and the most frequent category per street, ranked by incidents.
+
+    The address function is Python, called from SQL on batches of addresses.
+    """
+    function = register_pandas_function(spark, "streets_of", lambda addresses: addresses.map(streets_of), "array<string>")
+    incidents(spark, tables_dir).select("address", "category", "incidentnum").createOrReplaceTempView("tessera_incidents")
+    # Places are counted over the different numbers of incidents, of which there are few.
+    return spark.sql(f"""
+        WITH placed AS (SELECT {function}(address) AS streets, category, incidentnum FROM tessera_incidents),
+        named AS (SELECT street, category, incidentnum FROM placed LATERAL VIEW explode(streets) AS street),
+        kinds AS (SELECT street, category, count(*) AS n FROM named GROUP BY street, category),
+        top AS (SELECT street, sum(n) AS offences, min(struct(-n, category)).category AS top_category FROM kinds GROUP BY street),
+        busy AS (SELECT street, count(DISTINCT incidentnum) AS incidents FROM named GROUP BY street),
+        sizes AS (SELECT incidents, count(*) AS streets FROM busy GROUP BY incidents),
+        places AS (SELECT incidents, 1 + sum(streets) OVER (ORDER BY incidents DESC) - streets AS place FROM sizes)
+        SELECT street, offences, incidents, top_category, place FROM top JOIN busy USING (street) JOIN places USING (incidents)""")
+
+
+STREET_INCIDENTS_SQL = r"""
+WITH named AS (SELECT DISTINCT n, category, incidentnum,
+    trim(regexp_replace(part, '^.*?BLOCK OF ', ''), ' ' || chr(9) || chr(10) || chr(13)) AS street
+  FROM (SELECT row_number() OVER () AS n, category, incidentnum, unnest(string_split(upper(address), '/')) AS part FROM incidents)),
+kinds AS (SELECT street, category, count(*) AS c FROM named WHERE street <> '' GROUP BY 1, 2),
+top AS (SELECT street, category, row_number() OVER (PARTITION BY street ORDER BY c DESC, category) AS r FROM kinds),
+totals AS (SELECT street, count(*) AS offences, count(DISTINCT incidentnum) AS incidents FROM named WHERE street <> '' GROUP BY street)
+SELECT t.street, offences, incidents, category AS top_category, rank() OVER (ORDER BY incidents DESC) AS place
+FROM totals t JOIN top ON top.street = t.street AND r = 1"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.pipe import PYTHON, pipe_rows
 from tessera.operators.relational import lookup_join
 from tessera.operators.stats import group_stats, population_moments
 from tessera.sources.tables import read_table
@@ -138,3 +139,30 @@ SELECT p.resid, p.vendor, s.last_service, count(r.day) AS readings, count(*) FIL
 FROM pumps p LEFT JOIN s ON p.resid = s.resid
 LEFT JOIN r ON r.resid = p.resid AND r.day IS NOT NULL AND (s.last_service IS NULL OR r.day > s.last_service)
 GROUP BY p.resid, p.vendor, s.last_service"""
+
+
+# The program that sums up visits, run with the executors' Python from their installed package.
+HISTORY_COMMAND = (PYTHON, "-m", "tessera.plans.programs.service_history")
+
+
+def service_history_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pump its visits, unsigned visits, longest gap and last visit, by a program that reads text lines.
+
+    The program gets each pump's visits in order of date and keeps only running values.
+    """
+    visits = read_table(spark, tables_dir, "pump_maintenance").select(
+        "resid", us_date("event_date").alias("day"), "technician", "description")
+    schema = ("resid string, visits bigint, unsigned bigint, longest_gap int, last_visit date, last_technician string, "
+              "last_description string")
+    return pipe_rows(spark, visits, HISTORY_COMMAND, schema, key=["resid"], order=["day"])
+
+
+SERVICE_HISTORY_SQL = """
+WITH v AS (SELECT resid, technician, description, try_strptime(event_date, '%m/%d/%y')::DATE AS day FROM pump_maintenance),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY resid ORDER BY day) AS gap FROM v WHERE day IS NOT NULL),
+last AS (SELECT *, row_number() OVER (PARTITION BY resid ORDER BY day DESC, description DESC NULLS LAST, technician DESC NULLS LAST) AS n
+         FROM v WHERE day IS NOT NULL)
+SELECT v.resid, count(*) AS visits, count(*) FILTER (WHERE v.technician IS NULL) AS unsigned,
+       (SELECT max(gap) FROM g WHERE g.resid = v.resid)::INTEGER AS longest_gap, l.day AS last_visit,
+       l.technician AS last_technician, l.description AS last_description
+FROM v LEFT JOIN last l ON l.resid = v.resid AND l.n = 1 GROUP BY v.resid, l.day, l.technician, l.description"""

@@ -295,6 +295,23 @@ def apply_store_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, result, "store-applied")
 
 
+def latest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Columns whose latest value differs between two states of a store, with both values."""
+    keys = C.column_keys(before)
+    old = C.latest_cells(before).select(*keys, F.col("value").alias("old_value"), F.lit(True).alias("_old"))
+    new = C.latest_cells(after).select(*keys, F.col("value").alias("new_value"), F.lit(True).alias("_new"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    same = F.col("_old") & F.col("_new") & F.col("old_value").eqNullSafe(F.col("new_value"))
+    return old.join(new, keys, "full").where(~F.coalesce(same, F.lit(False))).select(
+        *keys, change.alias("change"), "old_value", "new_value")
+
+
+def store_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the mutation log changed in the store, column by column, published as a table."""
+    changes = latest_changes(store_cells(spark, tables_dir), apply_store_mutations(spark, tables_dir))
+    return spark.read.parquet(write_parquet(changes, fresh_path(spark, "store-changes")))
+
+
 def cart_stock_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, what open carts ask for against the stock on hand, to see which orders can't be filled.
 

@@ -277,3 +277,42 @@ TALL_SYMBOL_MEAN_PRICE_SQL = f"""WITH {_COLLAPSED_CTE}
 SELECT 'QVTX' AS prefix, count(*) AS trades,
        avg(CAST(round(CAST(price AS DOUBLE) * 100.0) AS BIGINT)) AS mean_price_cents
 FROM collapsed WHERE starts_with(symbol || '_', 'QVTX')"""
+
+
+HOUR_MS = 3_600_000
+
+
+def hourly_moves(trades_df: DataFrame) -> DataFrame:
+    """``symbol``, ``hour`` (since 1970, UTC) and ``move``, the price relative to the hour before, less 1.
+
+    The price of an hour is that of its latest trade, the lowest of several.  Hours
+    after one without trades, or with a price of 0, have no move.
+    """
+    last = F.max_by(F.col("price").cast("double"), F.struct("time_ms", -F.col("price").cast("double")))
+    prices = trades_df.groupBy("symbol", F.floor(F.col("time_ms") / F.lit(HOUR_MS)).alias("hour")).agg(last.alias("price"))
+    before = prices.select("symbol", (F.col("hour") + 1).alias("hour"), F.col("price").alias("before"))
+    return prices.join(before, ["symbol", "hour"]).where("before != 0").select(
+        "symbol", "hour", (F.col("price") / F.col("before") - 1).alias("move"))
+
+
+def symbol_co_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the hourly price moves of every two symbols that have moves in the same hour.
+
+    Trades are first reduced to one price per symbol and hour.
+    """
+    moves = hourly_moves(read_table(spark, tables_dir, "trades"))
+    a = moves.select(F.col("symbol").alias("symbol_a"), "hour", F.col("move").alias("x"))
+    b = moves.select(F.col("symbol").alias("symbol_b"), "hour", F.col("move").alias("y"))
+    vary = (F.min("x") != F.max("x")) & (F.min("y") != F.max("y"))
+    return a.join(b, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("hours"), F.when(vary, F.corr("x", "y")).alias("correlation"))
+
+
+SYMBOL_CO_MOVEMENT_SQL = """
+WITH p AS (SELECT symbol, time_ms // 3600000 AS hour, price::DOUBLE AS price,
+                  row_number() OVER (PARTITION BY symbol, time_ms // 3600000 ORDER BY time_ms DESC, price) AS n FROM trades),
+m AS (SELECT a.symbol, a.hour, a.price / b.price - 1 AS move FROM p a JOIN p b
+      ON a.symbol = b.symbol AND a.hour = b.hour + 1 AND a.n = 1 AND b.n = 1 AND b.price <> 0)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+       CASE WHEN min(a.move) <> max(a.move) AND min(b.move) <> max(b.move) THEN corr(a.move, b.move) END AS correlation
+FROM m a JOIN m b ON a.hour = b.hour AND a.symbol < b.symbol GROUP BY 1, 2"""

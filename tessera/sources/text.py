@@ -16,8 +16,13 @@ of a file starts no further line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
+
+from tessera.functions import decimal_text, int_text
 
 LF = "\n"
 CR = "\r"
@@ -46,7 +51,13 @@ def read_binary_files(spark: SparkSession, folder: str, glob: str | None = None)
 
 
 def decode_text(content: Column, encoding: str = "UTF-8") -> Column:
-    """Binary file content to text.  ``UTF-16`` honours a byte-order mark."""
+    """Binary file content to text.  ``UTF-16`` honours a byte-order mark.
+
+    Bytes that are not UTF-8 become replacement characters, so that one such byte
+    costs at most its line.
+    """
+    if encoding == "UTF-8":
+        return F.make_valid_utf8(content.cast("string"))
     return F.decode(content, encoding)
 
 
@@ -126,23 +137,32 @@ def read_double_colon(spark: SparkSession, folder: str, arity: int, names: list[
     return split_records(read_text_lines(spark, folder), "::", arity, names)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
-                   null_value: str | None = None, header: bool = False,
-                   mode: str = "PERMISSIVE") -> DataFrame:
-    """Delimited text to typed rows under an explicit schema.
+def parse_delimited(lines: DataFrame, schema: str, sep: str = ",", nulls: Sequence[str] = ("", "NULL")) -> DataFrame:
+    """Lines split at ``sep`` into the typed columns of ``schema``, bad ones marked.
 
-    No quoting or escaping is applied (the inputs never quote), ``null_value``
-    is the source's missing-value marker (``NULL``, ``-``, empty), and records
-    may end in LF, CRLF or a bare CR.  ``mode`` chooses what a malformed value
-    does: ``PERMISSIVE`` gives null, ``DROPMALFORMED`` drops the record and
-    ``FAILFAST`` stops the job.  A bare ``count()`` parses no columns, so it
-    counts malformed records too; count after selecting the columns.
+    No quoting or escaping is applied.  A field that is one of ``nulls`` is null.  A line
+    is ``rejected`` if it has another number of fields, or a number column holds
+    anything but a decimal number of its type, white space around it aside; its typed
+    columns are then null where they can't be read.  ``nulls`` counts the null fields.
+    The other columns of ``lines`` stay.
     """
-    reader = (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
-              .option("quote", "\u0000").option("escape", "\u0000").option("mode", mode))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+    import re
+
+    types = StructType.fromDDL(schema)
+    fields = F.split(F.col("line"), re.escape(sep), -1)
+    texts = [F.try_element_at(fields, F.lit(i + 1)) for i in range(len(types))]
+    texts = [F.when(~text.isin(*nulls), text) for text in texts]
+    rejected, typed = F.size(fields) != len(types), []
+    for field, text in zip(types, texts):
+        if field.dataType == StringType():
+            typed.append(text.alias(field.name))
+            continue
+        read = int_text if isinstance(field.dataType, IntegralType) else decimal_text
+        number = read(F.regexp_replace(text, r"^\s+|\s+$", ""), field.dataType.simpleString())
+        rejected = rejected | (text.isNotNull() & number.isNull())
+        typed.append(number.alias(field.name))
+    missing = sum((text.isNull().cast("int") for text in texts), F.lit(0))
+    return lines.select("*", *typed, rejected.alias("rejected"), missing.alias("nulls"))
 
 
 def whitespace_fields(lines: DataFrame, positions: dict, null_marker: str | None = None) -> DataFrame:

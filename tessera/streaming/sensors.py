@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import cells as C
 from tessera.operators.relational import broadcast_if_small, stream_lookup_join
 from tessera.operators.stats import group_stats
+from tessera.sources.text import decode_text
 
 SENSOR_SCHEMA = ("resid string, date string, time string, hz double, disp double, flo double, "
                  "sedppm double, psi double, chlppm double, arrival_ts timestamp")
@@ -140,7 +141,7 @@ def text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | No
 
 def file_lines(files: DataFrame) -> DataFrame:
     """``path`` and ``line`` of a stream of whole files (``path``, ``content``)."""
-    lines = F.split(F.regexp_replace(F.decode("content", "UTF-8"), r"\n\z", ""), "\n", -1)
+    lines = F.split(F.regexp_replace(decode_text(F.col("content")), r"\n\z", ""), "\n", -1)
     return files.select("path", F.explode(lines).alias("line"))
 
 

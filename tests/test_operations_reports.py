@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import flights, sensors, store, trade_files
+from tessera.plans import delimited, flights, incidents, sensors, store, trade_files, trades
 from tests.oracle import assert_same_rows
 
 CASES = [(flights.missed_connections, flights.MISSED_CONNECTIONS_SQL), (sensors.alerts_since_service, sensors.ALERTS_SINCE_SERVICE_SQL),
-         (store.cart_stock_check, store.CART_STOCK_CHECK_SQL)]
+         (store.cart_stock_check, store.CART_STOCK_CHECK_SQL),
+         (delimited.delimited_files_load, delimited.DELIMITED_FILES_LOAD_SQL),
+         (sensors.service_history_by_program, sensors.SERVICE_HISTORY_SQL),
+         (incidents.street_incidents, incidents.STREET_INCIDENTS_SQL), (trades.symbol_co_movement, trades.SYMBOL_CO_MOVEMENT_SQL)]
 
 
 @pytest.mark.parametrize("which", ["tables", "tables_odd"])
@@ -26,3 +29,20 @@ def test_trade_tape_holds_every_trade_in_order(spark, tables):
                       "OR length(time_key) != 19 OR length(reverse_key) != 19").count() == 0
     cents = stored.select("symbol", F.round(F.col("price").cast("double") * 100).cast("bigint").alias("price_cents"), "volume", "time_ms")
     assert tape.where("source = 'table'").select(cents.columns).exceptAll(cents).count() == 0
+
+
+@pytest.mark.parametrize("which", ["tables", "tables_odd"])
+def test_changes_lead_from_the_old_store_to_the_new(spark, request, which):
+    folder = request.getfixturevalue(which)
+    keys = ["tbl", "row_key", "family", "qualifier"]
+    before, after = ({tuple(r[k] for k in keys): r["value"] for r in store.C.latest_cells(cells).collect()}
+                     for cells in (store.store_cells(spark, folder), store.apply_store_mutations(spark, folder)))
+    changes = store.store_changes(spark, folder).collect()
+    for row in changes:
+        column = tuple(row[k] for k in keys)
+        assert row["old_value"] == before.get(column) and row["old_value"] != row["new_value"]
+        assert row["change"] == ("added" if column not in before else "removed" if column not in after else "changed")
+        before[column] = row["new_value"]
+        if row["change"] == "removed":
+            del before[column]
+    assert before == after and {r["change"] for r in changes} == {"added", "removed", "changed"}

@@ -92,19 +92,17 @@ def test_university_records_from_folder(spark, tables):
     assert spark.read.parquet(out).collect()[0].records == len(ref.university_pairs(tables))
 
 
-def test_read_delimited_with_bare_cr_and_null_marker(spark):
+def test_delimited_lines_with_bare_cr_and_null_marker(spark):
     folder = _scratch()
-    # Made-up wind records for the test: bare CR endings, a NULL marker, a bad number.
+    # Made-up wind records for the test: bare CR endings, a NULL marker, bad numbers, a missing field, padding.
     with open(os.path.join(folder, "wind.csv"), "w", newline="") as fh:
-        fh.write("1971,jan,26.2\r1971,feb,NULL\rx,mar,4.5\r1972,apr,oops\r")
-    df = T.read_delimited(spark, folder, "year int, month string, knots float", null_value="NULL")
-    rows = [tuple(r) for r in df.collect()]
-    assert rows[0][:2] == (1971, "jan") and rows[0][2] == pytest.approx(26.2)
-    assert rows[1] == (1971, "feb", None)
-    assert rows[2][0] is None and rows[3][2] is None
-    dropped = T.read_delimited(spark, folder, "year int, month string, knots float",
-                               null_value="NULL", mode="DROPMALFORMED")
-    assert len(dropped.collect()) == 2
+        fh.write("1971,jan,26.2\r1971,feb,NULL\rx,mar,4.5\r1972,apr,oops\r1973,may\r 1974 , jun, 1.5 \r99999999999,jul,1\r")
+    df = T.parse_delimited(T.read_text_lines(spark, folder, T.CR), "year int, month string, knots float")
+    rows = [tuple(r) for r in df.select("year", "month", "knots", "rejected", "nulls").collect()]
+    assert rows[0][:2] == (1971, "jan") and rows[0][2] == pytest.approx(26.2) and not rows[0][3]
+    assert rows[1] == (1971, "feb", None, False, 1)
+    assert rows[2][0] is None and rows[3][2] is None and [r[3] for r in rows] == [False, False, True, True, True, False, True]
+    assert rows[5][:3] == (1974, " jun", 1.5)
 
 
 def test_external_temperature_table_reads_in_place(spark, tables):
@@ -162,6 +160,21 @@ def test_failing_program_fails_the_job(spark):
         pipe_rows(spark, df, ["{python}", "-c", "import sys; sys.exit(3)"], "k string").collect()
 
 
+def test_rows_that_break_off_fail_the_job(spark):
+    # The program would take the first rows for all of them and end well.
+    broken = F.when(F.col("id") < 20000, F.col("id")).otherwise(F.raise_error(F.lit("no more rows")).cast("long"))
+    df = spark.range(0, 30000, 1, 1).select(broken.alias("n"))
+    with pytest.raises(Exception, match="broke off|no more rows"):
+        pipe_rows(spark, df, ["cat"], "n long").collect()
+
+
+def test_any_text_and_nulls_come_back_from_a_program(spark):
+    # Made-up texts with everything that lines of fields could confuse.
+    rows = [("k", None, 5), ("a\tb", "c\nd\r\ne", None), ("\\N", "\\t\\", 0), ("", '"quoted"', -1), (None, "\u2028é", 2), ("null", "\\\\N", 3)]
+    df = spark.createDataFrame(rows, "a string, b string, n int")
+    assert sorted(map(tuple, pipe_rows(spark, df, ["cat"], "a string, b string, n int").collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_key_ranges_follow_unsigned_byte_order(spark):
     # Made-up row keys for the test: capitals, lower case, digits and non-ASCII text.
     keys = ["Zed", "alma", "i", "iz", "hank", "p", "pé", "quinn", "é", "123", "Ö"]
