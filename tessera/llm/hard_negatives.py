@@ -124,13 +124,12 @@ def negatives_in_block(rows: pa.Table, anchors: pa.Table, k: int, lowest: int, h
         low, high = bounds.visit(i)
         other = labels != label
         for place, positive in enumerate(positives):
-            start, end = positive * lowest / 100, positive * highest / 100
+            start, end = positive * lowest, positive * highest
             if start > end:
                 continue
-            sure = other & (low >= start) & (high <= end)
-            reach = max(start, _kth_highest(low[sure], k))
-            places, scores = bounds.score(i, other & (high >= reach) & (low <= end))
-            inside = (100 * scores >= lowest * positive) & (100 * scores <= highest * positive)
+            sure = other & (100 * low >= start) & (100 * high <= end)
+            places, scores = bounds.score(i, other & (100 * high >= start) & (100 * low <= end) & (high >= _kth_highest(low[sure], k)))
+            inside = (100 * scores >= start) & (100 * scores <= end)
             places, scores = places[inside], scores[inside]
             best = _best(places, scores, ids, k)
             found.append((np.full(len(best), anchor), np.full(len(best), place, np.int32), ids[places[best]], scores[best]))
