@@ -22,10 +22,7 @@ TREE_TEST_FRACTION = 0.3
 TREE_SPLIT_SEED = 23
 TREE_DEPTH = 9
 TREE_BINS = 7000
-# Depths and least rows per leaf to choose from, the smallest tree first.
-TREE_SIZES = ((1, 1), (3, 10), (5, 50), (TREE_DEPTH, 10))
-TREE_CHECK_FRACTION = 0.25
-TREE_CHECK_SEED = 31
+TREE_FOLD_SEED = 31
 FEATURES = ("dofm0", "dofw0", "crsdep", "crsarr", "carrier_index", "crselapsedtime",
             "origin_index", "dest_index")
 CATEGORICAL = (0, 1, 4, 6, 7)
@@ -103,40 +100,27 @@ def _tree_input(split: DataFrame) -> DataFrame:
     return M.assemble(model.transform(split).select("label", "split", *cols), FEATURES)
 
 
-def train_delay_tree(train: DataFrame, depth: int = TREE_DEPTH, leaf_rows: int = 1):
-    """Two-class tree: Gini impurity and up to 7000 bins."""
+def grow_delay_tree(train: DataFrame):
+    """Two-class tree: Gini impurity, depth up to 9 and up to 7000 bins."""
     from pyspark.ml.classification import DecisionTreeClassifier
 
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", impurity="gini", maxDepth=depth,
-                                  minInstancesPerNode=leaf_rows, maxBins=TREE_BINS, seed=0)
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", impurity="gini", maxDepth=TREE_DEPTH,
+                                  maxBins=TREE_BINS, seed=0)
     return tree.fit(train)
 
 
-def tree_size(train: DataFrame) -> tuple[int, int]:
-    """Depth and least rows per leaf that err least on a held-out quarter of the training rows."""
-    parts = M.hash_split(train.drop("split"), TREE_CHECK_FRACTION, TREE_CHECK_SEED, cols=["label", "features"])
-    fit, check = (parts.where(F.col("split") == part) for part in ("train", "test"))
-    if not fit.limit(1).count():
-        return TREE_SIZES[0]
-
-    def errors(size: tuple[int, int]) -> int:
-        return M.classification_errors(train_delay_tree(fit, *size).transform(check)).first()["wrong"]
-
-    return min(TREE_SIZES, key=errors)
-
-
 def delay_tree_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the delay tree on 70% of the rebalanced data; count errors on the rest.
 
     The rebalancing precedes the split, so the test part is rebalanced too.  The
-    tree's size is chosen within the training part.  The learned rules are printed
+    tree is pruned by what the training part tells.  The learned rules are printed
     and logged, and the model is saved.
     """
     rows = downsample(delay_rows(read_table(spark, tables_dir, "flights")))
     shared_dir(spark)
     vec = _tree_input(M.hash_split(rows, TREE_TEST_FRACTION, TREE_SPLIT_SEED, cols=["label", *FEATURES])).checkpoint()
     train = vec.where(F.col("split") == "train")
-    model = train_delay_tree(train, *tree_size(train))
+    model = M.fit_pruned(train, grow_delay_tree, TREE_FOLD_SEED)
     log.info("delay tree rules:\n%s", model.toDebugString)
     print(model.toDebugString)
     model.write().save(fresh_path(spark, "delay-tree"))

@@ -53,6 +53,25 @@ def test_delay_tree_beats_the_rarer_label_share(spark, tables_large):
     assert row.wrong_rate < rarer
 
 
+def test_pruning_keeps_what_the_label_depends_on(spark):
+    """Made-up rows: the label follows one feature and is often wrong, which a deep tree learns by heart."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    noise = F.when(mo.M.row_uniform(["id"], 1) < 0.2, 1.0).otherwise(0.0)
+    rows = spark.range(3000).withColumn("x", F.pmod("id", F.lit(10)).cast("double")).withColumn(
+        "y", F.pmod(F.xxhash64("id"), F.lit(1000)).cast("double")).withColumn(
+        "label", F.abs(F.when(F.col("x") < 4, 1.0).otherwise(0.0) - noise))
+    rows = mo.M.assemble(rows, ["x", "y"]).checkpoint()
+    fit = DecisionTreeClassifier(maxDepth=8, seed=0).fit
+    whole = mo.M.PrunableTree(spark, fit(rows))
+    assert whole.model.numNodes > 100 and max(whole.strengths) == whole.strengths[0]
+    for strength in (0.0, whole.strengths[0] / 2, 1.0):
+        model = whole.pruned(strength)
+        wrong = model.transform(rows).where("prediction != label").count()
+        assert [wrong] == whole.errors(rows, [strength])
+    assert model.numNodes == 1 and mo.M.fit_pruned(rows, fit, 5).toDebugString.count("Predict") == 2
+
+
 def test_ratings_split_is_repeatable_and_sized(spark, tables):
     split = mo.ratings_split(spark, tables)
     total = split.count()
