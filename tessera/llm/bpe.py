@@ -2,18 +2,19 @@
 
 A rolling hash over the last 16 bytes cuts each text where its content says so,
 so a passage that many documents hold falls into the same chunks wherever it
-stands.  What lies between cuts is encoded once and looked up afterwards.  The
-tokens next to a cut depend on both sides, so each join is encoded again over a
-window that widens to the nearest places where no token can cross and none
-depends on what lies beyond: a single space between two visible characters,
-where the pre-tokeniser always starts a new piece.  The parts put together are
-exactly the encoding of the whole text.
+stands.  Each chunk is encoded once and looked up afterwards.  Near its ends the
+ids may be wrong, since tokens there depend on what lies beyond the cut.  So every
+join is encoded again, over a window that grows until it agrees with the ids of the
+chunks on both sides: at white space after a visible character, where a new piece of
+text begins for the tokeniser whatever stands around it.  A chunk without such a
+place becomes part of the window.  The result is exactly the encoding of the whole text.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,8 +38,13 @@ CHUNK_BYTES = 1024
 #: Bytes of text and ids that a task remembers in each of its two generations.
 REMEMBERED_BYTES = 48 << 20
 
+#: Longer runs of white space go around the split pattern, which would run out of memory on them.
+LONG_BLANK = 100_000
+
 _MIX = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
-_VISIBLE = np.array([0x21 <= b <= 0x7E for b in range(256)])
+_BLANK = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20])
+# All white space there is, as the split pattern knows it.
+_LONG_RUN = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{%d,}" % LONG_BLANK)
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -57,56 +63,100 @@ def _load(ranks_file: bytes) -> tuple[tiktoken.Encoding, pa.Array, pa.Array]:
     return encoding, pa.array(tokens, pa.large_binary()), pa.array([b"%d," % i for i in range(len(tokens))], pa.large_binary())
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text of any kind and length."""
+    if len(text) < LONG_BLANK:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    parts, start = [], 0
+    for run in _LONG_RUN.finditer(text):
+        # The last character of a run belongs to the word after it, if there is one.
+        end = run.end() if run.end() == len(text) or text.startswith(END_OF_TEXT, run.end()) else run.end() - 1
+        parts += [encoding.encode_to_numpy(text[start:run.start()], allowed_special="all"),
+                  np.array(encoding._encode_single_piece(text[run.start():end]), dtype=np.uint32)]
+        start = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], allowed_special="all")])
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Positions at which a hash of the 16 bytes before them has its top bits clear."""
+    """Positions at which a hash of the 16 bytes before them has its top bits clear, moved to the next character."""
     if len(data) < 16:
         return np.empty(0, dtype=np.int64)
     hashes = _MIX[data]
     for width in (1, 2, 4, 8):
         hashes = hashes[width:] + (hashes[:-width] << np.uint32(width))
-    return np.flatnonzero(hashes < np.uint32((1 << 32) // CHUNK_BYTES)) + 16
-
-
-def segments(text: bytes) -> list[bytes]:
-    """Consecutive parts of a text whose encodings put together are that of the whole."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    cuts = _cuts(data)
-    if not len(cuts):
-        return [text]
-    safe = np.flatnonzero((data[1:-1] == 32) & _VISIBLE[data[:-2]] & _VISIBLE[data[2:]]) + 1
-    safe = np.concatenate([[0], safe, [len(data)]])
-    after = np.searchsorted(safe, cuts, "right")
-    edges = np.unique(np.concatenate([[0], safe[after - 1], safe[np.minimum(after, len(safe) - 1)], [len(data)]]))
-    edges = edges.tolist()
+    cuts = np.flatnonzero(hashes < np.uint32((1 << 32) // CHUNK_BYTES)) + 16
+    for _ in range(3):
+        cuts = cuts[cuts < len(data)]
+        cuts = cuts + ((data[cuts] & 0xC0) == 0x80)
+    return np.unique(cuts[cuts < len(data)])
+
+
+def chunks(text: bytes) -> list[bytes]:
+    """The text in parts, cut where its content says so."""
+    edges = [0, *_cuts(np.frombuffer(text, dtype=np.uint8)).tolist(), len(text)]
     return [text[a:b] for a, b in zip(edges, edges[1:])]
 
 
+def _sure_starts(data: np.ndarray) -> np.ndarray:
+    """Places where a piece begins in any text around them: white space after a character that is none.
+
+    Of characters beyond ASCII, those of two bytes from U+0400 and of three from U+4000 are taken as such.
+    """
+    visible = (data < 0x80) & ~_BLANK[data]
+    visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xD0) & (data[:-1] < 0xE0)
+    visible[2:] |= (data[2:] >= 0x80) & (data[:-2] >= 0xE4) & (data[:-2] < 0xEE)
+    return np.flatnonzero(_BLANK[data[1:]] & visible[:-1]) + 1
+
+
 class ChunkEncoder:
-    """Encodes texts to ids, each repeated segment only once while it is remembered."""
+    """Encodes texts to ids, each repeated chunk only once while it is remembered."""
 
     def __init__(self, ranks_file: bytes):
         self.encoding, self.token_bytes, self.decimals = _load(ranks_file)
-        self.recent: dict[bytes, np.ndarray] = {}
-        self.older: dict[bytes, np.ndarray] = {}
+        self.token_sizes = pc.binary_length(self.token_bytes).to_numpy()
+        self.recent: dict[bytes, tuple] = {}
+        self.older: dict[bytes, tuple] = {}
         self.size = 0
 
-    def _ids(self, part: bytes) -> np.ndarray:
-        ids = self.recent.get(part)
-        if ids is None:
-            ids = self.older.get(part)
-            if ids is None:
-                ids = self.encoding.encode_to_numpy(part.decode(), allowed_special="all")
+    def _remembered(self, part: bytes, whole: bool) -> tuple[int, int, np.ndarray]:
+        """Start, end and ids of a chunk without its unsure ends, or of all of it."""
+        found = self.recent.get(part)
+        if found is None:
+            found = self.older.get(part)
+            if found is None:
+                found = self._whole(part) if whole else self._settled(part)
             if self.size > REMEMBERED_BYTES:
                 self.older, self.recent, self.size = self.recent, {}, 0
-            self.recent[part] = ids
-            self.size += len(part) + ids.nbytes + 200
-        return ids
+            self.recent[part] = found
+            self.size += len(part) + found[2].nbytes + 300
+        return found
+
+    def _whole(self, part: bytes) -> tuple[int, int, np.ndarray]:
+        return 0, len(part), encode_text(self.encoding, part.decode())
+
+    def _settled(self, part: bytes) -> tuple[int, int, np.ndarray]:
+        sure = _sure_starts(np.frombuffer(part, dtype=np.uint8))
+        if len(sure) < 2:
+            return 0, 0, np.empty(0, dtype=np.uint32)
+        ids = self._whole(part)[2]
+        first, last = np.searchsorted(np.cumsum(self.token_sizes[ids]), sure[[0, -1]]) + 1
+        return int(sure[0]), int(sure[-1]), ids[first:last]
 
     def encode(self, text: bytes) -> np.ndarray:
         if not text:
             return np.empty(0, dtype=np.uint32)
-        parts = [self._ids(part) for part in segments(text)]
-        return parts[0] if len(parts) == 1 else np.concatenate(parts)
+        parts = chunks(text)
+        if len(parts) == 1:
+            return self._remembered(text, whole=True)[2]
+        found, start, settled = [], 0, 0
+        for part in parts:
+            first, last, ids = self._remembered(part, whole=False)
+            if last:
+                # The join: from the last sure place before this chunk to the first one in it.
+                found += [self._whole(text[settled:start + first])[2], ids]
+                settled = start + last
+            start += len(part)
+        return np.concatenate([*found, self._whole(text[settled:])[2]])
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self._joined(self.token_bytes, ids)

@@ -3,22 +3,24 @@
 Totals by source, language and tokeniser version are sums, so a change needs only
 its difference: an insert adds a document's tokens, a delete takes them away, a
 revision does both.  Each batch of changes is summed to one row per group and
-committed as one file under the batch's id.  A batch that is committed again,
-after a failure or by mistake, counts once.
+committed as one file under the batch's id.  The first complete commit of an id
+counts; what is committed under it later, after a failure or by mistake, changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.bpe import _load, read_vocabulary
+from tessera.llm.bpe import _load, encode_text, read_vocabulary
 from tessera.llm.common import utf8, written
 from tessera.session import fresh_path, ship_package
 from tessera.sources.tables import read_table
@@ -38,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _load(ranks.value)[0]
         for batch in batches:
-            counts = np.fromiter((len(encoding.encode_to_numpy(t.decode(), allowed_special="all"))
+            counts = np.fromiter((len(encode_text(encoding, t.decode()))
                                   for t in utf8(batch.column(batch.num_columns - 1))), np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts)], names=schema.names)
 
@@ -69,15 +71,27 @@ def commit_batch(changes: DataFrame, store: str, batch_id: int) -> None:
     The differences, a row per group, go into a single file, which appears whole
     or not at all.
     """
-    target = f"{store}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    target = f"{store}/batch_id={int(batch_id)}/attempt={time.time_ns():020d}-{uuid.uuid4().hex}"
     signed_totals(changes).coalesce(1).write.parquet(target)
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
-    """Current documents and tokens per group, each batch counted once; emptied groups are left out."""
-    batches = spark.read.parquet(store)
-    chosen = batches.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return (batches.join(chosen, ["batch_id", "attempt"]).groupBy(*GROUP)
+    """Current documents and tokens per group, by the first commit of each batch; emptied groups are left out.
+
+    A store without batches has no groups.
+    """
+    schema = ", ".join([*(f"{c} string" for c in GROUP), *(f"{c} long" for c in TOTALS), "batch_id long", "attempt string"])
+    try:
+        batches = spark.read.schema(schema).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        batches = spark.createDataFrame([], schema).withColumn("_metadata", F.struct(F.lit(None).alias("file_modification_time")))
+    batches = batches.withColumn("commit", F.struct("_metadata.file_modification_time", "attempt"))
+    # A row per group and commit: each batch is one small file.
+    first = batches.groupBy("batch_id").agg(F.min("commit").alias("commit")).select(
+        "batch_id", "commit.attempt")
+    return (batches.join(first, ["batch_id", "attempt"]).groupBy(*GROUP)
             .agg(*(F.sum(c).alias(c) for c in TOTALS)).where("n_docs != 0 OR n_tokens != 0"))
 
 

@@ -33,13 +33,26 @@ def test_parts_put_together_are_the_whole_encoding(encoder, reference, pieces, t
 
 
 def test_long_texts(encoder, reference):
-    for text in (prose(3, 20000), "ab" * 30000, " " * 5000 + "x", "日本語 " * 4000):
+    for text in (prose(3, 20000), "ab" * 30000, " " * 5000 + "x", "日本語 " * 4000, "Привет, мир. " * 3000):
         same(encoder, reference, text)
 
 
-def test_shared_passages_fall_into_the_same_segments():
+@pytest.mark.parametrize("blank", [" ", "\n", "\t", " \n", "\u3000"])
+def test_long_runs_of_white_space(encoder, reference, blank):
+    run = blank * 700_001
+    same(encoder, reference, run)
+    same(encoder, reference, f"one{run}two{run}<|endoftext|>{run}! {run}")
+
+
+def test_joins_are_right_wherever_texts_are_cut(encoder, reference, monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 8)
+    for seed in range(20):
+        same(bpe.ChunkEncoder(bpe.read_vocabulary()), reference, prose(seed, 80) + " don't\u00a0 Это\u2003так  日本 語<|endoftext|> \n\n x" * 5)
+
+
+def test_shared_passages_fall_into_the_same_chunks():
     passage = prose(9, 3000).encode()
-    a, b = (set(bpe.segments(start + passage)) for start in (b"One start. ", b"Quite another beginning, "))
+    a, b = (set(bpe.chunks(start + passage)) for start in (b"One start. ", b"Quite another beginning, "))
     assert len(a & b) > 0.8 * len(a)
 
 

@@ -19,6 +19,19 @@ def test_totals_follow_inserts_revisions_and_deletes(spark):
     assert set(map(tuple, token_counts.totals(spark, store).collect())) == want
 
 
+def test_the_first_commit_of_a_batch_counts(spark):
+    store = fresh_path(spark, "totals-test")
+    assert token_counts.totals(spark, store).count() == 0
+    for tokens in (10, 99, 5, 70):
+        token_counts.commit_batch(spark.createDataFrame([("insert", "a", "en", "v1", tokens, None)], CHANGES), store, 3)
+        assert [r["n_tokens"] for r in token_counts.totals(spark, store).collect()] == [10]
+
+
+def test_long_white_space_is_counted(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b")], "doc_id long, text string")
+    assert token_counts.count_tokens(docs).first()["n_tokens"] == 1_000_001
+
+
 def test_stored_documents_come_in_by_changes(spark, tables_small, monkeypatch):
     commits, commit = [], token_counts.commit_batch
 
