@@ -5,6 +5,11 @@ occurs, which works alike for all languages with little cost per byte.  A linear
 model is fitted by the non-negative risk of positive-unlabelled learning: the
 loss of unlabelled texts as negatives, less the share of it that positives among
 them cause, is never let below zero.  No document is taken as a known negative.
+
+With the squared loss this risk depends on the texts only through the means and
+products of their features.  These are summed up over all unlabelled texts where they
+lie, so none is left out and the sums are as large for any corpus.  The share of
+positives among the unlabelled texts is estimated too.
 """
 
 from __future__ import annotations
@@ -21,11 +26,12 @@ from tessera.llm.common import utf8
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-#: At most this many positives, and as many unlabelled texts, train the model.
+#: At most this many labelled positives are used; of unlabelled texts, all.
 SAMPLE_ROWS = 4000
-EPOCHS = 400
-LEARNING_RATE = 0.05
-DECAY = 1e-4
+#: Weight of the squared model weights, for standardised features.
+RIDGE = 0.05
+#: Steps into which scores are sorted to estimate the share of positives.
+SCORE_STEPS = 1000
 
 #: Characters with a class of their own; the others share one per kind.
 SINGLE = b" \n\t.,;:!?'\"()[]{}#*$%&|<>-_/=+@"
@@ -64,36 +70,116 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(rows @ self.weights + self.bias, -50, 50)))
 
 
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int = EPOCHS,
-        learning_rate: float = LEARNING_RATE) -> QualityModel:
-    """Minimise the non-negative risk with the logistic loss by Adam over all rows.
+@dataclass(frozen=True)
+class Moments:
+    """Number of texts, and the means of their features and of the products of every two."""
+
+    rows: int
+    means: np.ndarray
+    products: np.ndarray
+
+    def standardised(self, centre: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Means and products after shifting and scaling, with a last feature that is always 1."""
+        shift = np.outer(centre, self.means)
+        products = (self.products - shift - shift.T + np.outer(centre, centre)) / np.outer(spread, spread)
+        means = np.append((self.means - centre) / spread, 1.0)
+        return means, np.block([[products, means[:-1, None]], [means[None]]])
+
+
+def moments_of(rows: np.ndarray) -> Moments:
+    return Moments(len(rows), rows.mean(axis=0), rows.T @ rows / len(rows))
+
+
+def fit(positives: Moments, unlabelled: Moments, prior: float, ridge: float = RIDGE) -> QualityModel:
+    """Minimise the non-negative risk with the squared loss.
 
-    ``prior`` is the share of positives among the unlabelled rows.  When the part
-    of the risk that estimates the loss on negatives falls below zero, the step
-    goes up that part instead, which stops the model from fitting it further.
+    ``prior`` is the share of positives among the unlabelled texts.  Where the part of
+    the risk that estimates the loss on negatives would fall below zero, it gets the
+    greatest weight below one that keeps it from doing so.
     """
-    mean, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
-    p, u = (positives - mean) / spread, (unlabelled - mean) / spread
-    w, b = np.zeros(p.shape[1]), float(np.log(prior / (1 - prior)))
-    first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
-    for step in range(1, epochs + 1):
-        score_p, score_u = 1 / (1 + np.exp(-(p @ w + b))), 1 / (1 + np.exp(-(u @ w + b)))
-        # Mean losses as negatives, of the unlabelled rows and of the positives.
-        negative = -np.log(1 - score_u + 1e-12).mean() + prior * np.log(1 - score_p + 1e-12).mean()
-        pull_u, pull_p = score_u / len(u), prior * score_p / len(p)
-        down = np.append(u.T @ pull_u - p.T @ pull_p, pull_u.sum() - pull_p.sum())
-        if negative >= 0:
-            miss = prior * (score_p - 1) / len(p)
-            gradient = down + np.append(p.T @ miss, miss.sum())
-        else:
-            gradient = -down
-        gradient[:-1] += DECAY * w
-        first = 0.9 * first + 0.1 * gradient
-        second = 0.999 * second + 0.001 * gradient**2
-        move = learning_rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-        w, b = w - move[:-1], b - move[-1]
-    scaled = w / spread
-    return QualityModel(scaled, float(b - mean @ scaled))
+    centre = unlabelled.means
+    spread = np.sqrt(np.maximum(np.diag(unlabelled.products) - centre**2, 0)) + 0.01
+    (mean_p, product_p), (mean_u, product_u) = (m.standardised(centre, spread) for m in (positives, unlabelled))
+    penalty = np.diag(np.append(np.full(len(centre), ridge), 1e-9))
+
+    def solved(weight: float) -> tuple[np.ndarray, float]:
+        left = prior * (1 - weight) * product_p + weight * product_u + penalty
+        w = np.linalg.solve(left, prior * (1 + weight) * mean_p - weight * mean_u)
+        return w, (w @ product_u @ w + 2 * w @ mean_u + 1) - prior * (w @ product_p @ w + 2 * w @ mean_p + 1)
+
+    w, negative = solved(1.0)
+    if negative < 0:
+        low, high = 0.0, 1.0
+        for _ in range(12):
+            middle = (low + high) / 2
+            w, negative = solved(middle)
+            low, high = (middle, high) if negative >= 0 else (low, middle)
+        w, _ = solved(low)
+    # The model's value goes from -1 to 1; twice it, the curve of the score has the slope of the share it stands for.
+    scaled = 2 * w[:-1] / spread
+    return QualityModel(scaled, float(2 * w[-1] - centre @ scaled))
+
+
+def _sum_features(docs: DataFrame) -> Moments:
+    """Moments of all texts of ``docs``: every task adds up its own, then each part of the sums is put together."""
+    edges = list(range(0, CLASSES * CLASSES, CLASSES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, total, products = 0, np.zeros(CLASSES * CLASSES), np.zeros((CLASSES * CLASSES,) * 2)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                rows = np.array([features(t) for t in utf8(batch.column(0).slice(start, 1024))])
+                count, total = count + len(rows), total + rows.sum(axis=0)
+                products += rows.T @ rows
+        if count:
+            # The products are symmetric: from each row of blocks, those from the diagonal on.
+            parts = [np.append(total, count), *(products[a:a + CLASSES, a:].ravel() for a in edges)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(-1, len(edges)), pa.int32()),
+                                              pa.array([p.astype(np.float32).tobytes() for p in parts], pa.binary())], ["part", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, values in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(values, dtype=np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
+                                         ["part", "sums"])
+
+    shape = "part int, sums binary"
+    sums = {r["part"]: np.frombuffer(r["sums"]) for r in
+            docs.select("text").mapInArrow(run, shape).repartition("part").mapInArrow(add, shape).collect()}
+    if not sums:
+        return Moments(0, np.zeros(CLASSES * CLASSES), np.zeros((CLASSES * CLASSES,) * 2))
+    upper = np.zeros((CLASSES * CLASSES,) * 2)
+    for part, a in enumerate(edges):
+        upper[a:a + CLASSES, a:] = sums[part].reshape(CLASSES, -1)
+        upper[a:, a:a + CLASSES] = upper[a:a + CLASSES, a:].T
+    rows = sums[-1][-1]
+    return Moments(int(rows), sums[-1][:-1] / rows, upper / rows)
+
+
+def positive_share(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of positives among unlabelled texts, from how many of each reach a score.
+
+    Both are counts per score, lowest first; the positives must not have trained the
+    model that gave the scores.  Above any score, the unlabelled texts hold at least the
+    share's part of what the positives do.  The score counts where this bound, with the
+    chance error of both counts, is lowest.
+    """
+    reach_p, reach_u = (np.cumsum(c[::-1])[::-1] / c.sum() for c in (positives, unlabelled))
+    seen = reach_p > 0
+    error = sum(np.sqrt(np.log(40) / 2 / c.sum()) for c in (positives, unlabelled))
+    ratio = reach_u[seen] / reach_p[seen]
+    return float(ratio[np.argmin(ratio + error / reach_p[seen])])
+
+
+def _score_counts(docs: DataFrame, model: QualityModel) -> np.ndarray:
+    """How many texts of ``docs`` have each score, in steps."""
+    step = F.least(F.floor(F.col("quality_score") * SCORE_STEPS), F.lit(SCORE_STEPS - 1)).cast("int")
+    counts = np.zeros(SCORE_STEPS)
+    for row in score_documents(docs.select("text"), model).groupBy(step.alias("step")).count().collect():
+        counts[row["step"]] = row["count"]
+    return counts
 
 
 def _feature_rows(docs: DataFrame) -> np.ndarray:
@@ -109,25 +195,26 @@ def _feature_rows(docs: DataFrame) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on up to ``sample_rows`` positives of ``labels`` and as many texts of ``docs``.
+    """Fit on up to ``sample_rows`` positives of ``labels`` and all texts of ``docs``.
 
     ``labels`` holds ``doc_id`` and ``quality`` of the rows that may be learned
-    from.  The prior is the share of positives among them.  The samples are the
-    rows of smallest hashed id, so reruns agree.  Without positives or texts the
-    model scores everything by the prior (by 1 without labels, which rejects nothing).
+    from; only those of quality 1 are used.  They are the rows of smallest hashed id,
+    so reruns agree.  Without positives or texts the model rejects nothing.
     """
     ship_package(docs.sparkSession)
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
-    row = known.agg(F.avg("quality")).first()
-    prior = min(max(float(1.0 if row[0] is None else row[0]), 0.02), 0.98)
-    order = (F.xxhash64("doc_id"), "doc_id")
-    positives = known.where("quality = 1").select("doc_id").distinct().orderBy(*order).limit(sample_rows)
-    anything = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(*order).limit(sample_rows)
-    # Both id lists are bounded by sample_rows, so they are sent to the scan of the texts.
-    p, u = (_feature_rows(docs.join(F.broadcast(ids), "doc_id", "left_semi")) for ids in (positives, anything))
-    if not len(p) or not len(u):
-        return QualityModel(np.zeros(CLASSES * CLASSES), float(np.log(prior / (1 - prior))))
-    return fit(p, u, prior)
+    known = labels.where("doc_id IS NOT NULL AND quality = 1").select("doc_id").distinct()
+    trusted = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    # The ids are bounded by sample_rows, so they are sent to the scan of the texts.
+    positives = _feature_rows(docs.join(F.broadcast(trusted), "doc_id", "left_semi"))
+    unlabelled = _sum_features(docs)
+    if not len(positives) or not unlabelled.rows:
+        return QualityModel(np.zeros(CLASSES * CLASSES), 50.0)
+    # Half of the positives train a first model, the others are scored by it.
+    first, others = positives[::2], positives[1::2] if len(positives) > 1 else positives
+    model = fit(moments_of(first), unlabelled, 0.5)
+    steps = np.minimum(model.score(others) * SCORE_STEPS, SCORE_STEPS - 1).astype(int)
+    share = positive_share(np.bincount(steps, minlength=SCORE_STEPS), _score_counts(docs, model))
+    return fit(moments_of(positives), unlabelled, min(max(share, 0.02), 0.98))
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

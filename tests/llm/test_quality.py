@@ -1,6 +1,8 @@
 import os
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import quality_classifier, quality_rules
 from tests.conftest import data_root
@@ -17,6 +19,35 @@ def test_scores_tell_held_out_labels_apart(spark):
     assert rows[rows["quality"] == 1]["predicted"].mean() > 0.98
 
 
+def test_positive_labels_are_enough(spark):
+    """Without any label of a poor text, most poor texts are still told from the good ones."""
+    folder = os.path.join(data_root(), "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = quality_classifier.held_out()
+    model = quality_classifier.train(docs.where(~held_out), labels.where(~held_out & (F.col("quality") == 1)))
+    rows = quality_classifier.score_documents(docs.where(held_out), model).join(labels, "doc_id").toPandas()
+    good, bad = (rows[rows["quality"] == q]["quality_score"].to_numpy() for q in (1, 0))
+    assert (good[:, None] > bad).mean() > 0.97 and (good >= 0.5).mean() > 0.98 and (bad >= 0.5).mean() < 0.2
+
+
+@pytest.mark.parametrize("share", [0.2, 0.6, 0.9])
+def test_share_of_positives(share):
+    rng = np.random.default_rng(3)
+    good, poor = rng.normal(70, 10, 60000), rng.normal(35, 10, 40000)
+    mixed = np.concatenate([good[:int(40000 * share)], poor[:int(40000 * (1 - share))]])
+    counts = [np.histogram(x, bins=100, range=(0, 100))[0] for x in (good[40000:], mixed)]
+    assert quality_classifier.positive_share(*counts) == pytest.approx(share, abs=0.03)
+
+
+def test_sums_over_tasks_are_those_of_all_texts(spark, odd_docs):
+    texts = [(r["text"] or "").encode() for r in odd_docs.collect()]
+    got, want = quality_classifier._sum_features(odd_docs.repartition(5)), quality_classifier.moments_of(
+        np.array([quality_classifier.features(t) for t in texts], dtype=np.float64))
+    assert got.rows == want.rows
+    np.testing.assert_allclose(got.means, want.means, atol=1e-6)
+    np.testing.assert_allclose(got.products, want.products, atol=1e-6)
+
+
 def test_classifier_bears_odd_documents(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (2, 1), (8, 0), (None, 1), (3, None)], "doc_id long, quality int")
     for model in (quality_classifier.train(odd_docs, labels), quality_classifier.train(no_docs, labels),
