@@ -33,11 +33,28 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": "neither the name of .*? may be used to endorse or promote products",
-    "cc-by-name": "licensed under( an?| the)? (cc by|creative commons attribution) [0-9] 0",
-    "cc-by-sa-name": "licensed under( an?| the)? (cc by sa|creative commons attribution sharealike) [0-9] 0",
-    "cc-by-nc-name": "licensed under( an?| the)? (cc by nc|creative commons attribution noncommercial) [0-9] 0",
+    "agpl-name": "(under|of) the( terms of the)? gnu affero general public license",
+    # The full stop of "v. 2.0" may end the sentence.
+    "mpl-2-name": "subject to the( terms of the)? mozilla public license v(ersion)?(?! 1)",
+    "isc-grant": "permission to use copy modify and( or)? distribute this software for any purpose with or without fee",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "reserved": "all rights reserved",
 }
+#: Conditions of the Creative Commons licences, as they are written out.
+_CONDITIONS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(ative)?s"}
+CREATIVE_COMMONS = ["by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"]
+for _kind in CREATIVE_COMMONS:
+    _words = " ".join(["attribution", *(_CONDITIONS[c] for c in _kind.split("-")[1:])])
+    SENTENCES[f"cc-{_kind}-name"] = f"licensed under( an?| the)? (cc {_kind.replace('-', ' ')}|creative commons {_words}) [0-9] [0-9]"
+
+#: Short names that follow "SPDX-License-Identifier:" or "License:", normalised like sentences.
+TAGS = {
+    "Apache-2.0": "apache 2 0", "MIT": "mit", "GPL-2.0": "gpl 2 0", "GPL-3.0": "gpl 3 0", "LGPL": "lgpl [23] [01]",
+    "AGPL-3.0": "agpl 3 0", "MPL-2.0": "mpl 2 0", "ISC": "isc", "Unlicense": "unlicense", "BSD-3-Clause": "bsd 3 clause",
+    "BSD-2-Clause": "bsd 2 clause", **{f"CC-{k.upper()}": f"cc {k.replace('-', ' ')} [0-9] [0-9]" for k in CREATIVE_COMMONS},
+}
+SENTENCES |= {f"{licence.lower()}-tag": f"(spdx )?licen[sc]e( identifier)? {name}" for licence, name in TAGS.items()}
+
 #: Any known wording, as whole words and not denied by the word before.
 KNOWN = f"(?<![^ ])(?<!(?:^| )(?:not|never|longer) )(?:{'|'.join(SENTENCES.values())})(?![^ ])"
 
@@ -51,14 +68,18 @@ RULES = [
     ("LGPL", ["lgpl-name"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("CC-BY", ["cc-by-name"]),
-    ("CC-BY-SA", ["cc-by-sa-name"]),
-    ("CC-BY-NC", ["cc-by-nc-name"]),
-    ("All-Rights-Reserved", ["reserved"]),
+    ("AGPL-3.0", ["agpl-name"]),
+    ("MPL-2.0", ["mpl-2-name"]),
+    ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
+    *((f"CC-{kind.upper()}", [f"cc-{kind}-name"]) for kind in CREATIVE_COMMONS),
+    *((licence, [f"{licence.lower()}-tag"]) for licence in TAGS),
 ]
+#: What a text says that grants no licence; it counts only where nothing else is found.
+RESERVED = "All-Rights-Reserved"
 
 #: Every known wording holds one of these; sentences without them are passed over.
-TRIGGER = r"(?i)licen[sc]e|permission|redistribution|reserved|copyright|endorse|as[^\p{L}\p{N}]+is"
+TRIGGER = r"(?i)licen[sc]e|unencumbered|permission|redistribution|reserved|copyright|endorse|as[^\p{L}\p{N}]+is"
 _MARGIN = r"[ \t*#/;%>|]*"
 #: Sentences end at a line without words, before a list item, or at a full stop that no lower-case word follows.
 #: Other line ends only wrap a sentence.  A star at the start of a line is taken for the margin of a comment.
@@ -84,17 +105,28 @@ def sentence_ids(text: Column) -> Column:
     return F.when(text.rlike(TRIGGER), F.transform(wordings, identifier)).otherwise(F.array().cast("array<string>"))
 
 
+def _notice(rule: list[str]) -> str:
+    """Pattern for a notice in a line of identifiers: all of a rule, with no second start of it in between."""
+    others = f" (?:(?!{rule[0]} )[^ ]+ )*?"
+    return f"(?<= ){others.join(rule)} "
+
+
 def licences(ids: Column) -> Column:
-    """Licences whose rule the ordered sentence identifiers meet; a longer rule hides those it contains."""
+    """Licences whose rule the ordered sentence identifiers meet.
+
+    A notice that meets a longer rule doesn't count for the shorter one that it begins
+    with, but another notice may.
+    """
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
     found = []
     for licence, rule in RULES:
-        met = line.rlike(" " + " (?:.* )?".join(rule) + " ")
-        for other, longer in RULES:
+        rest = line
+        for _, longer in RULES:
             if len(longer) > len(rule) and longer[:len(rule)] == rule:
-                met &= ~line.rlike(" " + " (?:.* )?".join(longer) + " ")
-        found.append(F.when(met, F.lit(licence)))
-    return F.array_distinct(F.filter(F.array(*found), lambda x: x.isNotNull()))
+                rest = F.regexp_replace(rest, _notice(longer), "")
+        found.append(F.when(rest.rlike(_notice(rule)), F.lit(licence)))
+    granted = F.array_distinct(F.filter(F.array(*found), lambda x: x.isNotNull()))
+    return F.when((F.size(granted) == 0) & F.array_contains(ids, "reserved"), F.array(F.lit(RESERVED))).otherwise(granted)
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

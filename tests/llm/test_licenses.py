@@ -62,7 +62,7 @@ def test_wrapped_notices(spark, text, want, mark):
     ("This project is licensed under the MIT License.", ["MIT"]),
     ("This project is not licensed under the MIT License.", []),
     (" ".join(APACHE_WRAPPED.split()), ["Apache-2.0"]),
-    ("Released under the MIT License\nLicensed under CC BY 4.0\nAll rights reserved", ["MIT", "CC-BY", "All-Rights-Reserved"]),
+    ("Released under the MIT License\nLicensed under CC BY 4.0\nAll rights reserved", ["MIT", "CC-BY"]),
     ("It is under the GNU General Public License, version\n2. See the file.", ["GPL-2.0"]),
     ("Neither the name of Lee\n\nmay be used to endorse or promote products.", []),
     ("Redistribution and use in source and binary forms\n- are permitted.", []),
@@ -77,7 +77,7 @@ def test_words_around_and_line_ends(spark, text, want):
     ("Licensed### under### the### Apache### License,### Version### 2.0.###", ["Apache-2.0"]),
     ("THIS WORK IS LICENSED UNDER THE GNU GENERAL PUBLIC LICENSE, VERSION 3.", ["GPL-3.0"]),
     (BSD, ["BSD-2-Clause"]), (BSD + ENDORSE, ["BSD-3-Clause"]), (ENDORSE + "Other words.\n", []),
-    ("Licensed under CC BY-NC 4.0.\nAll rights reserved.", ["CC-BY-NC", "All-Rights-Reserved"]),
+    ("Licensed under CC BY-NC 4.0.\nAll rights reserved.", ["CC-BY-NC"]),
     ("My driving license expired.", []), ("", []), (None, []),
 ])
 def test_licences(spark, text, want):
@@ -88,3 +88,25 @@ def test_licences(spark, text, want):
 def test_odd_documents(odd_docs, no_docs):
     assert licenses.scan_licences(odd_docs).count() == odd_docs.count()
     assert licenses.scan_licences(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("text, want", [
+    ("// SPDX-License-Identifier: MIT", ["MIT"]), ("Name: x\nLicense: Apache-2.0\nAuthor: Ann", ["Apache-2.0"]),
+    ("# SPDX-License-Identifier: CC-BY-NC-SA-4.0", ["CC-BY-NC-SA"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+     "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.", ["ISC"]),
+    ("it under the terms of the GNU Affero General Public License as\npublished by the Free Software Foundation", ["AGPL-3.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", ["CC-BY-NC-SA"]),
+    ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", ["CC-BY-NC-ND"]),
+    ("Copyright 2020 Ann Lee. All rights reserved.\n\n" + BSD_WRAPPED, ["BSD-2-Clause"]),
+    ("Copyright 2020 Ann Lee. All rights reserved.", ["All-Rights-Reserved"]),
+    (BSD_WRAPPED + "\n" + BSD_WRAPPED + ENDORSE_WRAPPED, ["BSD-3-Clause", "BSD-2-Clause"]),
+    (BSD_WRAPPED + ENDORSE_WRAPPED + "\n" + BSD_WRAPPED, ["BSD-3-Clause", "BSD-2-Clause"]),
+    ("She lost her driving license. Mit freundlichen Worten.", []),
+])
+def test_further_notices(spark, text, want):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.scan_licences(docs).first()["licences"] == want
