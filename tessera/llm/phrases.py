@@ -292,8 +292,14 @@ def collocations(docs: DataFrame, top: int, min_count: int = MIN_COUNT, longest:
                    " DIV (CAST(l AS DECIMAL(19,0)) * CAST(r AS DECIMAL(19,0)))")
     lowest = F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")
     scored = both.groupBy("lang", "phrase", "a", "n").agg(lowest).join(merged, ["lang", "phrase"], "left_anti")
-    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    # Parts of a language are ranked first, so that one task sees at most the best of each.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(parts))
+    best = (scored.withColumn("share", share).withColumn("rank", F.row_number().over(W.partitionBy("lang", "share").orderBy(*order)))
+            .where(F.col("rank") <= top))
+    rank = F.row_number().over(W.partitionBy("lang").orderBy(*order))
+    return best.withColumn("rank", rank).where(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
