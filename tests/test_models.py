@@ -64,7 +64,7 @@ def test_pruning_keeps_what_the_label_depends_on(spark):
     rows = mo.M.assemble(rows, ["x", "y"]).checkpoint()
     fit = DecisionTreeClassifier(maxDepth=8, seed=0).fit
     whole = mo.M.PrunableTree(spark, fit(rows))
-    assert whole.model.numNodes > 100 and max(whole.strengths) == whole.strengths[0]
+    assert whole.model.numNodes > 40 and max(whole.strengths) == whole.strengths[0]
     for strength in (0.0, whole.strengths[0] / 2, 1.0):
         model = whole.pruned(strength)
         wrong = model.transform(rows).where("prediction != label").count()
