@@ -139,3 +139,33 @@ def top_ranked(vertices: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
     top = ranks.orderBy(F.desc("rank"), F.asc("id")).limit(k)
     named = top.join(vertices.join(F.broadcast(top.select("id")), "id", "left_semi"), "id", "left")
     return named.select("id", "name", "rank").orderBy(F.desc("rank"), F.asc("id"))
+
+
+def shortest_trips(edges: DataFrame) -> DataFrame:
+    """The shortest chain of edges between every ordered pair of different vertices it connects.
+
+    Per pair: ``miles``, the least total distance; ``legs``, the fewest edges among the
+    chains of that distance; ``direct_miles``, the shortest edge of the pair itself, or
+    null.  Edges with a null or negative distance take no part.
+
+    Each round lengthens only the trips that the last round found or improved by one
+    edge, so the work is that of the improvements, and the rounds end with the longest
+    shortest trip.  A pair's known and new trips meet in one aggregation, where equal
+    ones leave the pair as it was.  Each round's trips are checkpointed.
+    """
+    direct = edges.where((F.col("dist") >= 0) & (F.col("src") != F.col("dst"))).groupBy("src", "dst").agg(
+        F.min("dist").alias("direct_miles")).checkpoint()
+    legs = broadcast_if_small(direct.select(F.col("src").alias("stop"), F.col("dst").alias("end"), "direct_miles"))
+    trips = direct.select("src", "dst", F.col("direct_miles").cast("bigint").alias("miles"), F.lit(1).alias("legs"),
+                          F.lit(True).alias("improved"))
+    while True:
+        fresh = trips.where("improved")
+        if fresh.limit(1).count() == 0:
+            break
+        longer = fresh.join(legs, F.col("dst") == F.col("stop")).where(F.col("src") != F.col("end")).select(
+            "src", F.col("end").alias("dst"), (F.col("miles") + F.col("direct_miles")).alias("miles"),
+            (F.col("legs") + 1).alias("legs"), F.lit(True).alias("improved"))
+        known = trips.withColumn("improved", F.lit(False))
+        trips = known.unionByName(longer).groupBy("src", "dst").agg(
+            F.min(F.struct("miles", "legs", "improved")).alias("best")).select("src", "dst", "best.*").checkpoint()
+    return trips.join(direct, ["src", "dst"], "left").select("src", "dst", "miles", "legs", "direct_miles")

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import lookup_join, top_k
+from tessera.operators.similarity import similar_items
 from tessera.operators.stats import size_stats
 from tessera.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch.  At 1% the allowed
 # 2^12 buckets: a standard error of about 1.6%.
 APPROX_LOG_BUCKETS = 12
+# A user likes a movie from this rating on.
+LIKED_RATING = 4
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +100,35 @@ def approx_raters_per_movie(spark: SparkSession, tables_dir: str,
     """
     return ratings(spark, tables_dir).groupBy("movie_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("approx_raters"))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every movie the ten that its fans also like most, with titles.
+
+    A user's latest rating of a movie counts, and of several at that time the highest.
+    """
+    latest = ratings(spark, tables_dir).groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("rated_at", "rating")).alias("latest"))
+    likes = latest.where(F.col("latest.rating") >= LIKED_RATING).select(
+        F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
+    found = similar_items(likes, 10).select(F.col("item").alias("movie_id"), "rank", F.col("other").alias("similar_id"),
+                                            "shared", "similarity")
+    titles = movies(spark, tables_dir).select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return lookup_join(found, titles, "similar_id").select(
+        "movie_id", "rank", "similar_id", "similar_title", "shared", "similarity")
+
+
+SIMILAR_MOVIES_SQL = """
+WITH likes AS (
+  SELECT user_id, movie_id FROM ratings GROUP BY user_id, movie_id HAVING arg_max(rating, (rated_at, rating)) >= 4),
+fans AS (SELECT movie_id, count(*) AS fans FROM likes GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS shared
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (
+  SELECT p.*, p.shared / (f.fans + g.fans - p.shared) AS similarity
+  FROM pairs p JOIN fans f ON p.movie_id = f.movie_id JOIN fans g ON p.similar_id = g.movie_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, shared DESC, similar_id) AS rank FROM scored)
+SELECT r.movie_id, CAST(rank AS INTEGER) AS rank, similar_id, m.title AS similar_title, shared, similarity
+FROM ranked r LEFT JOIN movies m ON m.movie_id = similar_id WHERE rank <= 10"""

@@ -65,6 +65,11 @@ def top_ranked_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.top_ranked(vertices, G.pagerank(vertices, edges, tol=TOLERANCE), 10)
 
 
+def shortest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest trip between any two airports, changing planes as needed."""
+    return G.shortest_trips(route_graph_edges(spark, tables_dir))
+
+
 _VERTICES_CTE = """vertices AS (
   SELECT id, coalesce(min(name), 'nowhere') AS name FROM (
     SELECT org_id AS id, origin AS name FROM flights

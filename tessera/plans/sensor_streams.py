@@ -65,6 +65,13 @@ def sensor_window_psi_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.window_psi_stats(_window_partials(spark, tables_dir))
 
 
+def pressure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-pressure alerts of each pump, grouped into episodes that six hours without an alert end."""
+    out, ckpt = _folders(spark, "sensor-episodes")
+    _run(S.episode_job(spark, _watched(tables_dir), out, ckpt))
+    return S.pressure_episodes(S.read_batches(spark, out, S.EPISODE_PARTIALS_SCHEMA))
+
+
 def sensor_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch statistics of the six measures per pump and date."""
     out, ckpt = _folders(spark, "sensor-batch-stats")
@@ -118,3 +125,14 @@ WITH c AS (
   WHERE f.value IS NOT NULL)
 SELECT row_key, family, qualifier, max(ts) AS ts, arg_max(value, (ts, value)) AS value
 FROM c GROUP BY row_key, family, qualifier"""
+
+PRESSURE_EPISODES_SQL = """
+WITH a AS (
+  SELECT resid, psi, make_timestamp(2000 + CAST(split_part(date, '/', 3) AS BIGINT) % 100, CAST(split_part(date, '/', 1) AS BIGINT),
+         CAST(split_part(date, '/', 2) AS BIGINT), CAST(split_part(time, ':', 1) AS BIGINT),
+         CAST(split_part(time, ':', 2) AS BIGINT), 0) AS read_at
+  FROM sensor_readings WHERE psi < 5.0),
+b AS (SELECT *, coalesce(read_at - lag(read_at) OVER w >= INTERVAL 6 HOUR, true) AS first FROM a WINDOW w AS (PARTITION BY resid ORDER BY read_at)),
+c AS (SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY resid ORDER BY read_at) AS episode FROM b)
+SELECT resid, min(read_at) AS started, max(read_at) AS ended, count(*) AS alerts, min(psi) AS lowest_psi
+FROM c GROUP BY resid, episode"""

@@ -17,7 +17,7 @@ stream itself holds no unbounded state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,11 +39,14 @@ ENRICHED_SCHEMA = ("resid string, date string, psi double, pump_type string, pur
 WINDOW_PARTIALS_SCHEMA = ("window_start timestamp, window_end timestamp, resid string, date string, readings bigint, "
                           "psi_n bigint, psi_sum double, psi_min double, psi_max double")
 BATCH_STATS_SCHEMA = "resid string, date string, " + ", ".join(f"{f}_{m} double" for m in MEASURES for f in ("min", "max", "avg"))
+EPISODE_PARTIALS_SCHEMA = "resid string, slot bigint, started timestamp, ended timestamp, alerts bigint, lowest_psi double"
 CELLS_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value double"
 TEXT_SCHEMA = "resid string, date string, time string, " + ", ".join(f"{m} double" for m in MEASURES)
 WINDOW = "6 seconds"
 SLIDE = "2 seconds"
 BATCH_INTERVAL = "2 seconds"
+# An alert this long after the pump's last one starts a new episode.
+EPISODE_GAP_SECONDS = 6 * 3600
 
 
 def read_stream(spark: SparkSession, folder: str, fmt: str = "parquet", glob: str | None = None,
@@ -296,6 +299,51 @@ def current_windows(updates: DataFrame) -> DataFrame:
     return updates.groupBy(*keys).agg(latest).select(*keys, "_s.*")
 
 
+def reading_second() -> Column:
+    """The UTC second of a reading's ``date`` (month/day/year, 20yy if the year has two digits) and
+    ``time`` (hour:minute), whatever the session's zone; null if either is missing or no such time."""
+    day = F.try_to_date(F.regexp_replace("date", r"/([0-9]{2})\z", "/20$1"), "M/d/yyyy")
+    clock = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
+    hour, minute = (F.regexp_extract("time", clock, i).try_cast("int") for i in (1, 2))
+    return F.unix_date(day).cast("bigint") * 86_400 + hour * 3600 + minute * 60
+
+
+def episode_partials(batch: DataFrame) -> DataFrame:
+    """Alerts of one micro-batch per pump and slot of time.
+
+    A slot is as long as the gap that ends an episode, so its alerts always belong together.
+    """
+    timed = alerts(batch).withColumn("second", reading_second()).where(F.col("second").isNotNull())
+    at = F.timestamp_seconds("second")
+    return timed.groupBy("resid", F.floor(F.col("second") / EPISODE_GAP_SECONDS).alias("slot")).agg(
+        F.min(at).alias("started"), F.max(at).alias("ended"), F.count(F.lit(1)).alias("alerts"),
+        F.min("psi").alias("lowest_psi"))
+
+
+def episode_job(spark: SparkSession, watched: str, output: str, checkpoint: str, once: bool = True,
+                glob: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Job entry: keep what :func:`pressure_episodes` needs below ``output``."""
+    stream = read_stream(spark, watched, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    return start_batch_sink(stream, output, checkpoint, episode_partials, once)
+
+
+def pressure_episodes(partials: DataFrame) -> DataFrame:
+    """Low-pressure episodes per pump, from the alerts that have arrived so far.
+
+    It can be read at any time; a late alert corrects its episode in the next reading, and
+    may join two into one.  The merge doesn't depend on batches or order.  A pump has at most
+    one row per slot when its slots are put in order, however many alerts it gives.
+    """
+    def merged(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy("resid", key).agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                                              F.sum("alerts").alias("alerts"), F.min("lowest_psi").alias("lowest_psi"))
+
+    order = Window.partitionBy("resid").orderBy("slot")
+    pause = F.unix_seconds("started") - F.unix_seconds(F.lag("ended").over(order))
+    slots = merged(partials, "slot").withColumn("first", F.coalesce(pause >= EPISODE_GAP_SECONDS, F.lit(True)).cast("int"))
+    return merged(slots.withColumn("episode", F.sum("first").over(order)), "episode").drop("episode")
+
+
 def batch_stats(batch: DataFrame) -> DataFrame:
     """Minimum, maximum and mean of the six measures per pump and date."""
     return group_stats(batch, ["resid", "date"], MEASURES, ("min", "max", "avg"))

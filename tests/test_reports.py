@@ -1,5 +1,6 @@
 import pytest
 
+from tessera.operators.similarity import similar_items
 from tessera.plans import auctions as au
 from tessera.plans import incidents as inc
 from tessera.plans import ratings as ra
@@ -21,6 +22,7 @@ CASES = [
     (ra.movie_rating_summary, ra.MOVIE_RATING_SUMMARY_SQL),
     (ra.most_active_raters, ra.MOST_ACTIVE_RATERS_SQL),
     (ra.ratings_per_user_stats, ra.RATINGS_PER_USER_STATS_SQL),
+    (ra.similar_movies, ra.SIMILAR_MOVIES_SQL),
     (se.pump_day_stats, se.PUMP_DAY_STATS_SQL),
     (se.pump_day_psi_moments, se.PUMP_DAY_PSI_MOMENTS_SQL),
     (se.psi_values_by_pump_day, se.PSI_VALUES_BY_PUMP_DAY_SQL),
@@ -89,3 +91,12 @@ def test_ranked_counts_break_ties_with_null_first(spark):
            .orderBy("dimension", "rank").collect()]
     assert got == [("category", 1, "b", 3), ("category", 2, "a", 2),
                    ("district", 1, None, 2), ("district", 2, "N", 2), ("district", 3, "S", 2)]
+
+
+def test_similar_items_do_not_depend_on_parts(spark):
+    # Made-up likes: one user likes every item, others a few.
+    likes = spark.range(60).selectExpr("0L AS user", "id AS item").unionByName(
+        spark.range(400).selectExpr("1 + id % 40 AS user", "(id * id) % 60 AS item").distinct())
+    whole = sorted(map(tuple, similar_items(likes, 5).collect()))
+    assert len(whole) == 300
+    assert sorted(map(tuple, similar_items(likes, 5, part_items=7).collect())) == whole

@@ -1,3 +1,4 @@
+import heapq
 import math
 
 import pytest
@@ -76,3 +77,45 @@ def test_pagerank_matches_hand_computation(spark, request, which):
     top = rt.top_ranked_airports(spark, folder).collect()
     expect = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert [r.id for r in top] == [k for k, _ in expect]
+
+
+def _trips_by_hand(edges):
+    """Dijkstra from every airport over the shortest route of each pair."""
+    direct = {}
+    for src, dst, dist in edges:
+        if dist is not None and dist >= 0 and src != dst:
+            direct[src, dst] = min(dist, direct.get((src, dst), dist))
+    out: dict = {}
+    for (src, dst), dist in direct.items():
+        out.setdefault(src, []).append((dst, dist))
+    trips = {}
+    for start in out:
+        done, queue = set(), [(0, 0, start)]
+        while queue:
+            miles, legs, at = heapq.heappop(queue)
+            if at in done:
+                continue
+            done.add(at)
+            if at != start:
+                trips[start, at] = (miles, legs, direct.get((start, at)))
+            for dst, dist in out.get(at, []):
+                heapq.heappush(queue, (miles + dist, legs + 1, dst))
+    return trips
+
+
+@pytest.mark.parametrize("which", ["tables", "tables_odd"])
+def test_shortest_trips_match_hand_computation(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {(r.src, r.dst): (r.miles, r.legs, r.direct_miles) for r in rt.shortest_trips(spark, folder).collect()}
+    assert got == _trips_by_hand(duckdb_rows(folder, rt.ROUTE_GRAPH_EDGES_SQL)[1])
+
+
+def test_shortest_trips_on_odd_routes(spark):
+    # Made-up routes: a detour shorter than its direct route, one of equal length, a free
+    # leg, a loop, a negative and a missing distance, and airports without a trip back.
+    rows = [(1, 2, 10), (2, 3, 10), (1, 3, 50), (1, 3, 20), (3, 4, 0), (4, 3, 0), (2, 2, 1), (4, 1, -5), (4, 5, None), (6, 7, 3)]
+    edges = spark.createDataFrame(rows, "src bigint, dst bigint, dist int")
+    got = {(r.src, r.dst): (r.miles, r.legs, r.direct_miles) for r in G.shortest_trips(edges).collect()}
+    assert got == _trips_by_hand(rows)
+    assert got[1, 3] == (20, 1, 20) and got[1, 4] == (20, 2, None)
+    assert G.shortest_trips(edges.limit(0)).count() == 0

@@ -14,6 +14,7 @@ CASES = [
     (ss.sensor_window_counts, ss.SENSOR_WINDOW_COUNTS_SQL),
     (ss.sensor_window_psi_stats, ss.SENSOR_WINDOW_PSI_STATS_SQL),
     (ss.sensor_stream_to_cells, ss.SENSOR_STREAM_TO_CELLS_SQL),
+    (ss.pressure_episodes, ss.PRESSURE_EPISODES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -174,3 +175,27 @@ def test_text_files_as_they_land(spark):
     assert sorted((r["resid"], r["psi"]) for r in got.collect()) == [("A", 4.9)] * 2 + [("B", 50.0)] * 2 + [("E ", 5.0)] * 2
     assert S.read_batches(spark, f"{folder}/out/alerts", S.TEXT_SCHEMA).count() == 2
     assert S.read_batches(spark, f"{folder}/out/rejects", "path string, line string").count() == 8
+
+
+def test_episodes_do_not_depend_on_batches_or_restarts(spark, tables):
+    watched, scratch = _split_table(spark, tables)
+    for _ in range(2):
+        S.episode_job(spark, watched, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
+    partials = S.read_batches(spark, f"{scratch}/out", S.EPISODE_PARTIALS_SCHEMA)
+    assert partials.select("batch_id").distinct().count() == 4
+    assert_same_rows(S.pressure_episodes(partials), tables, ss.PRESSURE_EPISODES_SQL)
+
+
+def test_late_alert_joins_two_episodes(spark):
+    # Made-up readings: exactly six hours part two episodes, a repeated alert counts twice, two have no valid time.
+    def batch(*times):
+        return S.episode_partials(spark.createDataFrame([("P", "2/29/24", t, 4.0) for t in times],
+                                                        "resid string, date string, time string, psi double"))
+
+    def episodes(partials):
+        rows = S.pressure_episodes(partials).selectExpr("date_format(started, 'H:mm')", "date_format(ended, 'H:mm')", "alerts")
+        return sorted(map(tuple, rows.collect()))
+
+    early = batch("1:00", "7:00", "7:00", "24:10", None)
+    assert episodes(early) == [("1:00", "1:00", 1), ("7:00", "7:00", 2)]
+    assert episodes(early.unionByName(batch("6:59"))) == [("1:00", "7:00", 4)]
