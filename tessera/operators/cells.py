@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.functions import int_text
 from tessera.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_small, lookup_join
 from tessera.session import ship_package
+from tessera.sources.sinks import lookup_options
 
 CELL_FIELDS = ("row_key", "family", "qualifier")
 #: Writes of one store row or column are handled in ranges of so many sequence numbers.
@@ -287,7 +288,8 @@ def conditional_update(cells: DataFrame, requests: DataFrame, range_width: int =
 
 def get_rows(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cells whose row key equals one of ``keys`` exactly; the key list becomes
-    an ``IN`` predicate that Parquet row-group statistics can use."""
+    an ``IN`` predicate that Parquet row-group statistics and Bloom filters can use
+    (see :func:`tessera.sources.sinks.lookup_options`)."""
     return cells.where(F.col("row_key").isin(list(keys)))
 
 
@@ -523,6 +525,6 @@ def publish_bucketed(cells: DataFrame, table: str, buckets: int, mode: str = "er
     Choose ``buckets`` so each bucket holds a few hundred megabytes.
     """
     rk = row_keys(cells)
-    (cells.write.mode(mode).format("parquet").bucketBy(buckets, *rk)
+    (cells.write.mode(mode).format("parquet").options(**lookup_options(["row_key"])).bucketBy(buckets, *rk)
      .sortBy(*column_keys(cells), "ts").saveAsTable(table))
     return table

@@ -14,7 +14,6 @@ from tessera.sources.text import (
     CRLF,
     LF,
     blob_lines,
-    read_binary_files,
     read_landed,
     read_text_lines,
     whitespace_fields,
@@ -97,13 +96,13 @@ def clean_budget_export(lines: DataFrame) -> DataFrame:
     return rows.where(F.col("year").rlike(LABEL_PATTERN) & F.col("surplus").isNotNull())
 
 
-def budget_export_job(spark: SparkSession, input_folder: str, output: str) -> str:
+def budget_export_job(spark: SparkSession, input_folder: str, output: str, encoding: str = "UTF-16LE") -> str:
     """Job entry: UTF-16 exports below ``input_folder`` cleaned into ``output``.
 
-    Exports are small whole files, read one file per row and decoded with
-    their byte-order mark.
+    A large export is read by several tasks.  Spreadsheets write ``UTF-16LE``; an
+    export whose byte-order mark says otherwise fails the job.
     """
-    lines = blob_lines(read_binary_files(spark, input_folder), CRLF, "UTF-16")
+    lines = read_text_lines(spark, input_folder, CRLF, encoding=encoding)
     return write_parquet(clean_budget_export(lines), output)
 
 

@@ -42,8 +42,10 @@ def _latest(cells: DataFrame) -> DataFrame:
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a new version of a table below the shared folder and read it back."""
-    return spark.read.parquet(write_parquet(df, fresh_path(spark, name)))
+    """Write a new version of a table below the shared folder and read it back.
+
+    Gets of single rows skip the row groups that can't hold them."""
+    return spark.read.parquet(write_parquet(df, fresh_path(spark, name), lookup_by=["row_key"]))
 
 
 # SQL building block: the latest cell of every column.

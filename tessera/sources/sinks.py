@@ -12,10 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def lookup_options(columns: Sequence[str]) -> dict[str, str]:
+    """Parquet options that let a search for single values of ``columns`` skip row groups without them.
+
+    A Bloom filter is kept per row group, as large as its distinct values need.  It helps
+    where the values of every file span the whole range, so that their bounds exclude none.
+    """
+    return {"parquet.bloom.filter.adaptive.enabled": "true"} | {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
-                  partition_by: Sequence[str] = ()) -> str:
-    """Write Parquet files (optionally one folder per partition value)."""
+                  partition_by: Sequence[str] = (), lookup_by: Sequence[str] = ()) -> str:
+    """Write Parquet files (optionally one folder per partition value).
+
+    Later searches for single values of the ``lookup_by`` columns skip row groups without them.
+    """
     writer = df.write.mode(mode)
+    if lookup_by:
+        writer = writer.options(**lookup_options(lookup_by))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

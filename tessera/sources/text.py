@@ -38,18 +38,6 @@ def read_landed(spark: SparkSession, files_table: str, kind: str | None = None)
     return df.where(F.col("kind") == kind) if kind is not None else df
 
 
-def read_binary_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Files below ``folder`` as ``(path, content)`` rows (``binaryFile`` source).
-
-    Use for small whole-file formats such as UTF-16 exports; large line-based
-    files should go through :func:`read_text_lines`.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder).select("path", "content")
-
-
 def decode_text(content: Column, encoding: str = "UTF-8") -> Column:
     """Binary file content to text.  ``UTF-16`` honours a byte-order mark.
 
@@ -90,17 +78,30 @@ def blob_text(files: DataFrame, encoding: str = "UTF-8",
 
 
 def read_text_lines(spark: SparkSession, folder: str, sep: str = LF,
-                    glob: str | None = None) -> DataFrame:
+                    glob: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """``(path, line)`` for every line of the text files below ``folder``.
 
     Spark's text source splits big files into several tasks; the file of each
-    line comes from the hidden ``_metadata`` column.
+    line comes from the hidden ``_metadata`` column.  ``encoding`` may also be
+    ``UTF-16LE`` or ``UTF-16BE``: lines are then cut at the encoded separator, which
+    must be CR plus LF, since the bytes of a single LF can also lie across two letters.
+    A byte-order mark is removed; one of the other byte order fails the job.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", sep)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(folder)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    path = F.col("_metadata.file_path").alias("path")
+    if encoding == "UTF-8":
+        return reader.text(folder).select(path, F.col("value").alias("line"))
+    if encoding not in ("UTF-16LE", "UTF-16BE") or sep != CRLF:
+        raise ValueError("lines are read as UTF-8, or as UTF-16LE or UTF-16BE with CRLF separators")
+    # The text source hands on the bytes between separators as they are.
+    rows = reader.option("encoding", encoding).text(folder).select(path, F.col("value").cast("binary").alias("bytes"))
+    mark, other = (b"\xff\xfe", b"\xfe\xff") if encoding == "UTF-16LE" else (b"\xfe\xff", b"\xff\xfe")
+    start = F.substring("bytes", 1, 2)
+    content = (F.when(start == F.lit(other), F.raise_error(F.concat(F.lit(f"not {encoding}: "), "path")).cast("binary"))
+               .when(start == F.lit(mark), F.expr("substring(bytes, 3)")).otherwise(F.col("bytes")))
+    return rows.select("path", F.decode(content, encoding).alias("line"))
 
 
 def file_name(path: Column | str) -> Column:

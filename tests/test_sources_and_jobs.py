@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import time_from_key, time_key
 from tessera.functions.registry import register_pandas_function, register_sql_function
+from tessera.operators import cells as C
 from tessera.operators.pipe import pipe_rows
 from tessera.plans import hourly, ledgers, trade_files, universities, voters, weather
 from tessera.sources import sinks
@@ -217,3 +218,51 @@ def test_text_after_the_last_record_end_is_no_record(spark, tmp_path):
     (tmp_path / "closed.txt").write_text("(d (sat verbal 700))")
     records = [r["record"] for r in universities.read_record_files(spark, str(tmp_path)).collect()]
     assert sorted(records) == ["(a (sat verbal 500))", "(b (sat verbal 600))", "(d (sat verbal 700))"]
+
+
+@pytest.mark.parametrize("encoding", ["UTF-16LE", "UTF-16BE"])
+def test_large_export_is_read_by_several_tasks(spark, encoding):
+    # A made-up export; the letters U+0A0D and U+0D00 hold the bytes of a line end.
+    lines = [f"{1000 + i}\t\"1,{i:03}\"\t{i}\t-{i}\t\u0a0d\u0d00\u0a41\U0001f600" for i in range(999)]
+    lines[7] = ""
+    folder = _scratch()
+    with open(os.path.join(folder, "export.txt"), "wb") as fh:
+        fh.write("".join(["\ufeff", *[f"{line}\r\n" for line in lines]]).encode(encoding))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5001")
+    try:
+        read = T.read_text_lines(spark, folder, T.CRLF, encoding=encoding)
+        assert read.rdd.getNumPartitions() > 5
+        assert sorted(r.line for r in read.collect()) == sorted(lines)
+        out = ledgers.budget_export_job(spark, folder, os.path.join(_scratch(), "b"), encoding)
+        assert spark.read.parquet(out).count() == 998
+    finally:
+        spark.conf.set(key, before)
+    other = "UTF-16BE" if encoding == "UTF-16LE" else "UTF-16LE"
+    with pytest.raises(Exception, match=f"not {other}"):
+        T.read_text_lines(spark, folder, T.CRLF, encoding=other).collect()
+
+
+def test_get_skips_row_groups_without_the_key(spark):
+    # Made-up cells; the keys of every file span the whole range.
+    cells = spark.range(40_000).selectExpr("concat('row', lpad(id * 7919 % 1000003, 7, '0')) AS row_key", "id AS value") \
+        .repartition(8, "row_key")
+
+    def rows_scanned(path, keys):
+        found = C.get_rows(spark.read.parquet(path), keys)
+        count = len(found.collect())
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return count, scan.metrics().apply("numOutputRows").value()
+
+    # Without dictionaries, which would do the same for few values.
+    options = {"parquet.enable.dictionary": "false"}
+    folder = _scratch()
+    cells.write.options(**options, **sinks.lookup_options(["row_key"])).parquet(f"{folder}/lookup")
+    cells.write.options(**options).parquet(f"{folder}/plain")
+    key = cells.where("value = 123").first().row_key
+    count, scanned = rows_scanned(f"{folder}/lookup", [key])
+    assert count == 1 and scanned < 12_000
+    assert rows_scanned(f"{folder}/plain", [key]) == (1, 40_000)
+    published = sinks.write_parquet(cells, f"{folder}/published", lookup_by=["row_key"])
+    assert rows_scanned(published, ["row0000000x"]) == (0, 0)
