@@ -153,24 +153,27 @@ def _posterior(prior: float, reliability: dict) -> Column:
 def estimate_reliabilities(votes: DataFrame, rounds: int = ROUNDS) -> tuple[float, dict]:
     """Expectation maximisation over counted vote patterns (``n`` and the labellers' columns).
 
-    There are at most 3^5 patterns, however many spans were counted.  It begins
-    with the majority of the votes.  Returns the share of personal data, and for
-    each labeller and vote its probability among personal data and among the rest.
+    There are at most 3^5 patterns, however many spans were counted, so they are fetched
+    once.  It begins with the majority of the votes.  Returns the share of personal data, and
+    for each labeller and vote its probability among personal data and among the rest.
     """
-    chance = F.when(sum(map(F.col, LABELLERS)) > 0, 0.9).otherwise(0.1)
+    patterns = sorted((tuple(r[name] for name in LABELLERS), r["n"]) for r in votes.select("n", *LABELLERS).collect())
     prior, reliability = 0.5, {(name, vote): (1 / 3, 1 / 3) for name in LABELLERS for vote in (-1, 0, 1)}
+    if not patterns:
+        return prior, reliability
+    chances = [0.9 if sum(cast) > 0 else 0.1 for cast, _ in patterns]
     for _ in range(rounds):
-        yes, no = F.col("n") * F.col("p"), F.col("n") * (1 - F.col("p"))
-        row = votes.withColumn("p", chance).agg(
-            F.sum(yes).alias("yes"), F.sum(no).alias("no"),
-            *(F.sum(F.when(F.col(name) == vote, part)).alias(f"{name} {vote} {side}")
-              for name in LABELLERS for vote in (-1, 0, 1) for side, part in (("yes", yes), ("no", no)))).first()
-        if row["yes"] is None:
-            break
-        prior = min(max((row["yes"] + 1) / (row["yes"] + row["no"] + 2), 0.01), 0.99)
-        reliability = {(name, vote): tuple(((row[f"{name} {vote} {side}"] or 0) + 1) / (row[side] + 3)
-                                           for side in ("yes", "no")) for name in LABELLERS for vote in (-1, 0, 1)}
-        chance = _posterior(prior, reliability)
+        sums = dict.fromkeys(reliability, (0.0, 0.0))
+        yes = no = 0.0
+        for (cast, n), chance in zip(patterns, chances):
+            yes, no = yes + n * chance, no + n * (1 - chance)
+            for key in zip(LABELLERS, cast):
+                sums[key] = (sums[key][0] + n * chance, sums[key][1] + n * (1 - chance))
+        prior = min(max((yes + 1) / (yes + no + 2), 0.01), 0.99)
+        reliability = {key: ((a + 1) / (yes + 3), (b + 1) / (no + 3)) for key, (a, b) in sums.items()}
+        odds = (math.log(prior / (1 - prior)) + sum(math.log(reliability[key][0] / reliability[key][1]) for key in zip(LABELLERS, cast))
+                for cast, _ in patterns)
+        chances = [1 / (1 + math.exp(-x)) for x in odds]
     return prior, reliability
 
 
@@ -195,7 +198,7 @@ def train_span_classifier(candidates: DataFrame) -> SpanClassifier:
     Each feature's weight is the log ratio of its frequency among personal data
     and among the rest, halved because features overlap.
     """
-    votes = written(candidates.groupBy(*LABELLERS).agg(F.count("*").alias("n")), "span-votes")
+    votes = candidates.groupBy(*LABELLERS).agg(F.count("*").alias("n"))
     chance = _posterior(*estimate_reliabilities(votes))
     rows = (candidates.select(chance.alias("p"), F.explode(F.concat("features", F.array(F.lit("all")))).alias("feature"))
             .groupBy("feature").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")).collect())
