@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import decimal_text, int_text
@@ -32,14 +32,16 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest(parsed: DataFrame, output: str) -> dict[str, str]:
-    """Write accepted trades as a table and rejected lines to a quarantine."""
-    parsed = parsed.checkpoint()
-    return {
-        "trades": write_parquet(parsed.where(F.col("reason").isNull())
-                                .select("symbol", "price", "volume", "time_ms"), f"{output}/trades"),
-        "rejects": write_parquet(parsed.where(F.col("reason").isNotNull())
-                                 .select("path", "line", "reason"), f"{output}/rejects"),
-    }
+    """Write accepted trades as a table and rejected lines to a quarantine.
+
+    Rejects are counted while the trades are written; only if there are any are
+    the lines read again to set them aside.
+    """
+    rejected, found = F.col("reason").isNotNull(), Observation()
+    trades = parsed.observe(found, F.count_if(rejected).alias("rejects")).where(~rejected)
+    paths = {"trades": write_parquet(trades.select("symbol", "price", "volume", "time_ms"), f"{output}/trades")}
+    rejects = parsed.where(rejected) if found.get.get("rejects") else parsed.limit(0)
+    return paths | {"rejects": write_parquet(rejects.select("path", "line", "reason"), f"{output}/rejects")}
 
 
 def trade_file_job(spark: SparkSession, input_folder: str, output: str) -> dict[str, str]:

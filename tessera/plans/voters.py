@@ -7,7 +7,7 @@ from landed files held as binary rows (:func:`tessera.sources.text.blob_lines`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import int_text, is_int_text
@@ -18,6 +18,8 @@ from tessera.sources.sinks import write_parquet
 from tessera.sources.text import LF, blob_lines, read_landed, read_text_lines
 
 MIN_AGE, MAX_AGE = 16, 120
+# Why a line is rejected.
+REASONS = ("field_count", "age_not_integer", "bad_age")
 # Positional mapping of tab-separated voter fields to cell columns.
 TSV_MAPPING = ("row_key", "cf1:name", "cf2:age", "cf2:party", "cf3:contribution_amount",
                "cf3:voter_number")
@@ -60,17 +62,19 @@ def run_voter_validation(spark: SparkSession, lines: DataFrame, output: str) ->
     """Validate voter lines; quarantine rejects with their text and reason,
     write reject counts and the per-party table below ``output``.
 
-    The validated lines are checkpointed once so the three outputs read them
-    without reparsing the input.
+    The lines are parsed once, into ``output``/lines, and the rejects are counted
+    during that write.  It keeps the text of rejected lines only.
     """
-    validated = validate_voters(lines).checkpoint()
-    paths = {
-        "rejects": write_parquet(validated.where(F.col("reason").isNotNull())
-                                 .select("path", "line", "reason"), f"{output}/rejects"),
-        "reject_counts": write_parquet(reject_counts(validated), f"{output}/reject_counts"),
-        "age_by_party": write_parquet(age_by_party(validated), f"{output}/age_by_party"),
+    rejected, found = F.col("reason").isNotNull(), Observation()
+    parsed = validate_voters(lines).observe(found, *(F.count_if(F.col("reason") == r).alias(r) for r in REASONS)).select(
+        "party", "age", "reason", *(F.when(rejected, F.col(c)).alias(c) for c in ("path", "line")), rejected.alias("rejected"))
+    landed = spark.read.schema(parsed.schema).parquet(write_parquet(parsed, f"{output}/lines", partition_by=["rejected"]))
+    counts = [(reason, n) for reason, n in found.get.items() if n]
+    return {
+        "rejects": write_parquet(landed.where("rejected").select("path", "line", "reason"), f"{output}/rejects"),
+        "reject_counts": write_parquet(spark.createDataFrame(counts, "reason string, lines long"), f"{output}/reject_counts"),
+        "age_by_party": write_parquet(age_by_party(landed.where("NOT rejected")), f"{output}/age_by_party"),
     }
-    return paths
 
 
 def voter_job(spark: SparkSession, input_folder: str, output: str) -> dict[str, str]:
@@ -90,31 +94,26 @@ def voter_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reject_counts(validate_voters(landed_lines(spark, tables_dir, "voters")))
 
 
-def import_tsv_cells(lines: DataFrame, mapping=TSV_MAPPING, ts: int = IMPORT_TS) -> tuple[DataFrame, DataFrame]:
-    """Tab-separated lines to cells through a positional mapping.
+def run_tsv_import(spark: SparkSession, lines: DataFrame, output: str, mapping=TSV_MAPPING, ts: int = IMPORT_TS) -> dict[str, str]:
+    """Import tab-separated lines as cells through a positional mapping, written
+    sorted by row key, and count the skipped lines.
 
     Lines with exactly ``len(mapping)`` fields (empty fields kept) are imported:
     the field mapped to ``row_key`` is the key and every other field becomes the
-    cell of its ``family:qualifier``.  Returns ``(cells, skipped_lines)``.
+    cell of its ``family:qualifier``.  The lines are parsed once, into
+    ``output``/fields; the skipped ones are counted during that write.
     """
-    fields = F.split(F.col("line"), "\t", -1)
-    parsed = lines.select("path", "line", fields.alias("_f"))
-    ok = F.size("_f") == len(mapping)
-    key_pos = mapping.index("row_key")
-    cols = {name: F.element_at("_f", i + 1) for i, name in enumerate(mapping) if name != "row_key"}
-    cells = C.to_cells(parsed.where(ok), F.element_at("_f", key_pos + 1), cols, ts)
-    return cells, parsed.where(~ok).select("path", "line")
-
-
-def run_tsv_import(spark: SparkSession, lines: DataFrame, output: str) -> dict[str, str]:
-    """Import voter lines as cells written sorted by row key, and count the
-    skipped lines."""
-    cells, skipped = import_tsv_cells(lines)
-    cells_path = f"{output}/cells"
-    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
-     .write.parquet(cells_path))
-    counts = write_parquet(skipped.agg(F.count(F.lit(1)).alias("skipped_lines")), f"{output}/skipped")
-    return {"cells": cells_path, "skipped": counts}
+    fields, found = F.split(F.col("line"), "\t", -1), Observation()
+    whole = F.size("fields") == len(mapping)
+    parsed = lines.select(fields.alias("fields")).observe(found, F.count_if(~whole).alias("skipped_lines")).where(whole)
+    landed = spark.read.parquet(write_parquet(parsed, f"{output}/fields"))
+    value = {name: F.element_at("fields", i) for i, name in enumerate(mapping, 1)}
+    key = value.pop("row_key")
+    # Lines are fewer than cells, so they are put in key order before they fan out.
+    cells = C.to_cells(landed.repartitionByRange(key), key, value, ts)
+    skipped = spark.createDataFrame([(found.get.get("skipped_lines", 0),)], "skipped_lines long")
+    return {"cells": write_parquet(cells.sortWithinPartitions("row_key", "family", "qualifier"), f"{output}/cells"),
+            "skipped": write_parquet(skipped, f"{output}/skipped")}
 
 
 def voter_tsv_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

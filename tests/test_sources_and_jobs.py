@@ -266,3 +266,20 @@ def test_get_skips_row_groups_without_the_key(spark):
     assert rows_scanned(f"{folder}/plain", [key]) == (1, 40_000)
     published = sinks.write_parquet(cells, f"{folder}/published", lookup_by=["row_key"])
     assert rows_scanned(published, ["row0000000x"]) == (0, 0)
+
+
+def test_line_jobs_count_rejects_while_writing(spark):
+    # Made-up lines for the test: whole, short, without an age, too old.
+    lines = spark.createDataFrame([("f", line) for line in ("1,a,30,red,5,7", "1,a", "2,b,x,red,5,7", "3,c,200,blue,5,7", "4,d,40,red,1,2")] * 50,
+                                  "path string, line string").repartition(6).checkpoint()
+    tabs = lines.withColumn("line", F.translate("line", ",", "\t"))
+    for n, some in ((1, lines), (0, lines.where("line IS NULL")), (0, spark.createDataFrame([], lines.schema))):
+        paths = voters.run_voter_validation(spark, some, os.path.join(_scratch(), "voters"))
+        got = {k: sorted(map(tuple, spark.read.parquet(p).collect())) for k, p in paths.items()}
+        assert got["reject_counts"] == [("age_not_integer", 50), ("bad_age", 50), ("field_count", 50)] * n
+        assert len(got["rejects"]) == 150 * n and got["age_by_party"] == [("red", 100, 30, 40, 35)] * n
+        paths = voters.run_tsv_import(spark, tabs.join(some.limit(1).select("path"), "path"), os.path.join(_scratch(), "cells"))
+        assert spark.read.parquet(paths["skipped"]).first()[0] == 50 * n
+        assert spark.read.parquet(paths["cells"]).count() == 200 * 5 * n
+        paths = trade_files.ingest(trade_files.parse_trade_lines(some), os.path.join(_scratch(), "trades"))
+        assert spark.read.parquet(paths["trades"]).count() == 0 and spark.read.parquet(paths["rejects"]).count() == 250 * n
