@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 # Default bounds for a side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_BYTES = 64 << 20
@@ -15,6 +17,8 @@ HOT_KEY_SHARE = 0.001
 HOT_KEY_MIN_ROWS = 1_000_000
 # Number of ways a hot key's rows are split.
 SALTS = 32
+# Slots per column by which values are counted before the frequent ones are told apart.
+VALUE_SLOTS = 1 << 16
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
@@ -120,24 +124,39 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def ranked_value_counts(df: DataFrame, limits: Mapping[str, int],
-                        count_name: str = "count") -> DataFrame:
-    """Most frequent values of several columns in one pass over ``df``.
+                        count_name: str = "count", slots: int = VALUE_SLOTS) -> DataFrame:
+    """Most frequent values of several columns.
 
     Returns ``(dimension, rank, value, count)``: per column, values ranked by
     count descending, ties by value ascending with null first, ranks
-    ``1..limits[column]``.  The columns are unpivoted into one stream and counted
-    together, so the input is scanned once and shuffled once.
+    ``1..limits[column]``.
+
+    Rows are first counted by slots, hashes of their values, so tasks exchange a
+    bounded number of counts however many values there are.  No value occurs more
+    often than its slot.  So values are counted one by one only where a ranked one
+    can be: in the fullest slots, and then in every other slot with as many rows as
+    the last ranked value of those.
     """
-    dims = list(limits)
+    shared_dir(df.sparkSession)
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
-        for d in dims
-    ])).alias("kv")).select("kv.dimension", "kv.value")
-    counts = stacked.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias(count_name))
-    w = Window.partitionBy("dimension").orderBy(F.desc(count_name), F.asc_nulls_first("value"))
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    limit = F.lit(0)
-    for d in dims:
-        limit = F.when(F.col("dimension") == d, F.lit(limits[d])).otherwise(limit)
-    ranked = ranked.where(F.col("rank") <= max(limits.values())).where(F.col("rank") <= limit)
-    return ranked.select("dimension", F.col("rank").cast("int"), "value", count_name)
+        for d in limits
+    ])).alias("kv")).select("kv.dimension", "kv.value", F.pmod(F.xxhash64("kv.value"), F.lit(slots)).alias("slot"))
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("dimension")]
+
+    def ranked(rows: DataFrame, *order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("dimension").orderBy(*order))
+        return rows.withColumn("rank", place).where(F.col("rank") <= max(limits.values())).where(F.col("rank") <= limit)
+
+    def counted(chosen: DataFrame) -> DataFrame:
+        rows = stacked.join(F.broadcast(chosen.select("dimension", "slot")), ["dimension", "slot"], "left_semi")
+        counts = rows.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias(count_name))
+        return ranked(counts, F.desc(count_name), F.asc_nulls_first("value"))
+
+    totals = stacked.groupBy("dimension", "slot").agg(F.count(F.lit(1)).alias("total")).checkpoint()
+    fullest = ranked(totals, F.desc("total"), "slot")
+    first = counted(fullest).checkpoint()
+    floor = first.where(F.col("rank") == limit).select("dimension", F.col(count_name).alias("floor"))
+    others = totals.join(fullest, ["dimension", "slot"], "left_anti").join(F.broadcast(floor), "dimension").where("total >= floor")
+    best = first.unionByName(counted(others)).drop("rank")
+    return ranked(best, F.desc(count_name), F.asc_nulls_first("value")).select("dimension", F.col("rank").cast("int"), "value", count_name)

@@ -7,7 +7,7 @@ row per task, not one shuffled row per input row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,22 @@ def size_stats(counts: DataFrame, count_col: str, prefix: str) -> DataFrame:
     )
 
 
+def distinct_counts(df: DataFrame, names: Mapping[str, str], count_name: str) -> DataFrame:
+    """One row: the number of rows and, by ``{column: name}``, of distinct non-null values of whole-number columns.
+
+    Values are marked in bitmaps, one of 4 KB per 32,768 neighbouring numbers, that
+    tasks merge before and after the shuffle.  That suits ids given out in order; for
+    numbers scattered over a wide range ``count_distinct`` exchanges less.
+    """
+    marks = df.select(F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).cast("bigint").alias("value"))
+                                          for c, name in names.items()])).alias("mark")).select("mark.*")
+    maps = marks.groupBy("name", F.bitmap_bucket_number("value").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("value")).alias("bits"), F.count(F.lit(1)).alias("rows"))
+    first = next(iter(names.values()))
+    distinct = [F.coalesce(F.sum(F.when(F.col("name") == n, F.bitmap_count("bits"))), F.lit(0)).alias(n) for n in names.values()]
+    return maps.agg(F.coalesce(F.sum(F.when(F.col("name") == first, F.col("rows"))), F.lit(0)).alias(count_name), *distinct)
+
+
 def describe_column(df: DataFrame, value: Column) -> DataFrame:
     """Typed count, mean, sample standard deviation, minimum and maximum of the
     non-null values (``DataFrame.describe`` returns text instead)."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import lookup_join, top_k
 from tessera.operators.similarity import similar_items
-from tessera.operators.stats import size_stats
+from tessera.operators.stats import distinct_counts, size_stats
 from tessera.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch.  At 1% the allowed
@@ -27,11 +27,7 @@ def movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of ratings, distinct raters and distinct rated movies."""
-    return ratings(spark, tables_dir).agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.countDistinct("user_id").alias("users"),
-        F.countDistinct("movie_id").alias("movies"),
-    )
+    return distinct_counts(ratings(spark, tables_dir), {"user_id": "users", "movie_id": "movies"}, "ratings")
 
 
 RATINGS_OVERVIEW_SQL = """

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 
 from tessera.operators.similarity import similar_items
@@ -100,3 +103,27 @@ def test_similar_items_do_not_depend_on_parts(spark):
     whole = sorted(map(tuple, similar_items(likes, 5).collect()))
     assert len(whole) == 300
     assert sorted(map(tuple, similar_items(likes, 5, part_items=7).collect())) == whole
+
+
+@pytest.mark.parametrize("slots", [1, 3, 40, 1 << 16])
+def test_frequent_values_among_many(spark, slots):
+    from tessera.operators.relational import ranked_value_counts
+    rng = random.Random(slots)
+    rows = [(rng.choice([None, "a", "b"]), str(int(rng.paretovariate(0.4)) % 5000), "one") for _ in range(4000)]
+    df = spark.createDataFrame(rows, "few string, many string, single string")
+    limits = {"few": 5, "many": 30, "single": 1}
+    want = []
+    for i, (name, limit) in enumerate(limits.items()):
+        best = sorted(Counter(r[i] for r in rows).items(), key=lambda c: (-c[1], c[0] is not None, c[0]))[:limit]
+        want += [(name, rank, value, n) for rank, (value, n) in enumerate(best, 1)]
+    assert sorted(map(tuple, ranked_value_counts(df, limits, slots=slots).collect())) == sorted(want)
+    assert ranked_value_counts(df.limit(0), limits, slots=slots).count() == 0
+
+
+def test_distinct_counts_of_whole_numbers(spark):
+    from tessera.operators.stats import distinct_counts
+    rows = [(v, w) for v in (None, 0, 1, -1, 32768, 32769, -32768, 2**62, -(2**62), 1) for w in (None, 7, 8)]
+    df = spark.createDataFrame(rows, "v long, w int")
+    assert tuple(distinct_counts(df, {"v": "vs", "w": "ws"}, "n").first()) == (30, 8, 2)
+    assert tuple(distinct_counts(df.limit(0), {"v": "vs", "w": "ws"}, "n").first()) == (0, 0, 0)
+    assert tuple(distinct_counts(df.where("v IS NULL"), {"v": "vs", "w": "ws"}, "n").first()) == (3, 0, 2)
