@@ -129,11 +129,17 @@ def one_row_per_flight(rows: DataFrame) -> DataFrame:
         *(F.max(c).alias(c) for c in dict.fromkeys(FLIGHT_CELLS.values())))
 
 
-def _write_sorted(spark: SparkSession, cells: DataFrame) -> DataFrame:
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    """Flights by ``row_key``, sorted before each becomes sixteen cells."""
+    return one_row_per_flight(rows).repartitionByRange("row_key").sortWithinPartitions("row_key")
+
+
+def _write_cells(spark: SparkSession, cells: DataFrame) -> DataFrame:
+    """Write cells in the order they come in, which is that of their keys."""
     from tessera.session import fresh_path
 
     path = fresh_path(spark, "flight-cells")
-    cells.sortWithinPartitions("row_key", "family", "qualifier").write.parquet(path)
+    cells.write.parquet(path)
     return spark.read.schema(cells.schema).parquet(path)
 
 
@@ -141,8 +147,7 @@ def store_flight_cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Flights as versioned text cells, written sorted by row key."""
     from tessera.operators.cells import to_cells
 
-    keyed = one_row_per_flight(rows).repartitionByRange("row_key")
-    return _write_sorted(spark, to_cells(keyed, F.col("row_key"), FLIGHT_CELLS, LOAD_TS))
+    return _write_cells(spark, to_cells(_in_key_order(rows), F.col("row_key"), dict(sorted(FLIGHT_CELLS.items())), LOAD_TS))
 
 
 def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,16 +158,16 @@ def flights_as_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flights_as_typed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same cells with numbers kept as numbers: each holds ``number`` or ``text``."""
-    keyed = one_row_per_flight(flights(spark, tables_dir)).repartitionByRange("row_key")
+    keyed = _in_key_order(flights(spark, tables_dir))
     none = {"number": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
     entries = []
-    for name, column in FLIGHT_CELLS.items():
+    for name, column in sorted(FLIGHT_CELLS.items()):
         family, qualifier = name.split(":")
         own = {"text": F.col(column)} if column in TEXT_CELLS else {"number": F.col(column).cast("double")}
         entries.append(F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
                                 *(v.alias(k) for k, v in (none | own).items())))
     cells = keyed.select("row_key", F.explode(F.array(*entries)).alias("cell")).select("row_key", "cell.*")
-    return _write_sorted(spark, cells.where("number IS NOT NULL OR text IS NOT NULL"))
+    return _write_cells(spark, cells.where("number IS NOT NULL OR text IS NOT NULL"))
 
 
 FLIGHTS_AS_TYPED_CELLS_SQL = """

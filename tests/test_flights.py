@@ -50,3 +50,8 @@ def test_flights_that_differ_in_departure_stay_apart(spark, tables):
 def test_carrier_report_over_cells_equals_the_report_over_flights(spark, tables):
     from_cells = {r["carrier"]: r[2:] for r in fl.carrier_delays_from_cells(spark, tables).collect()}
     assert from_cells == {r["carrier"]: r[2:] for r in fl.carrier_delay_summary(spark, tables).collect()}
+
+
+def test_flights_are_sorted_before_they_become_cells(spark, tables_small):
+    keys = fl._in_key_order(fl.flights(spark, tables_small)).select("row_key").rdd.glom().collect()
+    assert all(part == sorted(part) for part in keys)
