@@ -127,3 +127,11 @@ def test_distinct_counts_of_whole_numbers(spark):
     assert tuple(distinct_counts(df, {"v": "vs", "w": "ws"}, "n").first()) == (30, 8, 2)
     assert tuple(distinct_counts(df.limit(0), {"v": "vs", "w": "ws"}, "n").first()) == (0, 0, 0)
     assert tuple(distinct_counts(df.where("v IS NULL"), {"v": "vs", "w": "ws"}, "n").first()) == (3, 0, 2)
+
+
+def test_pairs_of_items_are_counted_by_blocks(spark):
+    from tessera.operators.similarity import shared_users
+    # Made-up likes: two users like every item.
+    pairs = shared_users(spark.range(80).selectExpr("id % 2 AS user", "id div 2 AS item"), part_items=10)
+    assert pairs.rdd.getNumPartitions() == 10
+    assert {frozenset(r[:2]): r[2] for r in pairs.collect()} == {frozenset((a, b)): 2 for a in range(40) for b in range(a)}
