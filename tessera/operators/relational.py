@@ -17,6 +17,8 @@ HOT_KEY_SHARE = 0.001
 HOT_KEY_MIN_ROWS = 1_000_000
 # Number of ways a hot key's rows are split.
 SALTS = 32
+# Rows that one task aggregates or sorts at a time.
+TASK_ROWS = 500_000
 # Slots per column by which values are counted before the frequent ones are told apart.
 VALUE_SLOTS = 1 << 16
 
@@ -117,6 +119,16 @@ def repartition_by_key(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def bounded_tasks(df: DataFrame, keys: Sequence[str], rows: int = TASK_ROWS) -> DataFrame:
+    """``df`` dealt by ``keys`` over so many tasks that each gets about ``rows`` rows.
+
+    An aggregation by these keys, and any more, then needs no further shuffle, and a
+    task's memory doesn't grow with ``df``.  It suits keys that seldom repeat, where
+    combining rows before a shuffle would save nothing.
+    """
+    return df.repartition(max(1, -(-df.count() // rows)), *keys)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (a bounded top-k, planned as
     ``TakeOrderedAndProject``: each task keeps only its own best ``k``)."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import cells as C
-from tessera.operators.relational import broadcast_if_small, stream_lookup_join
+from tessera.operators.relational import bounded_tasks, broadcast_if_small, stream_lookup_join
 from tessera.operators.stats import group_stats
 from tessera.sources.text import decode_text
 
@@ -214,7 +214,8 @@ def window_job(spark: SparkSession, watched: str, output: str, checkpoint: str,
 
 def merged_windows(partials: DataFrame) -> DataFrame:
     """The complete window state: partial aggregates merged per window and key."""
-    return partials.groupBy("window_start", "window_end", "resid", "date").agg(
+    keys = ["window_start", "window_end", "resid", "date"]
+    return bounded_tasks(partials, keys).groupBy(*keys).agg(
         F.sum("readings").cast("bigint").alias("readings"),
         F.max("psi_max").alias("max_psi"), F.min("psi_min").alias("min_psi"),
         (F.sum("psi_sum") / F.sum("psi_n")).alias("avg_psi"),

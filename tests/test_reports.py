@@ -135,3 +135,9 @@ def test_pairs_of_items_are_counted_by_blocks(spark):
     pairs = shared_users(spark.range(80).selectExpr("id % 2 AS user", "id div 2 AS item"), part_items=10)
     assert pairs.rdd.getNumPartitions() == 10
     assert {frozenset(r[:2]): r[2] for r in pairs.collect()} == {frozenset((a, b)): 2 for a in range(40) for b in range(a)}
+
+
+def test_tasks_grow_in_number_not_in_size(spark):
+    from tessera.operators.relational import bounded_tasks
+    assert bounded_tasks(spark.range(1000), ["id"], rows=90).rdd.getNumPartitions() == 12
+    assert bounded_tasks(spark.range(0), ["id"]).count() == 0
