@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import top_k
+from tessera.operators.relational import bounded_tasks, top_k
 from tessera.sources.tables import read_table
 
 def _tie_break():
@@ -201,7 +201,7 @@ def register_flight_cell_view(spark: SparkSession, cells: DataFrame, name: str =
     from tessera.operators.cells import cells_to_table
 
     mapping = {col: tuple(name_.split(":")) for name_, col in FLIGHT_CELLS.items()}
-    table = cells_to_table(cells, mapping)
+    table = cells_to_table(bounded_tasks(cells, ["row_key"]), mapping)
     doubles = ("aircraftdelay", "arrdelay", "carrierdelay", "depdelaymins", "weatherdelay", "airtime",
                "crselapsedtime", "arrtime", "deptime")
     typed = table.select(
