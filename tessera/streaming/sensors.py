@@ -45,6 +45,9 @@ TEXT_SCHEMA = "resid string, date string, time string, " + ", ".join(f"{m} doubl
 WINDOW = "6 seconds"
 SLIDE = "2 seconds"
 BATCH_INTERVAL = "2 seconds"
+# Windows are formed by stretches of this length, in tasks of about so many readings.
+STRETCH_SECONDS = 600
+STRETCH_TASK_ROWS = 150_000
 # An alert this long after the pump's last one starts a new episode.
 EPISODE_GAP_SECONDS = 6 * 3600
 
@@ -190,18 +193,27 @@ def text_job(spark: SparkSession, watched: str, output: str, checkpoint: str, on
 def window_partials(batch: DataFrame, size: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Partial aggregates of one micro-batch per sliding window, pump and date.
 
-    The window size must be a whole number of slides.
+    The window size must be a whole number of slides.  Readings are dealt over tasks by
+    pump, date and stretch of time, so a task's memory doesn't grow with the batch.  A
+    stretch holds the windows that start in it; readings near its end also go to the next.
     """
-    step = F.window("arrival_ts", slide)
-    steps = batch.groupBy(step.alias("step"), "resid", "date").agg(
+    length, step = (F.expr(f"INTERVAL '{text}'") for text in (size, slide))
+    # The first and last window that hold a reading.
+    last = F.window("arrival_ts", slide)["start"]
+    first = F.col("last") - length + step
+
+    def stretch(start: Column) -> Column:
+        return F.floor(F.unix_seconds(start) / STRETCH_SECONDS)
+
+    placed = batch.select("resid", "date", "psi", last.alias("last")).withColumn(
+        "stretch", F.explode(F.sequence(stretch(first), stretch(F.col("last")))))
+    dealt = bounded_tasks(placed, ["stretch", "resid", "date"], STRETCH_TASK_ROWS)
+    windows = dealt.withColumn("window_start", F.explode(F.sequence(first, F.col("last"), step))) \
+        .where(F.col("stretch") == stretch(F.col("window_start")))
+    return windows.groupBy("stretch", "window_start", "resid", "date").agg(
         F.count(F.lit(1)).alias("readings"), F.count("psi").alias("psi_n"),
-        F.sum("psi").alias("psi_sum"), F.min("psi").alias("psi_min"), F.max("psi").alias("psi_max"))
-    # A step lies in every window that holds its start, so readings needn't be repeated.
-    w = F.window(F.col("step.start"), size, slide)
-    return steps.groupBy(w.alias("w"), "resid", "date").agg(
-        F.sum("readings").alias("readings"), F.sum("psi_n").alias("psi_n"),
-        F.sum("psi_sum").alias("psi_sum"), F.min("psi_min").alias("psi_min"), F.max("psi_max").alias("psi_max"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        F.sum("psi").alias("psi_sum"), F.min("psi").alias("psi_min"), F.max("psi").alias("psi_max"),
+    ).select("window_start", (F.col("window_start") + length).alias("window_end"),
              "resid", "date", "readings", "psi_n", "psi_sum", "psi_min", "psi_max")
 
 

@@ -47,6 +47,18 @@ def test_windows_do_not_depend_on_batches(spark, tables):
     assert_same_rows(S.window_psi_stats(partials), tables, ss.SENSOR_WINDOW_PSI_STATS_SQL)
 
 
+def test_windows_of_a_batch_form_in_tasks_of_bounded_size(spark, monkeypatch):
+    # Made-up readings of two pumps, before and after 1970, across the ends of several stretches.
+    batch = spark.range(-400, 600).selectExpr(
+        "concat('P', id % 2) AS resid", "concat('3/', id % 3, '/24') AS date", "timestamp_millis(id * 2999) AS arrival_ts", "nullif(id % 5, 0) * 1.0D AS psi")
+    monkeypatch.setattr(S, "STRETCH_TASK_ROWS", 90)
+    got = S.window_partials(batch)
+    expected = batch.groupBy(F.window("arrival_ts", S.WINDOW, S.SLIDE).alias("w"), "resid", "date").agg(
+        F.count(F.lit(1)), F.count("psi"), F.sum("psi"), F.min("psi"), F.max("psi")).select("w.*", "*").drop("w")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, expected.collect())))
+    assert got.rdd.getNumPartitions() == 12
+
+
 def test_alert_stream_restart_neither_loses_nor_repeats(spark, tables):
     watched, scratch = _split_table(spark, tables)
     out, ckpt = f"{scratch}/alerts", f"{scratch}/ckpt"
