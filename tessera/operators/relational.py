@@ -19,6 +19,8 @@ HOT_KEY_MIN_ROWS = 1_000_000
 SALTS = 32
 # Rows that one task aggregates or sorts at a time.
 TASK_ROWS = 500_000
+# Up to so many tasks, Spark by default deals rows out without sorting them, and so without spilling them.
+UNSORTED_TASKS = 200
 # Slots per column by which values are counted before the frequent ones are told apart.
 VALUE_SLOTS = 1 << 16
 
@@ -119,14 +121,16 @@ def repartition_by_key(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def bounded_tasks(df: DataFrame, keys: Sequence[str], rows: int = TASK_ROWS) -> DataFrame:
+def bounded_tasks(df: DataFrame, keys: Sequence[str], rows: int = TASK_ROWS, most: int | None = None) -> DataFrame:
     """``df`` dealt by ``keys`` over so many tasks that each gets about ``rows`` rows.
 
     An aggregation by these keys, and any more, then needs no further shuffle, and a
     task's memory doesn't grow with ``df``.  It suits keys that seldom repeat, where
-    combining rows before a shuffle would save nothing.
+    combining rows before a shuffle would save nothing.  With ``most``, there are no more
+    tasks than that, and beyond it they grow.
     """
-    return df.repartition(max(1, -(-df.count() // rows)), *keys)
+    tasks = max(1, -(-df.count() // rows))
+    return df.repartition(min(tasks, most or tasks), *keys)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

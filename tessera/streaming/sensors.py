@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import cells as C
-from tessera.operators.relational import bounded_tasks, broadcast_if_small, stream_lookup_join
+from tessera.operators.relational import UNSORTED_TASKS, bounded_tasks, broadcast_if_small, stream_lookup_join
 from tessera.operators.stats import group_stats
 from tessera.sources.text import decode_text
 
@@ -386,5 +386,10 @@ def cells_job(spark: SparkSession, watched: str, output: str, checkpoint: str, o
 
 
 def latest_sensor_cells(cells: DataFrame) -> DataFrame:
-    """The cell table's latest state: greatest ts, then greatest value."""
-    return C.latest_cells(cells.select("row_key", "family", "qualifier", "ts", "value"))
+    """The cell table's latest state: greatest ts, then greatest value.
+
+    Few cells are ever replaced, so they are dealt out by row as they are: combining
+    them first would sort each task's whole input, and spill it.
+    """
+    columns = cells.select("row_key", "family", "qualifier", "ts", "value")
+    return C.latest_cells(bounded_tasks(columns, ["row_key"], most=UNSORTED_TASKS))

@@ -140,4 +140,5 @@ def test_pairs_of_items_are_counted_by_blocks(spark):
 def test_tasks_grow_in_number_not_in_size(spark):
     from tessera.operators.relational import bounded_tasks
     assert bounded_tasks(spark.range(1000), ["id"], rows=90).rdd.getNumPartitions() == 12
+    assert bounded_tasks(spark.range(1000), ["id"], rows=90, most=5).rdd.getNumPartitions() == 5
     assert bounded_tasks(spark.range(0), ["id"]).count() == 0

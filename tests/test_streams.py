@@ -91,6 +91,15 @@ def test_cells_restart_is_idempotent(spark, tables):
     assert latest.where(F.col("family") == "alert").where(F.col("value") >= 5.0).count() == 0
 
 
+def test_cells_are_not_sorted_before_they_are_dealt_out(spark):
+    cells = spark.range(10).selectExpr("concat('P', id % 3) AS row_key", "'data' AS family", "'psi' AS qualifier",
+                                       "id div 6 AS ts", "-id * 1.0D AS value")
+    latest = S.latest_sensor_cells(cells)
+    above, below = latest._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+    assert sorted((r.row_key, r.ts, r.value) for r in latest.collect()) == [("P0", 1, -6.0), ("P1", 1, -7.0), ("P2", 1, -8.0)]
+
+
 def test_watermarked_window_state_matches_sql(spark, tables):
     watched, scratch = _split_table(spark, tables, 3)
     out, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
