@@ -168,9 +168,9 @@ def tall_trades_key_substring(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tall_trades_min_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole tall rows whose latest volume is at least 8000; rows without a
-    volume cell pass."""
+    volume cell pass.  A tall row is one trade, so its columns have one version."""
     return C.filter_rows_by_column(tall_cells(spark, tables_dir), T.TALL_FAMILY, "vol",
-                                   lambda v: int_text(v) >= MIN_VOLUME).select(*T.CELL_COLUMNS)
+                                   lambda v: int_text(v) >= MIN_VOLUME, few_versions=True).select(*T.CELL_COLUMNS)
 
 
 def tall_volume_cells_above(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,8 +111,9 @@ def test_row_filter_keeps_rows_without_the_column(spark, rows, minimum):
             if not ok:
                 failing.add((t, r))
     want = {k + x for k, x in latest.items() if (k[0], k[1]) not in failing}
-    got = {tuple(x) for x in C.filter_rows_by_column(df, "f", "x", lambda v: int_text(v) >= minimum).collect()}
-    assert got == want
+    for few_versions in (False, True):
+        got = C.filter_rows_by_column(df, "f", "x", lambda v: int_text(v) >= minimum, few_versions=few_versions).collect()
+        assert len(got) == len(want) and {tuple(x) for x in got} == want
 
 
 @pytest.mark.parametrize("parts", [1, 5])

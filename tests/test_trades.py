@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import cells as C
 from tessera.operators import trades as T
 from tessera.plans import trades as tr
 from tests.oracle import assert_same_rows
@@ -41,6 +42,22 @@ def test_layouts_decode_to_the_same_trades(spark, tables):
     assert tall.exceptAll(flat).count() == 0 and flat.exceptAll(tall).count() == 0
 
 
+def test_volume_filter_shuffles_cells_once(spark, tables):
+    """One shuffle collapses the trades, the other brings the cells of a row together."""
+    plan = tr.tall_trades_min_volume(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+
+
+def test_volume_filter_on_null_and_repeated_keys(spark):
+    rows = [(None, 1, 5.0, 9000), (None, 2, 6.0, 10), ("A", 1, 5.0, 9000), ("A", 1, 5.0, 9000), ("A", 2, 7.0, None), ("A", 3, None, 8000)]
+    cells = T.trades_to_tall(spark.createDataFrame(rows, "symbol string, time_ms long, price float, volume long"))
+    once, twice = (C.filter_rows_by_column(cells, T.TALL_FAMILY, "vol", lambda v: v.cast("long") >= 8000, few_versions=few)
+                   .select("row_key", "qualifier", "ts", "value").collect() for few in (True, False))
+    key = T.tall_key
+    assert sorted(map(tuple, once)) == sorted(map(tuple, twice)) == [
+        (key("A", 3), "vol", 3, "8000"), (key("A", 2), "price", 2, "700"), (key("A", 1), "price", 1, "500"), (key("A", 1), "vol", 1, "9000")]
+
+
 def test_tall_key_matches_known_value():
     assert T.tall_key("AMZN", 1381396363000) == "AMZN_9223370655458412807"
 
